@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.functions.binary import utf8_bytes
 from keyedflow.functions.json import (
     is_object_text,
     json_raw_text,
@@ -172,6 +173,14 @@ def rekey_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_copies(rows.select("partition", "offset", F.col("site").alias("key"), F.col("text").alias("value")))
 
 
+def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simplified ads as publishable bytes: UTF-8 key and a JSON value
+    ``{"title", "price"}``."""
+    ads = simplified_ads(spark, data_dir)
+    value = F.to_json(F.struct(F.col("title"), F.col("price")))
+    return ads.select("partition", "offset", utf8_bytes(F.col("key")).alias("key_bytes"), utf8_bytes(value).alias("value_bytes"))
+
+
 def write_rekeyed(df: DataFrame, path: str, partitions: int) -> None:
     """Write re-keyed events hash-partitioned by the new key, so every site's
     events sit in one output partition (as a keyed topic would hold them)."""

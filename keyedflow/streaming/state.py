@@ -1,0 +1,117 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Within a micro-batch Spark hands over a key's rows in chunks and without order,
+so each function gathers the key's chunks, drops copies, sorts them into arrival
+order, and then walks them with the state carried over from earlier batches.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# The functions run in Python workers; ship them by value so the workers need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Merged arrival order of two topics: record time, topic rank, partition, offset.
+ARRIVAL = ["ts_us", "side", "partition", "offset"]
+
+
+def _batch_rows(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    rows = pd.concat(list(chunks), ignore_index=True)
+    rows = rows.drop_duplicates(subset=["side", "partition", "offset"])
+    return rows.sort_values(ARRIVAL, kind="mergesort")
+
+
+ENRICH_OUTPUT = "partition int, offset long, user string, page string, state string, value string"
+ENRICH_STATE = "current string"
+
+
+def enrich_views(key, chunks, state):
+    """Rows: changes (side 0: ``state``, ``tombstone``) and views (side 1:
+    ``page``). State: the user's current account state, null after a delete.
+    Emits each view that finds a current state."""
+    current = state.get[0] if state.exists else None
+    out = []
+    for r in _batch_rows(chunks).itertuples(index=False):
+        if r.side == 0:
+            current = None if r.tombstone else r.state
+        elif current is not None:
+            out.append((r.partition, r.offset, key[0], r.page, current, f"{r.page}-{current}"))
+    state.update((current,))
+    yield pd.DataFrame(out, columns=["partition", "offset", "user", "page", "state", "value"])
+
+
+CLOSE_OUTPUT = "partition int, offset long, user string, page string"
+CLOSE_STATE = "last_page string"
+
+
+def last_page_at_close(key, chunks, state):
+    """Rows: views (side 0: ``page``) and closures (side 1). State: the user's
+    last viewed page. Emits each closure that has an earlier view."""
+    last = state.get[0] if state.exists else None
+    out = []
+    for r in _batch_rows(chunks).itertuples(index=False):
+        if r.side == 0:
+            last = r.page
+        elif last is not None:
+            out.append((r.partition, r.offset, key[0], last))
+    if last is not None:
+        state.update((last,))
+    yield pd.DataFrame(out, columns=["partition", "offset", "user", "page"])
+
+
+LIST_OUTPUT = "list_key string, state string, state_timestamp long, pages array<struct<id:string,timestamp:long>>"
+LIST_STATE = (
+    "state string, state_timestamp long, "
+    "items array<struct<page_timestamp:long,view_partition:int,view_offset:long,"
+    "change_partition:int,change_offset:long,page:string>>"
+)
+ITEM_FIELDS = ["page_timestamp", "view_partition", "view_offset", "change_partition", "change_offset", "page"]
+LIST_ORDER = ["page_timestamp", "view_partition", "view_offset", "change_partition", "change_offset"]
+
+
+def grow_page_list(key, chunks, state):
+    """Rows: pairs of one list key. State: the pairs seen so far. Emits the
+    key's whole page list after each batch that adds to it; drops the state when
+    the event-time watermark passes the change time plus the lateness limit."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    rows = pd.concat(list(chunks), ignore_index=True)
+    if state.exists:
+        st_state, st_time, items = state.get
+        old = pd.DataFrame([_item(i) for i in items], columns=ITEM_FIELDS)
+        rows = pd.concat([old, rows], ignore_index=True) if len(old) else rows
+    else:
+        st_state, st_time = rows["state"].iloc[0], int(rows["state_timestamp"].iloc[0])
+    rows = rows.drop_duplicates(subset=["view_partition", "view_offset", "change_partition", "change_offset"])
+    rows = rows.sort_values(LIST_ORDER, kind="mergesort")
+    items = [
+        (int(r.page_timestamp), int(r.view_partition), int(r.view_offset), int(r.change_partition), int(r.change_offset), r.page)
+        for r in rows.itertuples(index=False)
+    ]
+    expires = int(st_time) + LATENESS_MS
+    if expires > state.getCurrentWatermarkMs():
+        state.update((st_state, int(st_time), items))
+        state.setTimeoutTimestamp(expires)
+    elif state.exists:
+        state.remove()
+    pages = [{"id": i[5], "timestamp": i[0]} for i in items]
+    yield pd.DataFrame({"list_key": [key[0]], "state": [st_state], "state_timestamp": [int(st_time)], "pages": [pages]})
+
+
+def _item(i) -> dict:
+    if hasattr(i, "asDict"):
+        return i.asDict()
+    if isinstance(i, dict):
+        return i
+    return dict(zip(ITEM_FIELDS, i))
+
+
+# Lateness limit of the stream joins, in milliseconds.
+LATENESS_MS = 24 * 3600 * 1000
