@@ -67,3 +67,28 @@ def count_by_value_job(spark: SparkSession, data_dir: str, out_path: str, table:
     the queryable table ``table``; returns the kept table."""
     count_by_value(spark, data_dir).write.mode("overwrite").parquet(out_path)
     return keep_table(count_by_value_final(spark, data_dir), table)
+
+
+# Reference SQL (DuckDB, topic tables as views) stating what the jobs above return.
+_COLORS = """(SELECT DISTINCT "partition", "offset", "timestamp" AS ts, decode("key") AS "key", decode("value") AS "value"
+              FROM color_picks)"""
+
+COUNT_BY_KEY_SQL = f"""
+SELECT "partition", "offset", "key",
+       count(*) OVER (PARTITION BY "key" ORDER BY "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS "count"
+FROM {_COLORS} WHERE "key" IS NOT NULL
+"""
+
+COUNT_BY_KEY_FINAL_SQL = f"""
+SELECT "key", count(*) AS "count" FROM {_COLORS} WHERE "key" IS NOT NULL GROUP BY "key"
+"""
+
+COUNT_BY_VALUE_SQL = f"""
+SELECT "partition", "offset", "value",
+       count(*) OVER (PARTITION BY "value" ORDER BY ts, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS "count"
+FROM {_COLORS} WHERE "value" IS NOT NULL
+"""
+
+COUNT_BY_VALUE_FINAL_SQL = f"""
+SELECT "value", count(*) AS "count" FROM {_COLORS} WHERE "value" IS NOT NULL GROUP BY "value"
+"""

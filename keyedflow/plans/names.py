@@ -18,3 +18,10 @@ def greet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each name record into a greeting, key kept."""
     records = drop_copies(as_text(read_topic(spark, data_dir, "name_records")).select("partition", "offset", "key", "value"))
     return greetings(records)
+
+
+# Reference SQL (DuckDB, topic tables as views): one greeting per record.
+GREET_SQL = """
+SELECT DISTINCT "partition", "offset", decode("key") AS "key", 'Hello, ' || decode("value") || '!' AS greeting
+FROM name_records
+"""

@@ -62,3 +62,26 @@ def total_price_per_site_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total of prices per site key, as 64-bit integers."""
     rows = drop_copies(_priced(spark, data_dir))
     return rows.groupBy("key").agg(F.sum(F.col("price").cast("bigint")).alias("total"))
+
+
+# Reference SQL (DuckDB, topic tables as views) stating what the jobs above return.
+_DECODED = """(SELECT DISTINCT "partition", "offset", decode("key") AS "key",
+       CASE WHEN octet_length("value") = 4 THEN CAST(('0x' || hex("value"))::BIGINT
+            - CASE WHEN ('0x' || hex("value"))::BIGINT >= 2147483648 THEN 4294967296 ELSE 0 END AS INTEGER) END AS price,
+       CASE WHEN "value" IS NULL THEN 'tombstone' WHEN octet_length("value") = 4 THEN 'ok' ELSE 'bad_width' END AS status,
+       CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP) AS record_time
+FROM price_records)"""
+
+DECODE_RECORDS_SQL = f"""SELECT * FROM {_DECODED}"""
+
+TOTAL_PRICE_PER_SITE_SQL = f"""
+SELECT "partition", "offset", "key",
+       sum(CAST(price AS BIGINT)) OVER (PARTITION BY "key" ORDER BY "partition", "offset"
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS total
+FROM {_DECODED} WHERE "key" IS NOT NULL AND status = 'ok'
+"""
+
+TOTAL_PRICE_PER_SITE_FINAL_SQL = f"""
+SELECT "key", sum(CAST(price AS BIGINT))::BIGINT AS total FROM {_DECODED}
+WHERE "key" IS NOT NULL AND status = 'ok' GROUP BY "key"
+"""

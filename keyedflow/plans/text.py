@@ -86,3 +86,60 @@ def word_count_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total occurrences of each lower-cased word."""
     lines = drop_copies(text_records(spark, data_dir).select("partition", "offset", "value"))
     return word_count_lines(lines)
+
+
+# Reference SQL (DuckDB, topic tables as views) stating what the jobs above return.
+
+# Tokens of a line split at single spaces, trailing empty tokens dropped.
+_TOKENS = """CASE WHEN v = '' THEN [''] WHEN rtrim(v, ' ') = '' THEN []::VARCHAR[]
+            ELSE string_split(rtrim(v, ' '), ' ') END"""
+
+PASS_THROUGH_SQL = """
+SELECT DISTINCT "partition", "offset", decode("key") AS "key", decode("value") AS "value"
+FROM text_lines
+"""
+
+LINE_LENGTHS_SQL = """
+SELECT "partition", "offset", "key",
+       CAST(length(v) + length(regexp_replace(v, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS INTEGER) AS "length"
+FROM (SELECT DISTINCT "partition", "offset", decode("key") AS "key", decode("value") AS v FROM text_lines)
+"""
+
+WORDS_PER_LINE_SQL = f"""
+SELECT "partition", "offset", "key", CAST(len({_TOKENS}) AS INTEGER) AS words
+FROM (SELECT DISTINCT "partition", "offset", decode("key") AS "key", decode("value") AS v FROM text_lines)
+"""
+
+LINES_CONTAINING_SQL = """
+SELECT "partition", "offset", "key", v AS "value"
+FROM (SELECT DISTINCT "partition", "offset", decode("key") AS "key", decode("value") AS v FROM text_lines)
+WHERE contains(v, 'conference')
+"""
+
+ALL_WORDS_SQL = f"""
+SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, "key", word
+FROM (
+  SELECT "partition", "offset", "key", unnest(range(len(t))) AS pos, unnest(t) AS word
+  FROM (SELECT "partition", "offset", "key", {_TOKENS} AS t
+        FROM (SELECT DISTINCT "partition", "offset", decode("key") AS "key", decode("value") AS v FROM text_lines)
+        WHERE v IS NOT NULL)
+)
+"""
+
+_LOWER_TOKENS = f"""
+SELECT "partition", "offset", ts, unnest(range(len(t))) AS pos, unnest(t) AS word
+FROM (SELECT "partition", "offset", ts, {_TOKENS.replace('v', 'lv')} AS t
+      FROM (SELECT DISTINCT "partition", "offset", "timestamp" AS ts, lower(decode("value")) AS lv FROM text_lines)
+      WHERE lv IS NOT NULL)
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, word,
+       count(*) OVER (PARTITION BY word ORDER BY ts, "partition", "offset", pos
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS "count"
+FROM ({_LOWER_TOKENS})
+"""
+
+WORD_COUNT_FINAL_SQL = f"""
+SELECT word, count(*) AS "count" FROM ({_LOWER_TOKENS}) GROUP BY word
+"""
