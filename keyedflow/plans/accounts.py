@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.json import is_object_text, json_integer, json_string, parse_json, utf8_text
+from keyedflow.functions.fields import with_fields_once
 from keyedflow.functions.time import epoch_millis, hour_start, time_bucket
 from keyedflow.operators.asof import latest_before
 from keyedflow.operators.interval import interval_join
@@ -35,39 +36,34 @@ def _fields(records: DataFrame) -> DataFrame:
         F.col("value").isNull().alias("tombstone"),
         text.alias("text"),
     ).withColumn("json", parse_json(F.col("text")))
-    return base.withColumn("is_object", F.col("json").isNotNull() & is_object_text(F.col("text")))
+    return with_fields_once(
+        base,
+        ["partition", "offset", "timestamp", "user", "tombstone", "text", "json"],
+        {"is_object": F.col("json").isNotNull() & is_object_text(F.col("text"))},
+    )
 
 
 def view_fields(records: DataFrame) -> DataFrame:
     """Page-view records with ``user``, ``is_object``, ``page``, ``referrer`` and
     ``time_ms`` (the JSON ``timestamp`` when an integer)."""
-    j = F.col("json")
-    return _fields(records).select(
-        "partition",
-        "offset",
-        "timestamp",
-        "user",
-        "is_object",
-        F.when(F.col("is_object"), json_string(j, "$.page")).alias("page"),
-        F.when(F.col("is_object"), json_string(j, "$.referrer")).alias("referrer"),
-        F.when(F.col("is_object"), json_integer(j, "$.timestamp")).alias("time_ms"),
-    )
+    j, obj = F.col("json"), F.col("is_object")
+    fields = {
+        "page": F.when(obj, json_string(j, "$.page")),
+        "referrer": F.when(obj, json_string(j, "$.referrer")),
+        "time_ms": F.when(obj, json_integer(j, "$.timestamp")),
+    }
+    return with_fields_once(_fields(records), ["partition", "offset", "timestamp", "user", "is_object"], fields)
 
 
 def change_fields(records: DataFrame) -> DataFrame:
     """Account-change records with ``user``, ``tombstone``, ``is_object``,
     ``state`` and ``time_ms``."""
-    j = F.col("json")
-    return _fields(records).select(
-        "partition",
-        "offset",
-        "timestamp",
-        "user",
-        "tombstone",
-        "is_object",
-        F.when(F.col("is_object"), json_string(j, "$.state")).alias("state"),
-        F.when(F.col("is_object"), json_integer(j, "$.timestamp")).alias("time_ms"),
-    )
+    j, obj = F.col("json"), F.col("is_object")
+    fields = {
+        "state": F.when(obj, json_string(j, "$.state")),
+        "time_ms": F.when(obj, json_integer(j, "$.timestamp")),
+    }
+    return with_fields_once(_fields(records), ["partition", "offset", "timestamp", "user", "tombstone", "is_object"], fields)
 
 
 def views(spark: SparkSession, data_dir: str) -> DataFrame:

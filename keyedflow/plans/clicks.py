@@ -23,6 +23,7 @@ from keyedflow.functions.json import (
     strict_int,
     utf8_text,
 )
+from keyedflow.functions.fields import with_fields_once
 from keyedflow.functions.time import hour_start, iso_instant, time_bucket
 from keyedflow.operators.routing import branch_label
 from keyedflow.operators.running import running_total
@@ -37,14 +38,30 @@ AD = "ClassifiedAd"
 WINDOW_TABLE = "clicks-per-hour"
 
 
-def click_fields(records: DataFrame) -> DataFrame:
+EVENT_FIELDS = [
+    "event_id",
+    "site",
+    "user",
+    "object_type",
+    "name",
+    "title",
+    "url",
+    "price",
+    "strict_price",
+    "price_text",
+    "published",
+    "event_time",
+]
+
+
+def click_fields(records: DataFrame, wanted: list[str] | None = None) -> DataFrame:
     """Records with their event fields.
 
     Adds ``text`` (value as UTF-8, null when invalid), ``is_json`` (one complete
-    JSON text), ``is_event`` (a JSON object) and, for events, ``event_id``,
-    ``site``, ``user``, ``object_type``, ``name``, ``title``, ``url``, ``price``
-    (lenient), ``strict_price``, ``price_text``, ``published``, ``event_time``.
-    Unused fields are pruned from the plan.
+    JSON text), ``is_event`` (a JSON object) and, for events, the ``wanted``
+    fields among ``event_id``, ``site``, ``user``, ``object_type``, ``name``,
+    ``title``, ``url``, ``price`` (lenient), ``strict_price``, ``price_text``,
+    ``published`` and ``event_time`` (all of them by default).
     """
     text = utf8_text(F.col("value"))
     base = records.select(
@@ -58,46 +75,39 @@ def click_fields(records: DataFrame) -> DataFrame:
     parsed = base.withColumn("json", parse_json(F.col("text")))
     j = F.col("json")
     is_event = j.isNotNull() & is_object_text(F.col("text"))
-
-    def ev(c):
-        return F.when(F.col("is_event"), c)
-
-    return parsed.withColumn("is_json", j.isNotNull()).withColumn("is_event", is_event).select(
-        "partition",
-        "offset",
-        "timestamp",
-        "key",
-        "raw_text",
-        "text",
-        "is_json",
-        "is_event",
-        ev(json_string(j, '$["@id"]')).alias("event_id"),
-        ev(json_string(j, '$.provider["@id"]')).alias("site"),
-        ev(json_string(j, '$.actor["@id"]')).alias("user"),
-        ev(json_string(j, '$.object["@type"]')).alias("object_type"),
-        ev(json_string(j, "$.object.name")).alias("name"),
-        ev(json_text(j, "$.object.name")).alias("title"),
-        ev(json_string(j, "$.object.url")).alias("url"),
-        ev(lenient_int(j, "$.object.price")).alias("price"),
-        ev(strict_int(j, "$.object.price")).alias("strict_price"),
-        ev(json_raw_text(j, "$.object.price")).alias("price_text"),
-        ev(json_string(j, "$.published")).alias("published"),
-    ).withColumn("event_time", iso_instant(F.col("published")))
-
-
-def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click records with their event fields (copies still present)."""
-    return click_fields(read_topic(spark, data_dir, TOPIC))
-
-
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click events only (copies still present)."""
-    return clicks(spark, data_dir).where(F.col("is_event"))
+    catalogue = {
+        "event_id": lambda: json_string(j, '$["@id"]'),
+        "site": lambda: json_string(j, '$.provider["@id"]'),
+        "user": lambda: json_string(j, '$.actor["@id"]'),
+        "object_type": lambda: json_string(j, '$.object["@type"]'),
+        "name": lambda: json_string(j, "$.object.name"),
+        "title": lambda: json_text(j, "$.object.name"),
+        "url": lambda: json_string(j, "$.object.url"),
+        "price": lambda: lenient_int(j, "$.object.price"),
+        "strict_price": lambda: strict_int(j, "$.object.price"),
+        "price_text": lambda: json_raw_text(j, "$.object.price"),
+        "published": lambda: json_string(j, "$.published"),
+        "event_time": lambda: iso_instant(json_string(j, "$.published")),
+    }
+    fields = {"is_json": j.isNotNull(), "is_event": is_event}
+    for name in wanted or EVENT_FIELDS:
+        fields[name] = F.when(is_event, catalogue[name]())
+    return with_fields_once(parsed, ["partition", "offset", "timestamp", "key", "raw_text", "text"], fields)
+
+
+def clicks(spark: SparkSession, data_dir: str, wanted: list[str] | None = None) -> DataFrame:
+    """Click records with the ``wanted`` event fields (copies still present)."""
+    return click_fields(read_topic(spark, data_dir, TOPIC), wanted)
+
+
+def events(spark: SparkSession, data_dir: str, wanted: list[str] | None = None) -> DataFrame:
+    """Click events only, with the ``wanted`` fields (copies still present)."""
+    return clicks(spark, data_dir, wanted).where(F.col("is_event"))
 
 
 def urls_visited(spark: SparkSession, data_dir: str) -> DataFrame:
     """URL of every event's object, for events whose object.url is a string."""
-    rows = events(spark, data_dir).where(F.col("url").isNotNull())
+    rows = events(spark, data_dir, ["url"]).where(F.col("url").isNotNull())
     return drop_copies(rows.select("partition", "offset", "key", "url"))
 
 
@@ -110,50 +120,50 @@ def url_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~F.col("is_event"), "value is not a JSON object")
         .when(F.col("url").isNull(), "object.url missing or not a string")
     )
-    rows = clicks(spark, data_dir).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    rows = clicks(spark, data_dir, ["url"]).withColumn("reason", reason).where(F.col("reason").isNotNull())
     return drop_copies(rows.select("partition", "offset", "key", "raw_text", "reason"))
 
 
 def article_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose object type is exactly 'Article', value unchanged."""
-    rows = events(spark, data_dir).where(F.col("object_type") == ARTICLE)
+    rows = events(spark, data_dir, ["object_type"]).where(F.col("object_type") == ARTICLE)
     return drop_copies(rows.select("partition", "offset", "key", F.col("text").alias("value")))
 
 
 def article_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """URLs (or null) of the Article events."""
-    rows = events(spark, data_dir).where(F.col("object_type") == ARTICLE)
+    rows = events(spark, data_dir, ["object_type", "url"]).where(F.col("object_type") == ARTICLE)
     return drop_copies(rows.select("partition", "offset", "key", "url"))
 
 
 def ad_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict integer price of every classified-ad event that has one."""
-    rows = events(spark, data_dir).where((F.col("object_type") == AD) & F.col("strict_price").isNotNull())
+    rows = events(spark, data_dir, ["object_type", "strict_price"]).where((F.col("object_type") == AD) & F.col("strict_price").isNotNull())
     return drop_copies(rows.select("partition", "offset", "key", F.col("strict_price").alias("price")))
 
 
 def ad_price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ads whose price is not a strict integer, with the price's JSON text."""
-    rows = events(spark, data_dir).where((F.col("object_type") == AD) & F.col("strict_price").isNull())
+    rows = events(spark, data_dir, ["object_type", "strict_price", "price_text"]).where((F.col("object_type") == AD) & F.col("strict_price").isNull())
     return drop_copies(rows.select("partition", "offset", "key", "price_text", F.lit("price is not a strict integer").alias("reason")))
 
 
 def simplified_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classified-ad event as a title and a leniently read integer price."""
-    rows = events(spark, data_dir).where(F.col("object_type") == AD)
+    rows = events(spark, data_dir, ["object_type", "title", "price"]).where(F.col("object_type") == AD)
     return drop_copies(rows.select("partition", "offset", "key", "title", "price"))
 
 
 def split_articles_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events routed to 'articles' or 'classified-ads'; others dropped."""
     label = branch_label([(F.col("object_type") == ARTICLE, "articles"), (F.col("object_type") == AD, "classified-ads")])
-    rows = events(spark, data_dir).withColumn("branch", label).where(F.col("branch").isNotNull())
+    rows = events(spark, data_dir, ["object_type"]).withColumn("branch", label).where(F.col("branch").isNotNull())
     return drop_copies(rows.select("partition", "offset", "key", F.col("text").alias("value"), "branch"))
 
 
 def drop_invalid_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose value is one complete JSON text of any kind."""
-    rows = clicks(spark, data_dir).where(F.col("is_json"))
+    rows = clicks(spark, data_dir, []).where(F.col("is_json"))
     return drop_copies(rows.select("partition", "offset", "key", F.col("text").alias("value")))
 
 
@@ -163,13 +173,15 @@ def route_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
         [(F.col("object_type") == ARTICLE, "articles"), (F.col("object_type") == AD, "classified-ads")],
         default="other-events",
     )
-    rows = clicks(spark, data_dir).select("partition", "offset", "key", F.col("raw_text").alias("value"), target.alias("target"))
+    rows = clicks(spark, data_dir, ["object_type"]).select(
+        "partition", "offset", "key", F.col("raw_text").alias("value"), target.alias("target")
+    )
     return drop_copies(rows)
 
 
 def rekey_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events re-keyed by their site (provider.@id)."""
-    rows = events(spark, data_dir).where(F.col("site").isNotNull())
+    rows = events(spark, data_dir, ["site"]).where(F.col("site").isNotNull())
     return drop_copies(rows.select("partition", "offset", F.col("site").alias("key"), F.col("text").alias("value")))
 
 
@@ -189,12 +201,13 @@ def write_rekeyed(df: DataFrame, path: str, partitions: int) -> None:
 
 def event_time_iso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time of each event from its ISO-8601 published field."""
-    return drop_copies(events(spark, data_dir).select("partition", "offset", "published", "event_time"))
+    return drop_copies(events(spark, data_dir, ["published", "event_time"]).select("partition", "offset", "published", "event_time"))
 
 
 def click_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click topic as a typed event table, one row per event."""
-    rows = events(spark, data_dir).select(
+    wanted = ["event_id", "site", "user", "object_type", "name", "url", "price_text", "published", "event_time"]
+    rows = events(spark, data_dir, wanted).select(
         "partition",
         "offset",
         "key",
@@ -220,7 +233,7 @@ def click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~F.col("is_json"), "value is not valid JSON")
         .when(~F.col("is_event"), "value is not a JSON object")
     )
-    rows = clicks(spark, data_dir).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    rows = clicks(spark, data_dir, []).withColumn("reason", reason).where(F.col("reason").isNotNull())
     return drop_copies(rows.select("partition", "offset", "key", "raw_text", "reason", F.col("timestamp").alias("record_time")))
 
 
@@ -232,13 +245,13 @@ def ingest_click_events(spark: SparkSession, data_dir: str, table_path: str, qua
     click_rejects(spark, data_dir).write.mode("overwrite").parquet(quarantine_path)
 
 
-def _sited(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events(spark, data_dir).where(F.col("site").isNotNull())
+def _sited(spark: SparkSession, data_dir: str, wanted: list[str]) -> DataFrame:
+    return events(spark, data_dir, ["site", *wanted]).where(F.col("site").isNotNull())
 
 
 def clicks_per_site(spark: SparkSession, data_dir: str, bucket_seconds: int = TIME_BUCKET_SECONDS) -> DataFrame:
     """Running count of events per site in arrival order."""
-    rows = _sited(spark, data_dir).select("partition", "offset", "timestamp", "site")
+    rows = _sited(spark, data_dir, []).select("partition", "offset", "timestamp", "site")
     counted = running_total(
         rows,
         keys=["site"],
@@ -251,12 +264,12 @@ def clicks_per_site(spark: SparkSession, data_dir: str, bucket_seconds: int = TI
 
 def clicks_per_site_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total events per site."""
-    rows = drop_copies(_sited(spark, data_dir).select("partition", "offset", "site"))
+    rows = drop_copies(_sited(spark, data_dir, []).select("partition", "offset", "site"))
     return rows.groupBy("site").agg(F.count(F.lit(1)).alias("count"))
 
 
 def _ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sited(spark, data_dir).where(F.col("object_type") == AD)
+    return _sited(spark, data_dir, ["object_type", "price"]).where(F.col("object_type") == AD)
 
 
 def total_ad_price_per_site(spark: SparkSession, data_dir: str, bucket_seconds: int = TIME_BUCKET_SECONDS) -> DataFrame:
@@ -282,7 +295,7 @@ def total_ad_price_per_site_final(spark: SparkSession, data_dir: str) -> DataFra
 
 def clicks_per_hour_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per site and UTC hour of event time; events without one skipped."""
-    rows = drop_copies(_sited(spark, data_dir).select("partition", "offset", "site", "event_time"))
+    rows = drop_copies(_sited(spark, data_dir, ["event_time"]).select("partition", "offset", "site", "event_time"))
     return hourly_counts(rows, "site", "event_time")
 
 
@@ -310,7 +323,7 @@ def clicks_per_hour_lookup(
 def site_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and UTC hour: events, classified ads and their total price."""
     rows = drop_copies(
-        _sited(spark, data_dir)
+        _sited(spark, data_dir, ["event_time", "object_type", "price"])
         .where(F.col("event_time").isNotNull())
         .select("partition", "offset", "site", "event_time", "object_type", "price")
     )

@@ -101,13 +101,13 @@ def total_price_per_site_stream(spark: SparkSession, data_dir: str, run_dir: str
 # ---- click events --------------------------------------------------------------------------
 
 
-def _click_stream(spark, data_dir):
-    return click_fields(topic_stream(spark, data_dir, "click_events"))
+def _click_stream(spark, data_dir, wanted):
+    return click_fields(topic_stream(spark, data_dir, "click_events"), wanted)
 
 
 def clicks_per_site_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Keep per-site click totals current in the kept table clicks-per-site."""
-    ev = drop_stream_copies(_click_stream(spark, data_dir)).where(F.col("is_event") & F.col("site").isNotNull())
+    ev = drop_stream_copies(_click_stream(spark, data_dir, ["site"])).where(F.col("is_event") & F.col("site").isNotNull())
     counts = ev.groupBy("site").agg(F.count(F.lit(1)).alias("count"))
     return _kept(spark, counts, "clicks-per-site", run_dir, ["site"])
 
@@ -116,7 +116,7 @@ def clicks_per_hour_stream(spark: SparkSession, data_dir: str, run_dir: str | No
     """Keep hourly clicks per site in the kept table clicks-per-hour; records
     later than ``lateness`` behind the latest event time may be dropped and
     window state older than that is evicted."""
-    ev = _click_stream(spark, data_dir).where(
+    ev = _click_stream(spark, data_dir, ["site", "event_time"]).where(
         F.col("is_event") & F.col("site").isNotNull() & F.col("event_time").isNotNull()
     )
     ev = drop_stream_copies(ev, time_col="event_time", horizon=lateness)
