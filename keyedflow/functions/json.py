@@ -35,7 +35,8 @@ def parse_json(text: Column) -> Column:
     ``try_parse_json`` stops after the first JSON value, so the extent is checked
     too: appended to ``,0]`` behind a ``[``, a single complete value makes an
     array of exactly two elements, while trailing content either breaks the array
-    or closes it early.
+    or closes it early. A repeated field name keeps its last value once the
+    session is prepared with ``keyedflow.prepare_session``.
     """
     whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     return F.when(whole, F.try_parse_json(text))

@@ -56,7 +56,7 @@ def running_total(
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     data = data.withColumn("_local", F.sum("_amount").over(running))
 
-    totals = data.groupBy(*keys, BUCKET).agg(F.max("_local").alias("_bucket_total"))
+    totals = data.groupBy(*keys, BUCKET).agg(F.sum("_amount").alias("_bucket_total"))
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *keys, BUCKET, F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_carry")

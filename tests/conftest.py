@@ -11,6 +11,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from keyedflow import prepare_session
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -33,6 +35,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    prepare_session(session)
     yield session
     session.stop()
 

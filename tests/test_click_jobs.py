@@ -95,6 +95,7 @@ def test_clicks_per_site(spark, data_dir):
     ran = running(_sited(data_dir), key=lambda r: r["site"], order=lambda r: (r["ts"], r["partition"], r["offset"]))
     exp = multiset((r["partition"], r["offset"], r["site"], n) for r, n in ran)
     assert_same(rows_of(jobs.clicks_per_site(spark, data_dir)), exp)
+    assert_same(rows_of(jobs.clicks_per_site(spark, data_dir, bucket_seconds=1)), exp)
     final = Counter(r["site"] for r in _sited(data_dir))
     assert_same(rows_of(jobs.clicks_per_site_final(spark, data_dir)), multiset(final.items()))
 
@@ -104,6 +105,7 @@ def test_total_ad_price_per_site(spark, data_dir):
     ran = running(ads, key=lambda r: r["site"], order=lambda r: (r["ts"], r["partition"], r["offset"]), amount=lambda r: r["price"])
     exp = multiset((r["partition"], r["offset"], r["site"], n) for r, n in ran)
     assert_same(rows_of(jobs.total_ad_price_per_site(spark, data_dir)), exp)
+    assert_same(rows_of(jobs.total_ad_price_per_site(spark, data_dir, bucket_seconds=1)), exp)
     tot = defaultdict(int)
     for r in ads:
         tot[r["site"]] += r["price"]

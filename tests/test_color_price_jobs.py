@@ -62,6 +62,7 @@ def test_total_price_per_site(spark, data_dir):
     )
     exp = multiset((r["partition"], r["offset"], raw_text(r["key"]), n) for r, n in ran)
     assert_same(rows_of(prices.total_price_per_site(spark, data_dir)), exp)
+    assert_same(rows_of(prices.total_price_per_site(spark, data_dir, bucket=2)), exp)
 
 
 def test_total_price_per_site_final(spark, data_dir):
