@@ -17,14 +17,24 @@ FEED_SCHEMA = StructType([StructField("line_id", LongType()), StructField("line"
 COPY_HORIZON = "1 day"
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def table_stream(spark: SparkSession, data_dir: str, table: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Stream the parquet files of ``table`` (``<data_dir>/<table>.parquet``, or
-    more files matching that name) as they appear."""
+    """Stream the parquet files of ``table`` as they appear: the files inside the
+    folder ``<data_dir>/<table>.parquet``, or the single file of that name."""
     prepare_session(spark)
-    reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.format("parquet").schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.load(data_dir)
+    folder = f"{data_dir.rstrip('/')}/{table}.parquet"
+    if _is_folder(spark, folder):
+        return reader.load(folder)
+    return reader.option("pathGlobFilter", f"{table}.parquet").load(data_dir)
 
 
 def topic_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
