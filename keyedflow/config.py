@@ -43,6 +43,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure the SparkContext has a checkpoint folder (the shared one named
+    by ``spark.checkpoint.dir``; a local one only when the session names none)."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def job_folder(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A folder below the checkpoint root; ``fresh`` adds a unique run id."""
     path = "/".join([checkpoint_root(spark), *parts])

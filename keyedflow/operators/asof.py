@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedflow.operators.running import BUCKET, _is_copy
+from keyedflow.operators.running import BUCKET, _is_copy, join_per_bucket, stage, with_bucket
 
 
 def latest_before(
@@ -36,7 +36,7 @@ def latest_before(
     ``copy_cols``) are dropped; ``order`` must be total up to such copies.
     Returns the event rows only, without ``table_col`` and ``is_table``.
     """
-    data = merged.withColumn(BUCKET, bucket)
+    data = with_bucket(merged, keys, bucket)
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     data = data.withColumn("_within", F.last(F.col(table_col), ignorenulls=True).over(so_far))
@@ -46,6 +46,7 @@ def latest_before(
         )
     else:
         data = data.withColumn("_copy", F.lit(False))
+    data = stage(data)
 
     # Last table record of each (key, bucket); buckets holding only events give null.
     order_struct = F.struct(*[F.col(c) for c in order])
@@ -54,7 +55,7 @@ def latest_before(
     carry = last_in_bucket.select(*keys, BUCKET, F.last(F.col("_last"), ignorenulls=True).over(earlier).alias("_carry"))
 
     events = data.where(~F.col(is_table) & ~F.col("_copy"))
-    joined = events.join(carry, on=[*keys, BUCKET], how="inner")
+    joined = join_per_bucket(events, carry, keys)
     return joined.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry"))).drop(
         BUCKET, "_within", "_carry", "_copy", table_col, is_table
     )

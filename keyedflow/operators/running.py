@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyedflow.config import ensure_checkpoint_dir
+
 BUCKET = "_bucket"
 
 
@@ -30,6 +32,45 @@ def _is_copy(window, copy_cols: list[str]) -> Column:
     return F.coalesce(reduce(lambda a, b: a & b, same), F.lit(False))
 
 
+# Largest per-bucket table (rows) that is broadcast to the row side; larger ones
+# are joined by shuffling both sides on (key, bucket).
+BROADCAST_ROWS = 1_000_000
+
+
+def join_per_bucket(rows: DataFrame, per_bucket: DataFrame, keys: list[str], max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
+    """Join a table of one row per (key, bucket) back onto the rows.
+
+    The per-bucket table is counted first; when it has at most
+    ``max_broadcast`` rows it is broadcast, so the rows need no shuffle.
+    """
+    if per_bucket.count() <= max_broadcast:
+        per_bucket = F.broadcast(per_bucket)
+    return rows.join(per_bucket, on=[*keys, BUCKET], how="inner")
+
+
+def stage(data: DataFrame) -> DataFrame:
+    """Checkpoint the windowed rows into the cluster's checkpoint folder.
+
+    Both the per-row side and the per-bucket totals read them, so the input is
+    scanned, parsed and shuffled once; the checkpoint keeps the (key, bucket)
+    partitioning, so neither reader shuffles the rows again, and it survives
+    the loss of executors.
+    """
+    ensure_checkpoint_dir(data.sparkSession)
+    return data.checkpoint(eager=True)
+
+
+def with_bucket(rows: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
+    """Add the bucket column and drop rows with a null key or bucket.
+
+    Stating the not-null conditions up front keeps the plans of the per-row side
+    and the per-bucket side identical, so Spark computes their common input and
+    shuffle once and reuses it for both.
+    """
+    data = rows.withColumn(BUCKET, bucket)
+    return data.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, BUCKET]]))
+
+
 def running_total(
     rows: DataFrame,
     keys: list[str],
@@ -49,17 +90,17 @@ def running_total(
     The sum is BIGINT.
     """
     amount = F.lit(1) if amount is None else amount
-    data = rows.withColumn(BUCKET, bucket).withColumn("_amount", amount.cast("bigint"))
+    data = with_bucket(rows, keys, bucket).withColumn("_amount", amount.cast("bigint"))
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     if copy_cols:
         data = data.withColumn("_copy", _is_copy(within, copy_cols)).where(~F.col("_copy")).drop("_copy")
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    data = data.withColumn("_local", F.sum("_amount").over(running))
+    data = stage(data.withColumn("_local", F.sum("_amount").over(running)))
 
     totals = data.groupBy(*keys, BUCKET).agg(F.sum("_amount").alias("_bucket_total"))
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *keys, BUCKET, F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_carry")
     )
-    joined = data.join(carry, on=[*keys, BUCKET], how="inner")
+    joined = join_per_bucket(data, carry, keys)
     return joined.withColumn(out, F.col("_local") + F.col("_carry")).drop(BUCKET, "_amount", "_local", "_carry")
