@@ -112,3 +112,9 @@ def strict_int(v: Column, path: str) -> Column:
         .when((t == "STRING") & F.regexp_like(as_text, F.lit(INTEGER_TEXT)), as_text.try_cast("decimal(38,0)"))
     )
     return F.when((whole >= INT_MIN) & (whole <= INT_MAX), whole.cast("int"))
+
+
+def required(v: Column, path: str, value: Column) -> Column:
+    """``value`` read at ``path``, failing the job when the field is missing
+    (strict access, for inputs whose fields must always be present)."""
+    return F.when(json_type(v, path).isNull(), F.raise_error(F.lit(f"missing JSON field {path}"))).otherwise(value)

@@ -58,3 +58,38 @@ def current_table(spark: SparkSession, path: str, schema: StructType, keys: list
     rank = F.struct(*[F.col(c) for c in (order or [BATCH])])
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
+
+def kafka_writer(df: DataFrame, servers: str, topic: str | None = None):
+    """A stream writer publishing ``key``/``value`` to Kafka (to ``topic``, or to
+    each row's ``topic`` column); needs the Spark Kafka connector."""
+    writer = df.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    if topic is not None:
+        writer = writer.option("topic", topic)
+    return writer
+
+
+def console_writer(df: DataFrame, rows: int = 20):
+    """A stream writer printing each micro-batch to the console."""
+    return df.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+
+
+def fan_out_writer(outputs: dict[str, tuple]):
+    """foreachBatch function writing one micro-batch to several folders.
+
+    ``outputs`` maps a folder to ``(filter Column or None, columns)``. The batch is
+    cached while it is written, so every output shares one read of the source;
+    each output overwrites its ``batch_id=N`` partition, so a replayed batch
+    replaces its earlier attempt.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for path, (cond, cols) in outputs.items():
+                rows = batch if cond is None else batch.where(cond)
+                batch_log_writer(path)(rows.select(*cols), batch_id)
+        finally:
+            batch.unpersist()
+
+    return write

@@ -155,3 +155,12 @@ def test_int32_round_trip(spark, n):
 @pytest.mark.parametrize("raw", [b"\x00\x01\x02", b"\x00" * 8, b""])
 def test_int32_other_widths(spark, raw):
     assert one(spark, int32_be, bytearray(raw), "binary") is None
+
+
+def test_required_field_fails_when_missing(spark):
+    from keyedflow.functions.json import required
+
+    ok = one(spark, lambda c: required(parse_json(c), "$.a", json_string(parse_json(c), "$.a")), '{"a":"x"}')
+    assert ok == "x"
+    with pytest.raises(Exception):
+        one(spark, lambda c: required(parse_json(c), "$.a", json_string(parse_json(c), "$.a")), '{"b":1}')

@@ -81,3 +81,12 @@ def test_encode_records_round_trip(spark, small_dir):
         for r in clicks.simplified_ads(spark, small_dir).collect()
     }
     assert decoded == ads
+
+
+def test_site_outputs_stream_fans_out(spark, small_dir, tmp_path):
+    out = str(tmp_path / "out")
+    articles.site_outputs_stream(spark, small_dir, out, run_dir=str(tmp_path / "run"))
+    got_articles = spark.read.parquet(f"{out}/quarvel-articles").drop("batch_id")
+    got_titles = spark.read.parquet(f"{out}/quarvel-titles").drop("batch_id")
+    assert_same(rows_of(got_articles), rows_of(articles.site_articles(spark, small_dir)))
+    assert_same(rows_of(got_titles), rows_of(articles.site_titles(spark, small_dir)))
