@@ -62,5 +62,15 @@ def as_text(records: DataFrame) -> DataFrame:
 
 
 def drop_copies(records: DataFrame) -> DataFrame:
-    """One row per (partition, offset): copies of a record count once."""
-    return records.dropDuplicates(RECORD_ID)
+    """One row per (partition, offset): copies of a record count once.
+
+    Copies are identical rows, and so are the columns derived from them, so
+    removing identical rows keeps exactly one row per record. Grouping by all
+    columns runs as a hash aggregate that combines copies map-side; keeping the
+    first row per (partition, offset) would need a sort-based aggregate.
+    The rows must include ``partition`` and ``offset``.
+    """
+    missing = [c for c in RECORD_ID if c not in records.columns]
+    if missing:
+        raise ValueError(f"drop_copies needs the record id columns, missing {missing}")
+    return records.distinct()
