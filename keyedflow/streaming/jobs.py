@@ -314,3 +314,62 @@ def account_state_upsert(spark: SparkSession, data_dir: str, run_dir: str | None
     run_available(changes.writeStream.foreachBatch(merge_batch), f"{folder}/_checkpoint")
     table = current_table(spark, log_path, schema, ["user"], order=["offset", "partition"])
     return table.where(~F.col("tombstone")).select("user", "state", "state_timestamp", "partition", "offset")
+
+
+# ---- landing topics as typed tables ------------------------------------------------------------
+
+CLICK_TABLE_FIELDS = ["event_id", "site", "user", "object_type", "name", "url", "price_text", "published", "event_time"]
+
+
+def ingest_click_events_stream(
+    spark: SparkSession, data_dir: str, table_path: str, quarantine_path: str, run_dir: str | None = None
+) -> DataFrame:
+    """Land the click topic continuously: typed events, one per record, in a
+    table partitioned by event date, and rejected records with their reason.
+    Both outputs are exactly-once file sinks; a restart with the same
+    ``run_dir`` resumes without loss or duplicates. Returns the event table."""
+    folder = _run_dir(spark, "click-ingest", run_dir)
+    fields = click_fields(drop_stream_copies(topic_stream(spark, data_dir, "click_events")), CLICK_TABLE_FIELDS)
+    table = fields.where(F.col("is_event")).select(
+        "partition", "offset", "key", *CLICK_TABLE_FIELDS, F.col("timestamp").alias("record_time"),
+        F.to_date(F.col("event_time")).alias("event_date"),
+    )
+    reason = (
+        F.when(F.col("raw_text").isNull(), "null value")
+        .when(F.col("text").isNull(), "value is not valid UTF-8")
+        .when(~F.col("is_json"), "value is not valid JSON")
+        .otherwise("value is not a JSON object")
+    )
+    rejects = fields.where(~F.col("is_event")).select(
+        "partition", "offset", "key", "raw_text", reason.alias("reason"), F.col("timestamp").alias("record_time")
+    )
+    for rows, path, name, parts in [(table, table_path, "table", ["event_date"]), (rejects, quarantine_path, "quarantine", None)]:
+        writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        run_available(writer, f"{folder}/_checkpoint-{name}")
+    return spark.read.parquet(table_path).drop("event_date")
+
+
+def ingest_page_views_stream(
+    spark: SparkSession, data_dir: str, table_path: str, quarantine_path: str, run_dir: str | None = None
+) -> DataFrame:
+    """Land the page-view topic continuously: JSON-object records as a typed
+    table partitioned by event date, other records quarantined with a reason.
+    Returns the view table."""
+    folder = _run_dir(spark, "view-ingest", run_dir)
+    rows = view_fields(drop_stream_copies(topic_stream(spark, data_dir, "page_views")))
+    table = rows.where(F.col("is_object")).select(
+        "partition", "offset", "user", "page", "referrer", epoch_millis(F.col("time_ms")).alias("event_time"),
+        F.col("timestamp").alias("record_time"),
+    ).withColumn("event_date", F.to_date("event_time"))
+    rejects = rows.where(~F.col("is_object")).select(
+        "partition", "offset", "user", F.lit("value is null or not a JSON object").alias("reason"),
+        F.col("timestamp").alias("record_time"),
+    )
+    for out, path, name, parts in [(table, table_path, "table", ["event_date"]), (rejects, quarantine_path, "quarantine", None)]:
+        writer = out.writeStream.outputMode("append").format("parquet").option("path", path)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        run_available(writer, f"{folder}/_checkpoint-{name}")
+    return spark.read.parquet(table_path).drop("event_date")

@@ -90,3 +90,18 @@ def test_site_outputs_stream_fans_out(spark, small_dir, tmp_path):
     got_titles = spark.read.parquet(f"{out}/quarvel-titles").drop("batch_id")
     assert_same(rows_of(got_articles), rows_of(articles.site_articles(spark, small_dir)))
     assert_same(rows_of(got_titles), rows_of(articles.site_titles(spark, small_dir)))
+
+
+def test_stream_ingest_equals_batch(spark, small_dir, tmp_path):
+    run = str(tmp_path / "run")
+    table = jobs.ingest_click_events_stream(spark, small_dir, str(tmp_path / "clicks"), str(tmp_path / "q"), run_dir=run)
+    batch = clicks.click_event_ingest(spark, small_dir)
+    assert_same(rows_of(table.select(*batch.columns)), rows_of(batch))
+    rejects = spark.read.parquet(str(tmp_path / "q"))
+    assert rejects.count() == clicks.click_rejects(spark, small_dir).count()
+    # running again from the same checkpoint adds nothing
+    again = jobs.ingest_click_events_stream(spark, small_dir, str(tmp_path / "clicks"), str(tmp_path / "q"), run_dir=run)
+    assert again.count() == batch.count()
+    views = jobs.ingest_page_views_stream(spark, small_dir, str(tmp_path / "views"), str(tmp_path / "vq"))
+    vbatch = accounts.page_view_ingest(spark, small_dir)
+    assert_same(rows_of(views.select(*vbatch.columns)), rows_of(vbatch))
