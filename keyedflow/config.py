@@ -25,6 +25,23 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prepare_streams(spark: SparkSession) -> SparkSession:
+    """Settings for stateful stream jobs: state lives in RocksDB (on local disk,
+    checkpointed as changelogs) rather than in executor memory, since copy
+    removal, per-key totals and lookups keep state per record id or per key.
+    A provider configured by the session is left alone."""
+    prepare_session(spark)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(key, ROCKSDB_STATE_STORE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from keyedflow.config import prepare_session
+from keyedflow.config import prepare_streams
 from keyedflow.sources.topics import RECORD_ID, TOPIC_SCHEMA
 
 FEED_SCHEMA = StructType([StructField("line_id", LongType()), StructField("line", StringType())])
@@ -27,7 +27,7 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 def table_stream(spark: SparkSession, data_dir: str, table: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Stream the parquet files of ``table`` as they appear: the files inside the
     folder ``<data_dir>/<table>.parquet``, or the single file of that name."""
-    prepare_session(spark)
+    prepare_streams(spark)
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
@@ -44,7 +44,7 @@ def topic_stream(spark: SparkSession, data_dir: str, table: str, max_files: int
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """A Kafka topic read as a stream; needs the Spark Kafka connector."""
-    prepare_session(spark)
+    prepare_streams(spark)
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
