@@ -20,6 +20,7 @@ from keyedflow.plans.accounts import change_fields, view_fields
 from keyedflow.plans.articles import site_branch
 from keyedflow.plans.clicks import click_fields
 from keyedflow.sources.feed import articles
+from keyedflow.sources.sinks import view_name
 from keyedflow.streaming import state as st
 from keyedflow.streaming.sinks import batch_log_writer, current_table, run_available
 from keyedflow.streaming.sources import drop_stream_copies, feed_stream, topic_stream
@@ -38,7 +39,9 @@ def _kept(spark, rows: DataFrame, name: str, run_dir: str | None, keys: list[str
     schema: StructType = rows.schema
     writer = rows.writeStream.outputMode(mode).foreachBatch(batch_log_writer(f"{folder}/{name}"))
     run_available(writer, f"{folder}/_checkpoint")
-    return current_table(spark, f"{folder}/{name}", schema, keys)
+    table = current_table(spark, f"{folder}/{name}", schema, keys)
+    table.createOrReplaceTempView(view_name(name))
+    return table
 
 
 def _appended(spark, rows: DataFrame, name: str, run_dir: str | None, partition_by: list[str] | None = None) -> DataFrame:
