@@ -17,11 +17,24 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH = "batch_id"
 
 
-def run_available(writer, checkpoint: str) -> StreamingQuery:
+def run_available(writer, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     """Start a stream writer that processes everything available, then stops;
     waits for it. Restarting with the same checkpoint resumes after the last
-    committed batch."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    committed batch.
+
+    A new checkpoint gets ``state_partitions`` shuffle and state partitions, by
+    default one per core of the cluster (Spark keeps the number in the
+    checkpoint, so restarts reuse it). The session's own setting is restored
+    once the query has started.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     return query
 
