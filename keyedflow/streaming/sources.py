@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keyedflow.config import prepare_streams
@@ -65,7 +64,3 @@ def drop_stream_copies(records: DataFrame, time_col: str = "timestamp", horizon:
     """Drop copies (equal partition and offset) in a stream, remembering record
     ids for ``horizon`` of record time so that state stays bounded."""
     return records.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(RECORD_ID)
-
-
-def with_record_id(records: DataFrame) -> DataFrame:
-    return records.withColumn("_rid", F.struct(*RECORD_ID))
