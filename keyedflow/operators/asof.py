@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedflow.operators.running import BUCKET, _is_copy, join_per_bucket, stage, with_bucket
+from keyedflow.operators.running import BUCKET, repeats_previous, join_per_bucket, stage, with_bucket
 
 
 def latest_before(
@@ -42,7 +42,7 @@ def latest_before(
     data = data.withColumn("_within", F.last(F.col(table_col), ignorenulls=True).over(so_far))
     if copy_cols:
         data = data.withColumn("_copy", F.col(is_table) == F.lit(False)).withColumn(
-            "_copy", F.col("_copy") & _is_copy(within, copy_cols)
+            "_copy", F.col("_copy") & repeats_previous(within, copy_cols)
         )
     else:
         data = data.withColumn("_copy", F.lit(False))

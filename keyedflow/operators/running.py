@@ -6,10 +6,11 @@ so the order is cut into buckets (ranges of the first order column) and the
 window is partitioned by (key, bucket):
 
 1. rows are shuffled once by (key, bucket) and sorted by the order; a running
-   sum inside the bucket is computed there;
-2. the bucket totals (one row per key and bucket, grouped without a further
-   shuffle) get a running sum over the buckets of the key, which is a small table;
-3. each row adds the total of all earlier buckets of its key.
+   sum inside the bucket is computed there, and the result is checkpointed;
+2. the bucket totals (one row per key and bucket, combined map-side) get a
+   running sum over the buckets of the key, which is a small table;
+3. each row adds the total of all earlier buckets of its key, through a
+   broadcast of that table when a count shows it is small enough.
 
 Copies of a record (equal in the copy columns) sort next to each other, so they
 are recognised in the same window and counted once, without a separate shuffle.
@@ -27,7 +28,9 @@ from keyedflow.config import ensure_checkpoint_dir
 BUCKET = "_bucket"
 
 
-def _is_copy(window, copy_cols: list[str]) -> Column:
+def repeats_previous(window, copy_cols: list[str]) -> Column:
+    """True when the previous row of ``window`` is equal in ``copy_cols``: the
+    row is a copy of a record already seen."""
     same = [F.lag(F.col(c)).over(window) == F.col(c) for c in copy_cols]
     return F.coalesce(reduce(lambda a, b: a & b, same), F.lit(False))
 
@@ -52,21 +55,17 @@ def stage(data: DataFrame) -> DataFrame:
     """Checkpoint the windowed rows into the cluster's checkpoint folder.
 
     Both the per-row side and the per-bucket totals read them, so the input is
-    scanned, parsed and shuffled once; the checkpoint keeps the (key, bucket)
-    partitioning, so neither reader shuffles the rows again, and it survives
-    the loss of executors.
+    scanned, parsed and shuffled once (Spark does not reliably reuse the shared
+    shuffle of two branches of one plan), and the written rows survive the
+    loss of executors.
     """
     ensure_checkpoint_dir(data.sparkSession)
     return data.checkpoint(eager=True)
 
 
 def with_bucket(rows: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
-    """Add the bucket column and drop rows with a null key or bucket.
-
-    Stating the not-null conditions up front keeps the plans of the per-row side
-    and the per-bucket side identical, so Spark computes their common input and
-    shuffle once and reuses it for both.
-    """
+    """Add the bucket column and drop rows with a null key or bucket, which have
+    no running value."""
     data = rows.withColumn(BUCKET, bucket)
     return data.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, BUCKET]]))
 
@@ -93,7 +92,7 @@ def running_total(
     data = with_bucket(rows, keys, bucket).withColumn("_amount", amount.cast("bigint"))
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     if copy_cols:
-        data = data.withColumn("_copy", _is_copy(within, copy_cols)).where(~F.col("_copy")).drop("_copy")
+        data = data.withColumn("_copy", repeats_previous(within, copy_cols)).where(~F.col("_copy")).drop("_copy")
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     data = stage(data.withColumn("_local", F.sum("_amount").over(running)))
 
