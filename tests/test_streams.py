@@ -29,9 +29,9 @@ PAIRS = [
 
 
 @pytest.mark.parametrize("stream_job,batch_job", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_stream_equals_batch(spark, small_dir, stream_job, batch_job):
-    batch = batch_job(spark, small_dir)
-    stream = stream_job(spark, small_dir).select(*batch.columns)
+def test_stream_equals_batch(spark, data_dir, stream_job, batch_job):
+    batch = batch_job(spark, data_dir)
+    stream = stream_job(spark, data_dir).select(*batch.columns)
     assert_same(rows_of(stream), rows_of(batch))
 
 
@@ -105,3 +105,34 @@ def test_stream_ingest_equals_batch(spark, small_dir, tmp_path):
     views = jobs.ingest_page_views_stream(spark, small_dir, str(tmp_path / "views"), str(tmp_path / "vq"))
     vbatch = accounts.page_view_ingest(spark, small_dir)
     assert_same(rows_of(views.select(*vbatch.columns)), rows_of(vbatch))
+
+
+def _land_in_two_parts(spark, data_dir, folder, later_folder, tables, cut):
+    """Write each topic table's records before ``cut`` to ``folder`` and the rest
+    to ``later_folder``."""
+    from pyspark.sql import functions as F
+
+    for table in tables:
+        rows = spark.read.parquet(os.path.join(data_dir, f"{table}.parquet"))
+        rows.where(F.col("timestamp") < F.lit(cut)).coalesce(1).write.parquet(os.path.join(folder, f"{table}.parquet"))
+        rows.where(F.col("timestamp") >= F.lit(cut)).coalesce(1).write.parquet(os.path.join(later_folder, f"{table}.parquet"))
+
+
+def _move_in(later_folder, folder, tables):
+    for table in tables:
+        src = os.path.join(later_folder, f"{table}.parquet")
+        for name in os.listdir(src):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(src, name), os.path.join(folder, f"{table}.parquet", "later-" + name))
+
+
+def test_lookup_stream_restart(spark, small_dir, tmp_path):
+    tables = ["page_views", "account_changes"]
+    src, later, run = str(tmp_path / "src"), str(tmp_path / "later"), str(tmp_path / "run")
+    _land_in_two_parts(spark, small_dir, src, later, tables, "2026-04-12 00:00:00")
+    first = jobs.enrich_with_state_stream(spark, src, run_dir=run).count()
+    _move_in(later, src, tables)
+    stream = jobs.enrich_with_state_stream(spark, src, run_dir=run)
+    batch = accounts.enrich_with_state(spark, small_dir)
+    assert 0 < first < batch.count()
+    assert_same(rows_of(stream.select(*batch.columns)), rows_of(batch))
