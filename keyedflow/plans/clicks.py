@@ -293,9 +293,19 @@ def total_ad_price_per_site_final(spark: SparkSession, data_dir: str) -> DataFra
     return rows.groupBy("site").agg(F.sum(F.col("price").cast("bigint")).alias("total"))
 
 
-def clicks_per_hour_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per site and UTC hour of event time; events without one skipped."""
-    rows = drop_copies(_sited(spark, data_dir, ["event_time"]).select("partition", "offset", "site", "event_time"))
+def clicks_per_hour_table(spark: SparkSession, data_dir: str, time_source: str = "published") -> DataFrame:
+    """Events per site and UTC hour of event time; events without one skipped.
+
+    ``time_source`` 'published' takes event time from the event's ISO-8601
+    ``published`` field; 'record' takes the record's own timestamp instead.
+    """
+    if time_source not in ("published", "record"):
+        raise ValueError("time_source must be 'published' or 'record'")
+    wanted = ["event_time"] if time_source == "published" else []
+    rows = _sited(spark, data_dir, wanted)
+    if time_source == "record":
+        rows = rows.withColumn("event_time", F.col("timestamp"))
+    rows = drop_copies(rows.select("partition", "offset", "site", "event_time"))
     return hourly_counts(rows, "site", "event_time")
 
 

@@ -138,3 +138,9 @@ def test_site_hourly_activity(spark, data_dir):
     acc = _hourly(data_dir)
     exp = multiset((s, w, a[0], a[1], a[2]) for (s, w), a in acc.items())
     assert_same(rows_of(jobs.site_hourly_activity(spark, data_dir)), exp)
+
+
+def test_clicks_per_hour_by_record_time(spark, data_dir):
+    acc = Counter((r["site"], r["ts"] // 1000 // HOUR_MS * HOUR_MS) for r in _sited(data_dir))
+    got = rows_of(jobs.clicks_per_hour_table(spark, data_dir, time_source="record"))
+    assert_same(got, multiset((s, w, n) for (s, w), n in acc.items()))
