@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"keyedflow-{args.job}").getOrCreate()
-    jobs[args.job](spark, args.data_dir, **params).write.mode("overwrite").parquet(args.output)
+    jobs[args.job](spark, args.data_dir, **params).write.parquet(args.output)
 
 
 if __name__ == "__main__":

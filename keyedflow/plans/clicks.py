@@ -196,7 +196,7 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_rekeyed(df: DataFrame, path: str, partitions: int) -> None:
     """Write re-keyed events hash-partitioned by the new key, so every site's
     events sit in one output partition (as a keyed topic would hold them)."""
-    df.repartition(partitions, "key").write.mode("overwrite").parquet(path)
+    df.repartition(partitions, "key").write.parquet(path)
 
 
 def event_time_iso(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,8 +241,8 @@ def ingest_click_events(spark: SparkSession, data_dir: str, table_path: str, qua
     """Land the click topic: typed events partitioned by event date, and the
     rejected records with their reason."""
     table = click_event_ingest(spark, data_dir).withColumn("event_date", F.to_date("event_time"))
-    table.write.mode("overwrite").partitionBy("event_date").parquet(table_path)
-    click_rejects(spark, data_dir).write.mode("overwrite").parquet(quarantine_path)
+    table.write.partitionBy("event_date").parquet(table_path)
+    click_rejects(spark, data_dir).write.parquet(quarantine_path)
 
 
 def _sited(spark: SparkSession, data_dir: str, wanted: list[str]) -> DataFrame:

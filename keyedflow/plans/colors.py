@@ -65,7 +65,7 @@ def count_by_value_final(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_by_value_job(spark: SparkSession, data_dir: str, out_path: str, table: str = "color-counts") -> DataFrame:
     """Write the per-value changelog to ``out_path`` and keep the final counts as
     the queryable table ``table``; returns the kept table."""
-    count_by_value(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    count_by_value(spark, data_dir).write.parquet(out_path)
     return keep_table(count_by_value_final(spark, data_dir), table)
 
 

@@ -1,5 +1,8 @@
 """Writing results: topic folders, per-branch outputs and kept tables.
 
+Writers never replace existing data: an output folder that already exists is an
+error, and kept tables get a new folder per build.
+
 Batch outputs are parquet folders in topic layout (``key``/``value`` plus the
 source record's partition and offset) or Kafka topics when the connector is
 present. A kept table is a result saved under a name so that later jobs can look
@@ -8,11 +11,13 @@ rows up by key and time range; it is partitioned so that such lookups prune file
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_folder(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_folder(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write a result as a parquet folder."""
     writer = df.write.mode(mode)
     if partition_by:
@@ -42,31 +47,29 @@ def kept_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def kept_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Folder of the kept table ``name``."""
-    return f"{root or kept_root(spark)}/{name}"
-
-
 def view_name(name: str) -> str:
     """Catalog name of a kept table: '-' becomes '_'."""
     return name.replace("-", "_")
 
 
 def keep_table(df: DataFrame, name: str, partition_by: list[str] | None = None, root: str | None = None) -> DataFrame:
-    """Save ``df`` as the kept table ``name`` (a parquet folder of that name below
-    ``root``, by default the warehouse folder), replacing it, register it as a
-    view, and return the saved table."""
+    """Save ``df`` as a new version of the kept table ``name`` and return it.
+
+    Each build writes a fresh folder ``<root>/<name>/build-<id>`` (``root`` is the
+    warehouse folder by default) and points the view ``name`` (with '_' for '-')
+    at it, so earlier builds are never overwritten while someone reads them.
+    """
     spark = df.sparkSession
-    path = kept_path(spark, name, root)
-    writer = df.write.mode("overwrite")
+    path = f"{root or kept_root(spark)}/{name}/build-{uuid.uuid4().hex[:16]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return read_kept(spark, name, root)
-
-
-def read_kept(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """Read the kept table ``name`` and register it as a view."""
-    table = spark.read.parquet(kept_path(spark, name, root))
+    table = spark.read.parquet(path)
     table.createOrReplaceTempView(view_name(name))
     return table
+
+
+def read_kept(spark: SparkSession, name: str) -> DataFrame:
+    """The current build of the kept table ``name``."""
+    return spark.table(view_name(name))

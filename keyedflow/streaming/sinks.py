@@ -1,8 +1,9 @@
 """Stream sinks: exactly-once file outputs and kept tables updated per batch.
 
 A kept table is written as a log partitioned by micro-batch id: each batch
-overwrites its own ``batch_id=N`` partition, so a batch replayed after a failure
-replaces its earlier attempt instead of adding to it. Reading the table takes,
+writes its own ``batch_id=N`` partition, and a batch replayed after a failure
+finds its partition committed and writes nothing, so it is never counted twice
+(a replayed micro-batch holds the same records as its first attempt). Reading the table takes,
 per key, the row of the latest batch (or the row with the highest ordering
 value, for merges whose winner is decided by the data).
 """
@@ -39,17 +40,20 @@ def run_available(writer, checkpoint: str, state_partitions: int | None = None)
     return query
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def batch_log_writer(path: str):
-    """foreachBatch function appending each batch as partition ``batch_id=N``."""
+    """foreachBatch function appending each batch as partition ``batch_id=N``;
+    a batch whose partition is already committed is skipped."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(path)
-        )
+        if _exists(batch.sparkSession, f"{path}/{BATCH}={batch_id}"):
+            return
+        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(BATCH).parquet(path)
 
     return write
 
@@ -92,8 +96,7 @@ def fan_out_writer(outputs: dict[str, tuple]):
 
     ``outputs`` maps a folder to ``(filter Column or None, columns)``. The batch is
     cached while it is written, so every output shares one read of the source;
-    each output overwrites its ``batch_id=N`` partition, so a replayed batch
-    replaces its earlier attempt.
+    each output writes its ``batch_id=N`` partition once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
