@@ -40,17 +40,45 @@ TOPIC_SCHEMA = StructType(
 # Columns naming one record.
 RECORD_ID = ["partition", "offset"]
 
+# Kafka topic of each topic table.
+TOPIC_NAMES = {
+    "click_events": "click-events",
+    "page_views": "user-events",
+    "account_changes": "account-state-changelog",
+    "text_lines": "text",
+    "price_records": "prices",
+    "color_picks": "colors",
+    "name_records": "names",
+}
+
+KAFKA_PREFIX = "kafka://"
+
+
+def kafka_servers(data_dir: str) -> str | None:
+    """Broker list when ``data_dir`` names a Kafka cluster (``kafka://host:port,...``)."""
+    return data_dir[len(KAFKA_PREFIX):] if data_dir.startswith(KAFKA_PREFIX) else None
+
 
 def read_topic(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a landed topic table (``<data_dir>/<table>.parquet``)."""
+    """Read a topic table: the landed copy ``<data_dir>/<table>.parquet``, or,
+    when ``data_dir`` is ``kafka://servers``, the topic itself from Kafka."""
     prepare_session(spark)
+    servers = kafka_servers(data_dir)
+    if servers:
+        return read_kafka(spark, servers, TOPIC_NAMES.get(table, table))
     return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(data_dir, table))
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """Read a topic from Kafka in batch; needs the Spark Kafka connector."""
     prepare_session(spark)
-    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    reader = (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .option("endingOffsets", "latest")
+    )
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load().select(*[f.name for f in TOPIC_SCHEMA.fields])

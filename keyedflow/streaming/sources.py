@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keyedflow.config import prepare_streams
-from keyedflow.sources.topics import RECORD_ID, TOPIC_SCHEMA
+from keyedflow.sources.topics import RECORD_ID, TOPIC_NAMES, TOPIC_SCHEMA, kafka_servers
 
 FEED_SCHEMA = StructType([StructField("line_id", LongType()), StructField("line", StringType())])
 
@@ -37,7 +37,11 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, schema: StructT
 
 
 def topic_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A landed topic read as a stream."""
+    """A topic read as a stream: its landed copy, or the topic itself when
+    ``data_dir`` is ``kafka://servers``."""
+    servers = kafka_servers(data_dir)
+    if servers:
+        return kafka_stream(spark, servers, TOPIC_NAMES.get(table, table))
     return table_stream(spark, data_dir, table, TOPIC_SCHEMA, max_files)
 
 

@@ -164,3 +164,11 @@ def test_required_field_fails_when_missing(spark):
     assert ok == "x"
     with pytest.raises(Exception):
         one(spark, lambda c: required(parse_json(c), "$.a", json_string(parse_json(c), "$.a")), '{"b":1}')
+
+
+def test_kafka_addresses():
+    from keyedflow.sources.topics import TOPIC_NAMES, kafka_servers
+
+    assert kafka_servers("kafka://b1:9092,b2:9092") == "b1:9092,b2:9092"
+    assert kafka_servers("/data/topics") is None
+    assert TOPIC_NAMES["page_views"] == "user-events"
