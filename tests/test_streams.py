@@ -136,3 +136,14 @@ def test_lookup_stream_restart(spark, small_dir, tmp_path):
     batch = accounts.enrich_with_state(spark, small_dir)
     assert 0 < first < batch.count()
     assert_same(rows_of(stream.select(*batch.columns)), rows_of(batch))
+
+
+def test_stream_page_lists_are_subsequences(spark, small_dir):
+    final = {r["list_key"]: [(p["id"], p["timestamp"]) for p in r["pages"]]
+             for r in accounts.view_lists_near_state_change_final(spark, small_dir).collect()}
+    stream = jobs.view_lists_near_state_change_stream(spark, small_dir).collect()
+    assert stream
+    for r in stream:
+        pages = [(p["id"], p["timestamp"]) for p in r["pages"]]
+        full = iter(final[r["list_key"]])
+        assert all(p in full for p in pages)
