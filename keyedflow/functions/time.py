@@ -32,3 +32,8 @@ def hour_start(ts: Column) -> Column:
 def time_bucket(ts: Column, width_seconds: int) -> Column:
     """Index of the fixed-width slice of time holding ``ts``; grows with ``ts``."""
     return F.floor(F.unix_micros(ts) / F.lit(int(width_seconds * 1_000_000)))
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date (UTC) of a timestamp, independent of the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

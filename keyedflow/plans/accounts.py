@@ -347,7 +347,7 @@ def page_view_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_page_views(spark: SparkSession, data_dir: str, table_path: str, quarantine_path: str) -> None:
     """Land the page-view topic partitioned by event date, and its rejects."""
-    table = page_view_ingest(spark, data_dir).withColumn("event_date", F.to_date("event_time"))
+    table = page_view_ingest(spark, data_dir).withColumn("event_date", utc_date(F.col("event_time")))
     table.write.partitionBy("event_date").parquet(table_path)
     page_view_rejects(spark, data_dir).write.parquet(quarantine_path)
 

@@ -240,7 +240,7 @@ def click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_click_events(spark: SparkSession, data_dir: str, table_path: str, quarantine_path: str) -> None:
     """Land the click topic: typed events partitioned by event date, and the
     rejected records with their reason."""
-    table = click_event_ingest(spark, data_dir).withColumn("event_date", F.to_date("event_time"))
+    table = click_event_ingest(spark, data_dir).withColumn("event_date", utc_date(F.col("event_time")))
     table.write.partitionBy("event_date").parquet(table_path)
     click_rejects(spark, data_dir).write.parquet(quarantine_path)
 

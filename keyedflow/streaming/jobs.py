@@ -335,7 +335,7 @@ def ingest_click_events_stream(
     fields = click_fields(drop_stream_copies(topic_stream(spark, data_dir, "click_events")), CLICK_TABLE_FIELDS)
     table = fields.where(F.col("is_event")).select(
         "partition", "offset", "key", *CLICK_TABLE_FIELDS, F.col("timestamp").alias("record_time"),
-        F.to_date(F.col("event_time")).alias("event_date"),
+        utc_date(F.col("event_time")).alias("event_date"),
     )
     reason = (
         F.when(F.col("raw_text").isNull(), "null value")
@@ -365,7 +365,7 @@ def ingest_page_views_stream(
     table = rows.where(F.col("is_object")).select(
         "partition", "offset", "user", "page", "referrer", epoch_millis(F.col("time_ms")).alias("event_time"),
         F.col("timestamp").alias("record_time"),
-    ).withColumn("event_date", F.to_date("event_time"))
+    ).withColumn("event_date", utc_date(F.col("event_time")))
     rejects = rows.where(~F.col("is_object")).select(
         "partition", "offset", "user", F.lit("value is null or not a JSON object").alias("reason"),
         F.col("timestamp").alias("record_time"),
