@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.json import is_object_text, json_integer, json_string, parse_json, utf8_text
 from keyedflow.functions.fields import with_fields_once
-from keyedflow.functions.time import epoch_millis, hour_start, time_bucket
+from keyedflow.functions.time import epoch_millis, hour_start, time_bucket, utc_date
 from keyedflow.operators.asof import latest_before
 from keyedflow.operators.interval import interval_join
 from keyedflow.operators.latest import latest_per_key as latest_by_order

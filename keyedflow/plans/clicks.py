@@ -24,7 +24,7 @@ from keyedflow.functions.json import (
     utf8_text,
 )
 from keyedflow.functions.fields import with_fields_once
-from keyedflow.functions.time import hour_start, iso_instant, time_bucket
+from keyedflow.functions.time import hour_start, iso_instant, time_bucket, utc_date
 from keyedflow.operators.routing import branch_label
 from keyedflow.operators.running import running_total
 from keyedflow.operators.windows import fetch_range, hourly_counts, with_window_day

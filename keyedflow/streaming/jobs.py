@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from keyedflow.config import job_folder
 from keyedflow.functions.binary import int32_be
 from keyedflow.functions.text import split_on_space
-from keyedflow.functions.time import epoch_millis
+from keyedflow.functions.time import epoch_millis, utc_date
 from keyedflow.plans.accounts import change_fields, view_fields
 from keyedflow.plans.articles import site_branch
 from keyedflow.plans.clicks import click_fields
