@@ -193,10 +193,17 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.select("partition", "offset", utf8_bytes(F.col("key")).alias("key_bytes"), utf8_bytes(value).alias("value_bytes"))
 
 
-def write_rekeyed(df: DataFrame, path: str, partitions: int) -> None:
-    """Write re-keyed events hash-partitioned by the new key, so every site's
-    events sit in one output partition (as a keyed topic would hold them)."""
-    df.repartition(partitions, "key").write.parquet(path)
+def write_rekeyed(df: DataFrame, path: str, spread: int = 8) -> None:
+    """Write re-keyed events into a folder partitioned by the new key
+    (``key=<site>``), so per-site work reads only its own files.
+
+    Rows are shuffled by the key and a hash of the record id taken modulo
+    ``spread``: one key's events are written by at most ``spread`` tasks, so a
+    hot site does not fall to a single writer, and each key gets at most
+    ``spread`` files per write.
+    """
+    salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(spread))
+    df.repartition("key", salt).write.partitionBy("key").parquet(path)
 
 
 def event_time_iso(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,11 +38,15 @@ def test_branch_and_site_writers(spark, small_dir, tmp_path):
 
 def test_rekeyed_writer_groups_sites(spark, small_dir, tmp_path):
     path = str(tmp_path / "by-site")
-    clicks.write_rekeyed(clicks.rekey_by_site(spark, small_dir), path, partitions=4)
+    rekeyed = clicks.rekey_by_site(spark, small_dir)
+    clicks.write_rekeyed(rekeyed, path, spread=3)
     from pyspark.sql import functions as F
 
-    per_file = spark.read.parquet(path).select("key", F.input_file_name().alias("f")).distinct()
-    assert per_file.groupBy("key").count().where("count > 1").count() == 0
+    written = spark.read.parquet(path)
+    assert_same(rows_of(written.select(*rekeyed.columns)), rows_of(rekeyed))
+    files = written.select("key", F.input_file_name().alias("f")).distinct()
+    assert files.groupBy("key").count().where("count > 3").count() == 0
+    assert all("key=" in name for name in os.listdir(path) if not name.startswith(("_", ".")))
 
 
 def test_kept_color_counts(spark, small_dir, tmp_path):
