@@ -63,7 +63,9 @@ def log_schema(schema: StructType) -> StructType:
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows of a batch log."""
+    """All rows of a batch log; empty when no batch has written yet."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], log_schema(schema))
     return spark.read.schema(log_schema(schema)).parquet(path)
 
 

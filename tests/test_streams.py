@@ -147,3 +147,9 @@ def test_stream_page_lists_are_subsequences(spark, small_dir):
         pages = [(p["id"], p["timestamp"]) for p in r["pages"]]
         full = iter(final[r["list_key"]])
         assert all(p in full for p in pages)
+
+
+def test_kept_table_of_an_empty_topic(spark, tmp_path):
+    src = str(tmp_path / "src")
+    write_topic(spark, src, "color_picks", [])
+    assert jobs.count_by_value_stream(spark, src, run_dir=str(tmp_path / "run")).count() == 0
