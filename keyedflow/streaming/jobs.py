@@ -22,7 +22,7 @@ from keyedflow.plans.clicks import click_fields
 from keyedflow.sources.feed import articles
 from keyedflow.sources.sinks import view_name
 from keyedflow.streaming import state as st
-from keyedflow.streaming.sinks import batch_log_writer, current_table, run_available
+from keyedflow.streaming.sinks import batch_log_writer, compact_when_due, current_table, run_available
 from keyedflow.streaming.sources import drop_stream_copies, feed_stream, topic_stream
 
 # Lateness limit of windowed counts and stream joins.
@@ -39,6 +39,7 @@ def _kept(spark, rows: DataFrame, name: str, run_dir: str | None, keys: list[str
     schema: StructType = rows.schema
     writer = rows.writeStream.outputMode(mode).foreachBatch(batch_log_writer(f"{folder}/{name}"))
     run_available(writer, f"{folder}/_checkpoint")
+    compact_when_due(spark, f"{folder}/{name}", schema, keys)
     table = current_table(spark, f"{folder}/{name}", schema, keys)
     table.createOrReplaceTempView(view_name(name))
     return table
@@ -315,6 +316,7 @@ def account_state_upsert(spark: SparkSession, data_dir: str, run_dir: str | None
         write_log(winners, batch_id)
 
     run_available(changes.writeStream.foreachBatch(merge_batch), f"{folder}/_checkpoint")
+    compact_when_due(spark, log_path, schema, ["user"], order=["offset", "partition"])
     table = current_table(spark, log_path, schema, ["user"], order=["offset", "partition"])
     return table.where(~F.col("tombstone")).select("user", "state", "state_timestamp", "partition", "offset")
 

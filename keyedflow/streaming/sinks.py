@@ -69,14 +69,90 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(log_schema(schema)).parquet(path)
 
 
-def current_table(spark: SparkSession, path: str, schema: StructType, keys: list[str], order: list[str] | None = None) -> DataFrame:
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id covered by the newest snapshot of a kept table, if any."""
+    root = f"{path}{SNAPSHOTS}"
+    if not _exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
+SNAPSHOTS = "-snapshots"
+
+
+def current_table(
+    spark: SparkSession, path: str, schema: StructType, keys: list[str], order: list[str] | None = None, with_batch: bool = False
+) -> DataFrame:
     """The kept table: per key, the row of the latest batch, or the row with the
-    greatest ``order`` when given."""
+    greatest ``order`` when given (with its ``batch_id`` when ``with_batch``).
+
+    When the table has been compacted, the newest snapshot is read together with
+    only the log partitions written after it.
+    """
     log = read_log(spark, path, schema)
+    upto = _latest_snapshot(spark, path)
+    if upto is not None:
+        snapshot = spark.read.schema(log_schema(schema)).parquet(f"{path}{SNAPSHOTS}/upto={upto}")
+        log = snapshot.unionByName(log.where(F.col(BATCH) > F.lit(upto)))
     rest = [f.name for f in schema.fields if f.name not in keys]
+    kept = [*rest, BATCH] if with_batch else rest
     rank = F.struct(*[F.col(c) for c in (order or [BATCH])])
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in kept]), rank).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in kept])
+
+
+def compact(spark: SparkSession, path: str, schema: StructType, keys: list[str], order: list[str] | None = None) -> int | None:
+    """Write the current content of a kept table as a snapshot covering every
+    batch written so far (``<path>-snapshots/upto=<last batch>``) and return that
+    batch id. Later reads start from the snapshot and skip older log partitions;
+    nothing is deleted. Run it between stream runs, not while one is writing.
+    """
+    last = read_log(spark, path, schema).agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return None
+    target = f"{path}{SNAPSHOTS}/upto={last}"
+    if not _exists(spark, target):
+        table = current_table(spark, path, schema, keys, order, with_batch=True)
+        table.select(*[f.name for f in log_schema(schema).fields]).write.parquet(target)
+    return last
+
+
+# Batches after the newest snapshot that trigger a new one.
+COMPACT_EVERY = 100
+
+
+def batches_since_snapshot(spark: SparkSession, path: str) -> int:
+    """Number of logged batches newer than the newest snapshot."""
+    if not _exists(spark, path):
+        return 0
+    upto = _latest_snapshot(spark, path)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = [
+        int(st.getPath().getName()[len(BATCH) + 1:])
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith(f"{BATCH}=")
+    ]
+    return sum(1 for i in ids if upto is None or i > upto)
+
+
+def compact_when_due(
+    spark: SparkSession, path: str, schema: StructType, keys: list[str], order: list[str] | None = None, every: int = COMPACT_EVERY
+) -> int | None:
+    """Compact the kept table once ``every`` batches have been logged since the
+    newest snapshot; returns the snapshot's batch id when one was written."""
+    if batches_since_snapshot(spark, path) >= every:
+        return compact(spark, path, schema, keys, order)
+    return None
 
 
 def kafka_writer(df: DataFrame, servers: str, topic: str | None = None):

@@ -153,3 +153,38 @@ def test_kept_table_of_an_empty_topic(spark, tmp_path):
     src = str(tmp_path / "src")
     write_topic(spark, src, "color_picks", [])
     assert jobs.count_by_value_stream(spark, src, run_dir=str(tmp_path / "run")).count() == 0
+
+
+def test_compacted_kept_table(spark, tmp_path):
+    from keyedflow.streaming.sinks import compact, current_table
+
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    write_topic(spark, src, "color_picks", [(c, c, 0, i, i) for i, c in enumerate(["red", "blue", "red"])])
+    first = jobs.count_by_value_stream(spark, src, run_dir=run)
+    schema = first.schema
+    assert compact(spark, f"{run}/color-counts", schema, ["value"]) is not None
+    assert {r["value"]: r["count"] for r in current_table(spark, f"{run}/color-counts", schema, ["value"]).collect()} == {
+        "red": 2, "blue": 1
+    }
+    extra = str(tmp_path / "more")
+    write_topic(spark, extra, "color_picks", [("red", "red", 0, 3, 3), ("pink", "pink", 0, 4, 4)])
+    target = os.path.join(src, "color_picks.parquet")
+    for name in os.listdir(os.path.join(extra, "color_picks.parquet")):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(extra, "color_picks.parquet", name), os.path.join(target, "more-" + name))
+    got = {r["value"]: r["count"] for r in jobs.count_by_value_stream(spark, src, run_dir=run).collect()}
+    assert got == {"red": 3, "blue": 1, "pink": 1}
+    assert os.path.isdir(f"{run}/color-counts-snapshots")
+
+
+def test_compaction_is_triggered_by_batch_count(spark, tmp_path):
+    from keyedflow.streaming.sinks import batches_since_snapshot, compact_when_due
+
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    write_topic(spark, src, "color_picks", [("red", "red", 0, 0, 0)])
+    table = jobs.count_by_value_stream(spark, src, run_dir=run)
+    path = f"{run}/color-counts"
+    assert batches_since_snapshot(spark, path) == 1
+    assert compact_when_due(spark, path, table.schema, ["value"], every=2) is None
+    assert compact_when_due(spark, path, table.schema, ["value"], every=1) == 0
+    assert batches_since_snapshot(spark, path) == 0
