@@ -62,6 +62,13 @@ def count_by_value_final(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("value").agg(F.count(F.lit(1)).alias("count"))
 
 
+def count_by_value_keeping_table(spark: SparkSession, data_dir: str, table: str = "color-counts") -> DataFrame:
+    """The per-value changelog, after keeping the final counts as the queryable
+    table ``table``."""
+    keep_table(count_by_value_final(spark, data_dir), table)
+    return count_by_value(spark, data_dir)
+
+
 def count_by_value_job(spark: SparkSession, data_dir: str, out_path: str, table: str = "color-counts") -> DataFrame:
     """Write the per-value changelog to ``out_path`` and keep the final counts as
     the queryable table ``table``; returns the kept table."""

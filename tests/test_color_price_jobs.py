@@ -70,3 +70,11 @@ def test_total_price_per_site_final(spark, data_dir):
     for r in _priced(data_dir):
         tot[raw_text(r["key"])] += _price(r["value"])
     assert_same(rows_of(prices.total_price_per_site_final(spark, data_dir)), multiset(tot.items()))
+
+
+def test_count_by_value_keeps_table(spark, data_dir):
+    from keyedflow.sources.sinks import read_kept
+
+    changelog = colors.count_by_value_keeping_table(spark, data_dir)
+    assert_same(rows_of(changelog), rows_of(colors.count_by_value(spark, data_dir)))
+    assert_same(rows_of(read_kept(spark, "color-counts")), rows_of(colors.count_by_value_final(spark, data_dir)))
