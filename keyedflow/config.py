@@ -46,10 +46,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
     Stream checkpoints, stream outputs and lineage checkpoints live below it.
+    When the session names none, ``_checkpoints`` below the session's warehouse
+    folder (shared storage, like the tables kept there) is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 
