@@ -75,3 +75,20 @@ def test_route_first_match_wins(spark):
     got = {r["s"]: r["branch"] for r in route(df, cases, default="other").collect()}
     assert got == {"ab": "A", "a": "A", "b": "B", "c": "other", None: "other"}
     assert {r["s"] for r in route(df, cases).collect()} == {"ab", "a", "b"}
+
+
+def test_hot_site_is_split_into_many_groups(spark):
+    import os
+
+    from keyedflow.functions.time import time_bucket
+    from keyedflow.operators.running import BUCKET, with_bucket
+    from keyedflow.plans import clicks
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = clicks.events(spark, data_dir, ["site"]).where(F.col("site").isNotNull())
+    per_site = rows.groupBy("site").count().orderBy(F.desc("count")).first()
+    hot, hot_rows = per_site["site"], per_site["count"]
+    groups = with_bucket(rows.where(F.col("site") == hot), ["site"], time_bucket(F.col("timestamp"), 60)).groupBy("site", BUCKET).count()
+    largest = groups.agg(F.max("count")).first()[0]
+    assert groups.count() > 100
+    assert largest * 20 < hot_rows
