@@ -3,9 +3,10 @@
 A kept table is written as a log partitioned by micro-batch id: each batch
 writes its own ``batch_id=N`` partition, and a batch replayed after a failure
 finds its partition committed and writes nothing, so it is never counted twice
-(a replayed micro-batch holds the same records as its first attempt). Reading the table takes,
-per key, the row of the latest batch (or the row with the highest ordering
-value, for merges whose winner is decided by the data).
+(a replayed micro-batch holds the same records as its first attempt). Reading
+the table takes, per key, the row of the latest batch (or the row with the
+highest ordering value, for merges whose winner is decided by the data).
+Snapshots written by ``compact`` bound how much of the log a read scans.
 """
 
 from __future__ import annotations
