@@ -357,3 +357,77 @@ def ingest_page_views(spark: SparkSession, data_dir: str, table_path: str, quara
 def map_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views swapped into page-keyed records whose value is the viewing user."""
     return drop_copies(views(spark, data_dir).select("partition", "offset", F.col("page").alias("key"), F.col("user").alias("value")))
+
+
+# Reference SQL (DuckDB, topic tables as views) stating what the jobs above return.
+
+# Records decoded once, copies removed; a JSON object value gives its fields.
+_RECORDS = """(
+  SELECT "partition", "offset", "timestamp" AS ts, try(decode("key")) AS "user", "value" IS NULL AS tombstone,
+         CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS obj
+  FROM (SELECT DISTINCT "partition", "offset", "timestamp", "key", "value", try(decode("value")) AS v FROM {table})
+)"""
+_FIELDS = """
+  CASE WHEN json_type(obj, '$.{name}') = 'VARCHAR' THEN json_extract_string(obj, '$.{name}') END"""
+_INT_FIELD = """
+  CASE WHEN json_type(obj, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(obj, '$.timestamp') AS BIGINT) END"""
+
+_VIEWS = f"""(SELECT "partition", "offset", ts, "user", obj IS NOT NULL AS is_object,
+  {_FIELDS.format(name="page")} AS page, {_FIELDS.format(name="referrer")} AS referrer, {_INT_FIELD} AS time_ms
+  FROM {_RECORDS.format(table="page_views")})"""
+_CHANGES = f"""(SELECT "partition", "offset", ts, "user", tombstone, obj IS NOT NULL AS is_object,
+  {_FIELDS.format(name="state")} AS state, {_INT_FIELD} AS time_ms
+  FROM {_RECORDS.format(table="account_changes")})"""
+
+LATEST_PER_KEY_SQL = f"""
+SELECT "user", state, time_ms AS state_timestamp, "partition", "offset"
+FROM (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY "offset" DESC, "partition" DESC) AS rn
+      FROM {_CHANGES} WHERE "user" IS NOT NULL AND (tombstone OR is_object))
+WHERE rn = 1 AND NOT tombstone
+"""
+
+EVENT_TIME_MILLIS_SQL = f"""
+SELECT "partition", "offset", "user", CAST(make_timestamp(time_ms * 1000) AS TIMESTAMP) AS event_time
+FROM {_VIEWS} WHERE is_object
+"""
+
+MAP_KEY_VALUE_SQL = f"""SELECT "partition", "offset", page AS "key", "user" AS "value" FROM {_VIEWS} WHERE page IS NOT NULL"""
+
+ENRICH_WITH_STATE_SQL = f"""
+SELECT "partition", "offset", "user", page, cur.state AS state, page || '-' || cur.state AS "value"
+FROM (
+  SELECT *, last_value(lookup IGNORE NULLS) OVER (
+           PARTITION BY "user" ORDER BY ts, side, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur
+  FROM (
+    SELECT "user", ts, 0 AS side, "partition", "offset", NULL AS page, {{'state': state, 'tombstone': tombstone}} AS lookup
+    FROM {_CHANGES} WHERE "user" IS NOT NULL AND (tombstone OR state IS NOT NULL)
+    UNION ALL
+    SELECT "user", ts, 1, "partition", "offset", page, NULL FROM {_VIEWS} WHERE "user" IS NOT NULL AND page IS NOT NULL
+  )
+)
+WHERE side = 1 AND cur IS NOT NULL AND NOT cur.tombstone
+"""
+
+LAST_PAGE_BEFORE_CLOSE_SQL = f"""
+SELECT "partition", "offset", "user", cur AS page
+FROM (
+  SELECT *, last_value(lookup IGNORE NULLS) OVER (
+           PARTITION BY "user" ORDER BY ts, side, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur
+  FROM (
+    SELECT "user", ts, 0 AS side, "partition", "offset", page AS lookup
+    FROM {_VIEWS} WHERE "user" IS NOT NULL AND page IS NOT NULL
+    UNION ALL
+    SELECT "user", ts, 1, "partition", "offset", NULL FROM {_CHANGES} WHERE "user" IS NOT NULL AND state = 'closed'
+  )
+)
+WHERE side = 1 AND cur IS NOT NULL
+"""
+
+VIEWS_NEAR_STATE_CHANGE_SQL = f"""
+SELECT c."partition" AS change_partition, c."offset" AS change_offset, v."partition" AS view_partition,
+       v."offset" AS view_offset, c."user", c.state, coalesce(c.time_ms, 0) AS state_timestamp, v.page,
+       coalesce(v.time_ms, 0) AS page_timestamp
+FROM {_CHANGES} c JOIN {_VIEWS} v
+  ON c."user" = v."user" AND abs(coalesce(v.time_ms, 0) - coalesce(c.time_ms, 0)) <= 1000
+WHERE c.state IS NOT NULL AND v.page IS NOT NULL
+"""
