@@ -431,3 +431,33 @@ FROM {_CHANGES} c JOIN {_VIEWS} v
   ON c."user" = v."user" AND abs(coalesce(v.time_ms, 0) - coalesce(c.time_ms, 0)) <= 1000
 WHERE c.state IS NOT NULL AND v.page IS NOT NULL
 """
+
+PAGE_VIEW_INGEST_SQL = f"""
+SELECT "partition", "offset", "user", page, referrer, CAST(make_timestamp(time_ms * 1000) AS TIMESTAMP) AS event_time,
+       CAST(ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS record_time
+FROM {_VIEWS} WHERE is_object
+"""
+
+CLOSURES_BY_LAST_PAGE_SQL = f"""
+SELECT page, count(*) AS closures, count(DISTINCT "user") AS users FROM ({LAST_PAGE_BEFORE_CLOSE_SQL}) GROUP BY page
+"""
+
+VIEWS_PER_STATE_HOUR_SQL = f"""
+SELECT state, CAST(make_timestamp(time_ms // 3600000 * 3600000 * 1000) AS TIMESTAMP) AS window_start,
+       count(*) AS views, count(DISTINCT "user") AS users
+FROM (
+  SELECT v.*, cur.state AS state
+  FROM (
+    SELECT *, last_value(lookup IGNORE NULLS) OVER (
+             PARTITION BY "user" ORDER BY ts, side, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur
+    FROM (
+      SELECT "user", ts, 0 AS side, "partition", "offset", NULL::BIGINT AS time_ms, {{'state': state, 'tombstone': tombstone}} AS lookup
+      FROM {_CHANGES} WHERE "user" IS NOT NULL AND (tombstone OR state IS NOT NULL)
+      UNION ALL
+      SELECT "user", ts, 1, "partition", "offset", time_ms, NULL FROM {_VIEWS} WHERE "user" IS NOT NULL AND page IS NOT NULL
+    )
+  ) v
+  WHERE side = 1 AND cur IS NOT NULL AND NOT cur.tombstone AND time_ms IS NOT NULL
+)
+GROUP BY ALL
+"""
