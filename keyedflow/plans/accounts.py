@@ -461,3 +461,12 @@ FROM (
 )
 GROUP BY ALL
 """
+
+VIEW_LISTS_NEAR_STATE_CHANGE_FINAL_SQL = f"""
+SELECT "user" || '-' || state || '-' || CAST(state_timestamp AS VARCHAR) AS list_key, min(state) AS state,
+       min(state_timestamp) AS state_timestamp,
+       list({{'id': page, 'timestamp': page_timestamp}}
+            ORDER BY page_timestamp, view_partition, view_offset, change_partition, change_offset) AS pages
+FROM ({VIEWS_NEAR_STATE_CHANGE_SQL})
+GROUP BY 1
+"""
