@@ -172,3 +172,12 @@ def test_kafka_addresses():
     assert kafka_servers("kafka://b1:9092,b2:9092") == "b1:9092,b2:9092"
     assert kafka_servers("/data/topics") is None
     assert TOPIC_NAMES["page_views"] == "user-events"
+
+
+def test_drop_copies_needs_record_ids(spark):
+    from keyedflow.sources.topics import drop_copies
+
+    rows = spark.createDataFrame([(0, 1, "a"), (0, 1, "a"), (0, 2, "a")], "partition int, offset long, v string")
+    assert drop_copies(rows).count() == 2
+    with pytest.raises(ValueError):
+        drop_copies(rows.select("v"))
