@@ -16,19 +16,25 @@ documents therefore reaches a task once for each bucket, not once for each copy.
 
 from __future__ import annotations
 
+import re
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from keyedflow.config import table_path
 from keyedflow.llm.batches import small_batches
+from keyedflow.llm.words import words
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 BUCKET_BYTES = 16 * 1024 * 1024
 MULTIPLIER = 0x9E3779B97F4A7C15
+WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
@@ -142,22 +148,24 @@ def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 def remove_repeated_passages(
     docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every row.
-
-    Words are cut at ASCII white space. A word goes if a run of ``window`` words
-    that covers it begins anywhere else too, in the same document included; what
-    is kept is joined by single spaces. Null and empty texts have no words.
-    Repeated rows are repeats of each other; rows without an id are kept apart.
+    """``docs`` with repeated passages cut out of ``text``, and the numbers of words
+    before (``n_words``) and cut out (``n_removed``).
+
+    Words are cut at ASCII white space. A word goes, with the white space after it,
+    if a run of ``window`` words that covers it begins anywhere else too, in the
+    same document included. Null texts become empty. Repeated rows are repeats of
+    each other. ``doc_id`` only spreads the rows and may be null or repeated.
+    Other columns stay; ones named like the added two are replaced.
     """
     spark = small_batches(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(1, -(-size // bucket_bytes))
     reach = window - anchor + 1
-    bucketed = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_buckets)).alias("bucket"),
-    ).groupBy("bucket")
+    docs = docs.drop("n_words", "n_removed").withColumn("text", F.coalesce("text", F.lit("")))
+    bucket = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_buckets))
+    bucketed = docs.withColumn("_bucket", bucket).groupBy("_bucket")
+    columns = docs.columns
+    result = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     def prepared(rows: pa.Table) -> tuple[list[np.ndarray], list[tuple[np.ndarray, np.ndarray]]]:
         hashes = [_word_hashes(t.as_py().encode().split()) for t in rows["text"]]
@@ -192,36 +200,34 @@ def remove_repeated_passages(
         around.reverse()
         counts, removed, texts = [], [], []
         for text in rows["text"]:
-            words = text.as_py().encode().split()
-            counts.append(len(words))
-            windows, near = around.pop() if len(words) >= window else (None, None)
+            counts.append(len(text.as_py().encode().split()))
+            windows, near = around.pop() if counts[-1] >= window else (None, None)
+            removed.append(0)
             covered = None
             if windows is not None:
                 starts = np.flatnonzero(near)
                 starts = starts[_among(windows[starts], repeats)]
-                covered = _near(starts + window - 1, len(words), window)
+                covered = _near(starts + window - 1, counts[-1], window)
             if covered is not None and covered.any():
-                words = [w for w, gone in zip(words, covered.tolist()) if not gone]
-            removed.append(counts[-1] - len(words))
-            texts.append(b" ".join(words).decode())
-        return pa.table(
-            {
-                "doc_id": rows["doc_id"],
-                "n_words": pa.array(counts, pa.int64()),
-                "n_removed": pa.array(removed, pa.int64()),
-                "kept_text": pa.array(texts, pa.string()),
-            }
-        )
+                removed[-1] = int(covered.sum())
+                spaced = WORD_AND_SPACE.findall(text.as_py().encode())
+                texts.append(b"".join(compress(spaced, (~covered).tolist())).decode())
+            else:
+                texts.append(text.as_py())
+        own = rows.select(columns).set_column(columns.index("text"), "text", pa.array(texts, pa.string()))
+        own = own.append_column("n_words", pa.array(counts, pa.int64()))
+        return own.append_column("n_removed", pa.array(removed, pa.int64()))
 
     seeds = bucketed.applyInArrow(send_anchors, SENT).groupBy("part").applyInArrow(_answers(1), ANSWERED)
     matches = bucketed.cogroup(seeds.groupBy("bucket")).applyInArrow(send_windows, SENT)
     answers = seeds.union(matches.groupBy("part").applyInArrow(_answers(2), ANSWERED))
-    fields = "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
-    return bucketed.cogroup(answers.groupBy("bucket")).applyInArrow(remove, fields)
+    return bucketed.cogroup(answers.groupBy("bucket")).applyInArrow(remove, result)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document once repeated passages are gone: word counts
     and a digest of the kept text."""
-    left = remove_repeated_passages(spark.read.parquet(table_path(data_dir, "documents")))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    left = remove_repeated_passages(docs)
+    kept_words = F.array_join(words(F.col("text")), " ")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
