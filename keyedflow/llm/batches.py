@@ -10,11 +10,11 @@ BATCH_ROWS = 5_000
 BATCH_BYTES = 16 * 1024 * 1024
 
 
-def small_batches(spark: SparkSession) -> SparkSession:
+def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> SparkSession:
     """Limit Arrow batches by rows and by bytes, so that a batch of very long
     texts fits a Python worker as well as one of short texts does."""
     prepare_session(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark
 

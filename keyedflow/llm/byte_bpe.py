@@ -25,6 +25,8 @@ from keyedflow.llm.vocabularies import CUT, rank_encoding
 
 LEAF_CHARS = 32_768
 WINDOW_CHARS = 64
+#: Documents encoded at a time; each takes several times its text in memory.
+BATCH_ROWS = 500
 
 
 def _last_cut(text: str) -> int:
@@ -86,7 +88,7 @@ def encode_texts(data: DataFrame, rank_file: str, text: str = "text", ids: str =
 
     Rows and other columns stay as they are; a column already called ``ids`` is
     replaced. A null or empty text has no ids (an empty value)."""
-    small_batches(data.sparkSession)
+    small_batches(data.sparkSession, BATCH_ROWS)
 
     @F.pandas_udf("binary")
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -100,7 +102,7 @@ def encode_texts(data: DataFrame, rank_file: str, text: str = "text", ids: str =
 def decode_ids(data: DataFrame, rank_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add ``decoded``: the bytes that the ids of ``encode_texts`` spell; null ids
     give an empty value."""
-    small_batches(data.sparkSession)
+    small_batches(data.sparkSession, BATCH_ROWS)
 
     @F.pandas_udf("binary")
     def spelled(values: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -10,6 +10,7 @@ takes them from the collection itself, where the patterns label the random ones.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,19 +59,26 @@ def train(samples: DataFrame) -> DataFrame:
     """Fit both models to ``value``, ``is_random`` and return ``pair``, ``ratio``:
     the log-likelihood ratio of a second character after a first.
 
-    Every pair counts once more than seen, so unseen ones have a ratio too. What
-    the driver sees is at most one count for each pair of characters and label."""
+    Random strings come in many alphabets, so half of their model is an even chance
+    for every character. Pairs that ordinary strings lack fall back on how common
+    the second character is there. What the driver sees is at most one count for
+    each pair of characters and label."""
     pairs = character_pairs(samples.where("is_random is not null"), "value", "is_random")
     counts = {(r["is_random"], r["pair"]): r["count"] for r in pairs.groupBy("is_random", "pair").count().collect()}
-    after: dict[tuple[bool, str], int] = {}
+    after, common = Counter(), Counter()
     for (label, pair), n in counts.items():
-        after[label, pair[0]] = after.get((label, pair[0]), 0) + n
+        after[label, pair[0]] += n
+        common[pair[1]] += n * (not label)
 
-    def share(label: bool, pair: str) -> float:
-        return (counts.get((label, pair), 0) + 1) / (after.get((label, pair[0]), 0) + ALPHABET)
+    def random_share(pair: str) -> float:
+        return 0.5 * counts.get((True, pair), 0) / max(1, after[True, pair[0]]) + 0.5 / ALPHABET
+
+    def ordinary_share(pair: str) -> float:
+        overall = (common[pair[1]] + 1) / (common.total() + ALPHABET)
+        return (counts.get((False, pair), 0) + overall) / (after[False, pair[0]] + 1)
 
     characters = sorted({c for _, pair in counts for c in pair} | set("+/_=-") | {chr(c) for c in range(48, 123) if chr(c).isalnum()})
-    rows = [(a + b, math.log(share(True, a + b) / share(False, a + b))) for a in characters for b in characters]
+    rows = [(a + b, math.log(random_share(a + b) / ordinary_share(a + b))) for a in characters for b in characters]
     return samples.sparkSession.createDataFrame(rows, "pair string, ratio double")
 
 
@@ -91,7 +99,9 @@ def scan(docs: DataFrame) -> DataFrame:
     known = found.select(F.explode("spans.value").alias("value")).withColumn("is_random", F.lit(True))
     # The value of an assignment stands after its sign; the other kinds are values throughout.
     values = known.select(F.regexp_extract("value", r"([A-Za-z0-9+/_.-]+=*)$", 1).alias("value"), "is_random")
-    ratios = train(values.union(others.select("value", F.lit(False))))
+    # Nearly all random strings of this length have a digit, most ordinary ones have none.
+    ordinary = others.where(~F.col("value").rlike("[0-9]")).select("value", F.lit(False))
+    ratios = train(values.union(ordinary))
     scored = character_pairs(others.distinct(), "value", "doc_id", "start", "end").join(F.broadcast(ratios), "pair")
     secret = scored.groupBy("doc_id", "start", "end").agg(F.sum("ratio").alias("ratio")).where(F.col("ratio") >= MIN_RATIO)
     per_doc = secret.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("model_spans"))
