@@ -7,6 +7,8 @@ string differently from a number holding the same digits.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ INT_MIN = -2147483648
 
 # A decimal number written as text: optional sign, digits, optional fraction,
 # optionally padded with spaces.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 # A strict integer written as text: optional sign and ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # The first non-blank character of a JSON object text.
 OBJECT_START = r"^[ \t\r\n]*\{"
+# Marks the end of a text that is parsed; no input can hold it.
+END = uuid.uuid4().hex
 
 
 def utf8_text(raw: Column) -> Column:
@@ -32,14 +36,15 @@ def utf8_text(raw: Column) -> Column:
 def parse_json(text: Column) -> Column:
     """VARIANT of one complete JSON text, or null when the text is not valid JSON.
 
-    ``try_parse_json`` stops after the first JSON value, so the extent is checked
-    too: appended to ``,0]`` behind a ``[``, a single complete value makes an
-    array of exactly two elements, while trailing content either breaks the array
-    or closes it early. A repeated field name keeps its last value once the
-    session is prepared with ``keyedflow.prepare_session``.
+    ``try_parse_json`` stops after the first JSON value, so the text is parsed as
+    the first element of an array that ends with ``END``. Where ``END`` is the
+    second element, the text was one complete value. The text is parsed once. A
+    repeated field name keeps its last value once the session is prepared with
+    ``keyedflow.prepare_session``.
     """
-    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.when(whole, F.try_parse_json(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    whole = lambda v: F.try_variant_get(v, "$[1]", "string") == END
+    return F.get(F.transform(F.array(pair), lambda v: F.when(whole(v), F.variant_get(v, "$[0]", "variant"))), F.lit(0))
 
 
 def is_object_text(text: Column) -> Column:
@@ -83,10 +88,10 @@ def _is_number(t: Column) -> Column:
     return (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
 
 
-def _truncated_int(number: Column) -> Column:
-    """Truncate a DECIMAL toward zero; null outside the INT range."""
-    whole = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
-    return F.when((whole >= INT_MIN) & (whole <= INT_MAX), whole.cast("int"))
+def _whole_part(number: Column) -> Column:
+    """The digits before the point of a decimal number written as text, as a
+    DECIMAL: truncated toward zero however many digits follow."""
+    return F.coalesce(F.regexp_extract(number, r"^ *([+-]?[0-9]*)", 1).try_cast("decimal(38,0)"), F.lit(0))
 
 
 def lenient_int(v: Column, path: str) -> Column:
@@ -96,10 +101,13 @@ def lenient_int(v: Column, path: str) -> Column:
     """
     t = json_type(v, path)
     as_text = F.try_variant_get(v, path, "string")
-    from_number = F.try_variant_get(v, path, "decimal(38,6)")
-    from_text = F.when(F.regexp_like(as_text, F.lit(DECIMAL_TEXT)), F.trim(as_text).try_cast("decimal(38,6)"))
-    number = F.when(_is_number(t), from_number).when(t == "STRING", from_text)
-    return F.coalesce(_truncated_int(number), F.lit(0))
+    as_double = F.try_variant_get(v, path, "double")
+    truncated = F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double)).cast("decimal(38,0)")
+    within = (as_double > INT_MIN - 1) & (as_double < INT_MAX + 1)
+    whole = F.when((t == "DOUBLE") & within, truncated).when(
+        (t != "DOUBLE") & (_is_number(t) | (t == "STRING")) & F.regexp_like(as_text, F.lit(DECIMAL_TEXT)), _whole_part(as_text)
+    )
+    return F.coalesce(F.when((whole >= INT_MIN) & (whole <= INT_MAX), whole.cast("int")), F.lit(0))
 
 
 def strict_int(v: Column, path: str) -> Column:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 # ISO-8601 instant: date, 'T', time with optional seconds and fraction, then 'Z'
 # or a numeric offset. Text without an offset is not an instant.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 HOUR_MICROS = 3_600_000_000
+# First and last millisecond of the years 1 to 9999 (UTC).
+FIRST_MILLI, LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
 
 def iso_instant(text: Column) -> Column:
@@ -20,8 +22,8 @@ def iso_instant(text: Column) -> Column:
 
 
 def epoch_millis(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds to a timestamp; null outside the years 1 to 9999."""
+    return F.timestamp_millis(F.when(ms.between(FIRST_MILLI, LAST_MILLI), ms))
 
 
 def hour_start(ts: Column) -> Column:

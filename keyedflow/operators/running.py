@@ -35,19 +35,9 @@ def repeats_previous(window, copy_cols: list[str]) -> Column:
     return F.coalesce(reduce(lambda a, b: a & b, same), F.lit(False))
 
 
-# Largest per-bucket table (rows) that is broadcast to the row side; larger ones
-# are joined by shuffling both sides on (key, bucket).
-BROADCAST_ROWS = 1_000_000
-
-
-def join_per_bucket(rows: DataFrame, per_bucket: DataFrame, keys: list[str], max_broadcast: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a table of one row per (key, bucket) back onto the rows.
-
-    The per-bucket table is counted first; when it has at most
-    ``max_broadcast`` rows it is broadcast, so the rows need no shuffle.
-    """
-    if per_bucket.count() <= max_broadcast:
-        per_bucket = F.broadcast(per_bucket)
+def join_per_bucket(rows: DataFrame, per_bucket: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a table of one row per (key, bucket) back onto the rows. Spark
+    broadcasts the table if its size allows."""
     return rows.join(per_bucket, on=[*keys, BUCKET], how="inner")
 
 

@@ -470,3 +470,45 @@ SELECT "user" || '-' || state || '-' || CAST(state_timestamp AS VARCHAR) AS list
 FROM ({VIEWS_NEAR_STATE_CHANGE_SQL})
 GROUP BY 1
 """
+
+
+# ---- periods of states, and visits ----------------------------------------------------
+
+# Width of the slices of time that one user's changes are cut into.
+HISTORY_BUCKET_SECONDS = 86_400
+
+
+def account_state_history(spark: SparkSession, data_dir: str, bucket_seconds: int = HISTORY_BUCKET_SECONDS) -> DataFrame:
+    """Every account state with the period it was in force: from the change's
+    record time to that of the user's next change or tombstone.
+
+    A user's changes are cut into slices of time, so that no user falls to one
+    task; the last change of a slice ends with the first one of the next slice."""
+    rows = changes(spark, data_dir).where(F.col("user").isNotNull())
+    rows = drop_copies(rows.select("partition", "offset", "timestamp", "user", "state", "tombstone"))
+    rows = rows.withColumn("slice", time_bucket(F.col("timestamp"), bucket_seconds))
+    firsts = rows.groupBy("user", "slice").agg(F.min("timestamp").alias("first"))
+    following = F.lead("first").over(Window.partitionBy("user").orderBy("slice"))
+    nexts = firsts.select("user", "slice", following.alias("next_slice_first"))
+    within = F.lead("timestamp").over(Window.partitionBy("user", "slice").orderBy("timestamp", "partition", "offset"))
+    periods = rows.withColumn("next", within).join(nexts, ["user", "slice"])
+    return periods.where(~F.col("tombstone")).select(
+        "partition", "offset", "user", "state", F.col("timestamp").alias("valid_from"),
+        F.coalesce("next", "next_slice_first").alias("valid_to"),
+    )
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Visits: a user's page views, each at most ``gap_ms`` after the one before,
+    with their number, times, entry page and exit page."""
+    rows = views(spark, data_dir).where(F.col("user").isNotNull()).withColumn("time", epoch_millis(F.col("time_ms")))
+    rows = drop_copies(rows.where(F.col("time").isNotNull()).select("partition", "offset", "user", "page", "time"))
+    place = F.struct("time", "partition", "offset")
+    visits = rows.groupBy("user", F.session_window("time", f"{gap_ms} milliseconds").alias("w")).agg(
+        F.min("time").alias("session_start"),
+        F.max("time").alias("session_end"),
+        F.count(F.lit(1)).alias("views"),
+        F.min_by("page", place).alias("entry_page"),
+        F.max_by("page", place).alias("exit_page"),
+    )
+    return visits.drop("w")

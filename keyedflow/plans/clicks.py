@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.binary import utf8_bytes
@@ -193,17 +193,14 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.select("partition", "offset", utf8_bytes(F.col("key")).alias("key_bytes"), utf8_bytes(value).alias("value_bytes"))
 
 
-def write_rekeyed(df: DataFrame, path: str, spread: int = 8) -> None:
+def write_rekeyed(df: DataFrame, path: str) -> None:
     """Write re-keyed events into a folder partitioned by the new key
     (``key=<site>``), so per-site work reads only its own files.
 
-    Rows are shuffled by the key and a hash of the record id taken modulo
-    ``spread``: one key's events are written by at most ``spread`` tasks, so a
-    hot site does not fall to a single writer, and each key gets at most
-    ``spread`` files per write.
+    Rows are brought together by key. Spark then splits large keys over as many
+    tasks as their size asks for, so a hot site does not fall to a few writers.
     """
-    salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(spread))
-    df.repartition("key", salt).write.partitionBy("key").parquet(path)
+    df.hint("rebalance", "key").write.partitionBy("key").parquet(path)
 
 
 def event_time_iso(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,3 +347,19 @@ def site_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(is_ad, 1)).alias("ads"),
         F.coalesce(F.sum(F.when(is_ad, F.col("price").cast("bigint"))), F.lit(0)).cast("bigint").alias("ad_price_total"),
     )
+
+
+def clicks_per_user_final(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total events per user, which shows crawlers and other heavy users."""
+    rows = events(spark, data_dir, ["user"]).where(F.col("user").isNotNull()).select("partition", "offset", "user")
+    return drop_copies(rows).groupBy("user").agg(F.count(F.lit(1)).alias("count"))
+
+
+def top_articles_per_site(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most clicked articles of every site; ties in order of their URLs."""
+    rows = events(spark, data_dir, ["site", "url", "object_type"]).where(
+        (F.col("object_type") == "Article") & F.col("site").isNotNull() & F.col("url").isNotNull()
+    )
+    counts = drop_copies(rows.select("partition", "offset", "site", "url")).groupBy("site", "url").agg(F.count(F.lit(1)).alias("clicks"))
+    rank = F.row_number().over(Window.partitionBy("site").orderBy(F.desc("clicks"), "url"))
+    return counts.select("site", rank.alias("rank"), "url", "clicks").where(F.col("rank") <= k)

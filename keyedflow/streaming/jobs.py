@@ -21,6 +21,7 @@ from keyedflow.plans.articles import site_branch
 from keyedflow.plans.clicks import click_fields
 from keyedflow.sources.feed import articles
 from keyedflow.sources.sinks import view_name
+from keyedflow.sources.topics import RECORD_ID
 from keyedflow.streaming import state as st
 from keyedflow.streaming.sinks import batch_log_writer, compact_when_due, current_table, run_available
 from keyedflow.streaming.sources import drop_stream_copies, feed_stream, topic_stream
@@ -123,7 +124,7 @@ def clicks_per_hour_stream(spark: SparkSession, data_dir: str, run_dir: str | No
     ev = _click_stream(spark, data_dir, ["site", "event_time"]).where(
         F.col("is_event") & F.col("site").isNotNull() & F.col("event_time").isNotNull()
     )
-    ev = drop_stream_copies(ev, time_col="event_time", horizon=lateness)
+    ev = ev.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(RECORD_ID)
     counts = ev.groupBy("site", F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("count"))
     counts = counts.select("site", F.col("w.start").alias("window_start"), "count")
     return _kept(spark, counts, "clicks-per-hour", run_dir, ["site", "window_start"])
@@ -378,3 +379,15 @@ def ingest_page_views_stream(
             writer = writer.partitionBy(*parts)
         run_available(writer, f"{folder}/_checkpoint-{name}")
     return spark.read.parquet(table_path).drop("event_date")
+
+
+def click_event_ingest_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Land the click topic in the run folder: ``events`` and ``rejects``."""
+    folder = _run_dir(spark, "click-ingest", run_dir)
+    return ingest_click_events_stream(spark, data_dir, f"{folder}/events", f"{folder}/rejects", folder)
+
+
+def page_view_ingest_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Land the page-view topic in the run folder: ``views`` and ``rejects``."""
+    folder = _run_dir(spark, "view-ingest", run_dir)
+    return ingest_page_views_stream(spark, data_dir, f"{folder}/views", f"{folder}/rejects", folder)

@@ -1,22 +1,24 @@
 """Stream sinks: exactly-once file outputs and kept tables updated per batch.
 
-A kept table is written as a log partitioned by micro-batch id: each batch
-writes its own ``batch_id=N`` partition, and a batch replayed after a failure
-finds its partition committed and writes nothing, so it is never counted twice
-(a replayed micro-batch holds the same records as its first attempt). Reading
-the table takes, per key, the row of the latest batch (or the row with the
+A kept table is written as a log partitioned by micro-batch id. A batch replayed
+after a failure is computed and written again, as a new attempt beside the first;
+readers take the newest complete attempt of each batch, so nothing counts twice
+and a half-written attempt counts not at all. Reading the table takes, per key, the row of the latest batch (or the row with the
 highest ordering value, for merges whose winner is decided by the data).
 Snapshots written by ``compact`` bound how much of the log a read scans.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
+STATE_PARTITIONS = "keyedflow.streaming.statePartitions"
 
 
 def run_available(writer, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
@@ -25,14 +27,15 @@ def run_available(writer, checkpoint: str, state_partitions: int | None = None)
     committed batch.
 
     A new checkpoint gets ``state_partitions`` shuffle and state partitions, by
-    default one per core of the cluster (Spark keeps the number in the
-    checkpoint, so restarts reuse it). The session's own setting is restored
-    once the query has started.
+    default the session's setting ``keyedflow.streaming.statePartitions``, else one
+    per core. Spark keeps the number in the checkpoint for good, so set it to what
+    the stream will need when it has grown. The session's number of shuffle
+    partitions is restored once the query has started.
     """
     spark = SparkSession.getActiveSession()
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(state_partitions or spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism))
     try:
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
@@ -47,27 +50,50 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+ATTEMPT = "attempt"
+
+
 def batch_log_writer(path: str):
-    """foreachBatch function appending each batch as partition ``batch_id=N``;
-    a batch whose partition is already committed is skipped."""
+    """foreachBatch function writing each batch to ``batch_id=N``, every attempt to
+    a folder of its own."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if _exists(batch.sparkSession, f"{path}/{BATCH}={batch_id}"):
-            return
-        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(BATCH).parquet(path)
+        batch.write.parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={time.time_ns()}")
 
     return write
 
 
+def _folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Numbered folders ``<path>/<prefix>=N`` by their number."""
+    if not _exists(spark, path):
+        return {}
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = [st.getPath() for st in hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)]
+    return {int(p.getName()[len(prefix) + 1 :]): p.toString() for p in found if p.getName().startswith(f"{prefix}=")}
+
+
+def committed_batches(spark: SparkSession, path: str, after: int | None = None) -> list[str]:
+    """Folder of the newest complete attempt of every batch (later than ``after``)."""
+    chosen = []
+    for batch_id, folder in sorted(_folders(spark, path, BATCH).items()):
+        if after is None or batch_id > after:
+            complete = [p for _, p in sorted(_folders(spark, folder, ATTEMPT).items()) if _exists(spark, f"{p}/_SUCCESS")]
+            chosen += complete[-1:]
+    return chosen
+
+
 def log_schema(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField(BATCH, LongType())])
 
 
-def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows of a batch log; empty when no batch has written yet."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], log_schema(schema))
-    return spark.read.schema(log_schema(schema)).parquet(path)
+def read_log(spark: SparkSession, path: str, schema: StructType, after: int | None = None) -> DataFrame:
+    """All rows of a batch log (of batches later than ``after``), each with its
+    ``batch_id``; empty when no batch has been written yet."""
+    folders = committed_batches(spark, path, after)
+    columns = log_schema(schema)
+    if not folders:
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).option("basePath", path).parquet(*folders).select(*columns.names)
 
 
 def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
@@ -98,11 +124,11 @@ def current_table(
     When the table has been compacted, the newest snapshot is read together with
     only the log partitions written after it.
     """
-    log = read_log(spark, path, schema)
     upto = _latest_snapshot(spark, path)
+    log = read_log(spark, path, schema, after=upto)
     if upto is not None:
         snapshot = spark.read.schema(log_schema(schema)).parquet(f"{path}{SNAPSHOTS}/upto={upto}")
-        log = snapshot.unionByName(log.where(F.col(BATCH) > F.lit(upto)))
+        log = snapshot.unionByName(log)
     rest = [f.name for f in schema.fields if f.name not in keys]
     kept = [*rest, BATCH] if with_batch else rest
     rank = F.struct(*[F.col(c) for c in (order or [BATCH])])
@@ -132,18 +158,7 @@ COMPACT_EVERY = 100
 
 def batches_since_snapshot(spark: SparkSession, path: str) -> int:
     """Number of logged batches newer than the newest snapshot."""
-    if not _exists(spark, path):
-        return 0
-    upto = _latest_snapshot(spark, path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [
-        int(st.getPath().getName()[len(BATCH) + 1:])
-        for st in fs.listStatus(hpath)
-        if st.isDirectory() and st.getPath().getName().startswith(f"{BATCH}=")
-    ]
-    return sum(1 for i in ids if upto is None or i > upto)
+    return len(committed_batches(spark, path, _latest_snapshot(spark, path)))
 
 
 def compact_when_due(
@@ -175,7 +190,7 @@ def fan_out_writer(outputs: dict[str, tuple]):
 
     ``outputs`` maps a folder to ``(filter Column or None, columns)``. The batch is
     cached while it is written, so every output shares one read of the source;
-    each output writes its ``batch_id=N`` partition once.
+    ``read_log`` reads an output.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:

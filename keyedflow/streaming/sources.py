@@ -10,11 +10,6 @@ from keyedflow.sources.topics import RECORD_ID, TOPIC_NAMES, TOPIC_SCHEMA, kafka
 
 FEED_SCHEMA = StructType([StructField("line_id", LongType()), StructField("line", StringType())])
 
-# How long copies of a record are remembered: copies landing further apart than
-# this (in record time) would count twice. Records older than this behind the
-# latest record time are dropped as late.
-COPY_HORIZON = "1 day"
-
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -64,7 +59,7 @@ def feed_stream(spark: SparkSession, data_dir: str, table: str = "article_lines"
     return table_stream(spark, data_dir, table, FEED_SCHEMA)
 
 
-def drop_stream_copies(records: DataFrame, time_col: str = "timestamp", horizon: str = COPY_HORIZON) -> DataFrame:
-    """Drop copies (equal partition and offset) in a stream, remembering record
-    ids for ``horizon`` of record time so that state stays bounded."""
-    return records.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+def drop_stream_copies(records: DataFrame) -> DataFrame:
+    """Drop copies (equal partition and offset) in a stream, however far apart they
+    arrive; no record is late. The ids of all records are kept in state."""
+    return records.dropDuplicates(RECORD_ID)

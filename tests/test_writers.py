@@ -39,7 +39,7 @@ def test_branch_and_site_writers(spark, small_dir, tmp_path):
 def test_rekeyed_writer_groups_sites(spark, small_dir, tmp_path):
     path = str(tmp_path / "by-site")
     rekeyed = clicks.rekey_by_site(spark, small_dir)
-    clicks.write_rekeyed(rekeyed, path, spread=3)
+    clicks.write_rekeyed(rekeyed, path)
     from pyspark.sql import functions as F
 
     written = spark.read.parquet(path)
