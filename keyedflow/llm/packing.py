@@ -31,6 +31,8 @@ GENERATIONS = 12
 POPULATION = 4
 INJECTED_SHARE = 0.3
 END_ID = 0
+#: Documents encoded at a time, fewer than elsewhere to leave memory for other stages.
+BATCH_ROWS = 2_000
 
 Bins = list[list[int]]
 
@@ -196,7 +198,7 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int, end_id: i
     documents longer than ``capacity`` are cut: the last pieces are full and the
     first takes the rest. A null text is empty and has the end id alone.
     """
-    small_batches(docs.sparkSession)
+    small_batches(docs.sparkSession, BATCH_ROWS)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
