@@ -12,6 +12,7 @@ from topics import write_topic
 
 from keyedflow.plans import accounts, articles, clicks, colors, prices, text
 from keyedflow.streaming import jobs
+from keyedflow.streaming.sinks import read_log
 
 PAIRS = [
     (jobs.pass_through_stream, text.pass_through),
@@ -35,18 +36,17 @@ def test_stream_equals_batch(spark, data_dir, stream_job, batch_job):
     assert_same(rows_of(stream), rows_of(batch))
 
 
-def test_clicks_per_hour_stream_within_bounds(spark, small_dir):
-    stream = rows_of(jobs.clicks_per_hour_stream(spark, small_dir))
-    batch = {(s, w): n for (s, w, n) in rows_of(clicks.clicks_per_hour_table(spark, small_dir))}
-    for (site, window, n) in stream:
-        assert 0 < n <= batch[(site, window)]
+def test_clicks_per_hour_stream_of_one_batch(spark, small_dir):
+    """Nothing is late within the first batch."""
+    batch = clicks.clicks_per_hour_table(spark, small_dir)
+    assert_same(rows_of(jobs.clicks_per_hour_stream(spark, small_dir).select(*batch.columns)), rows_of(batch))
 
 
-def test_stream_pairs_are_a_subset(spark, small_dir):
-    stream = rows_of(jobs.views_near_state_change_stream(spark, small_dir))
-    batch = rows_of(accounts.views_near_state_change(spark, small_dir))
-    assert not (stream - batch)
-    assert max(stream.values(), default=1) == 1
+def test_stream_pairs_of_one_batch(spark, small_dir):
+    """Nothing is late within the first batch."""
+    batch = accounts.views_near_state_change(spark, small_dir)
+    assert batch.count()
+    assert_same(rows_of(jobs.views_near_state_change_stream(spark, small_dir).select(*batch.columns)), rows_of(batch))
 
 
 def test_restart_resumes_without_double_counting(spark, tmp_path):
@@ -86,10 +86,11 @@ def test_encode_records_round_trip(spark, small_dir):
 def test_site_outputs_stream_fans_out(spark, small_dir, tmp_path):
     out = str(tmp_path / "out")
     articles.site_outputs_stream(spark, small_dir, out, run_dir=str(tmp_path / "run"))
-    got_articles = spark.read.parquet(f"{out}/quarvel-articles").drop("batch_id")
-    got_titles = spark.read.parquet(f"{out}/quarvel-titles").drop("batch_id")
-    assert_same(rows_of(got_articles), rows_of(articles.site_articles(spark, small_dir)))
-    assert_same(rows_of(got_titles), rows_of(articles.site_titles(spark, small_dir)))
+    for name, expected in [("articles", articles.site_articles), ("titles", articles.site_titles)]:
+        batch = expected(spark, small_dir)
+        written = read_log(spark, f"{out}/quarvel-{name}", batch.schema).drop("batch_id")
+        assert batch.count()
+        assert_same(rows_of(written), rows_of(batch))
 
 
 def test_stream_ingest_equals_batch(spark, small_dir, tmp_path):
