@@ -9,19 +9,9 @@ neighbours, so every pair meets in exactly one bucket (the right record's).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyedflow.operators.running import repeats_previous
-
-
-def drop_adjacent_copies(rows: DataFrame, partition_cols: list[str], copy_cols: list[str]) -> DataFrame:
-    """Drop copies (rows equal in ``copy_cols``) within each group of
-    ``partition_cols``. The window's partitioning is the one the following join
-    needs, so removing copies costs no shuffle of its own."""
-    w = Window.partitionBy(*partition_cols).orderBy(*copy_cols)
-    return rows.withColumn("_copy", repeats_previous(w, copy_cols)).where(~F.col("_copy")).drop("_copy")
-
 
 def interval_join(
     left: DataFrame,
@@ -30,24 +20,19 @@ def interval_join(
     left_time: str,
     right_time: str,
     tolerance: int,
-    left_copies: list[str] | None = None,
-    right_copies: list[str] | None = None,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key`` and
     ``|right_time - left_time| <= tolerance`` (numeric times, same unit).
 
     Column names of the two sides must differ except ``key``; the result has one
-    ``key`` column. ``left_copies`` / ``right_copies`` name the columns equal for
-    copies of a record on that side; copies are dropped.
+    ``key`` column. Each side goes from its shuffle straight into the join, so that
+    Spark can split a group that is too large for one task, such as the records of a
+    heavy user that all lack a time.
     """
     width = max(int(tolerance), 1)
     lb = F.floor(F.col(left_time) / F.lit(width))
     l_side = left.withColumn("_bucket", F.explode(F.sequence(lb - 1, lb + 1)))
     r_side = right.withColumn("_bucket", F.floor(F.col(right_time) / F.lit(width)))
-    if left_copies:
-        l_side = drop_adjacent_copies(l_side, [key, "_bucket"], left_copies)
-    if right_copies:
-        r_side = drop_adjacent_copies(r_side, [key, "_bucket"], right_copies)
     cond = [key, "_bucket"]
     joined = l_side.join(r_side, on=cond, how="inner")
     return joined.where(F.abs(F.col(right_time) - F.col(left_time)) <= F.lit(tolerance)).drop("_bucket")

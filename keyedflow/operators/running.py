@@ -9,8 +9,8 @@ window is partitioned by (key, bucket):
    sum inside the bucket is computed there, and the result is checkpointed;
 2. the bucket totals (one row per key and bucket, combined map-side) get a
    running sum over the buckets of the key, which is a small table;
-3. each row adds the total of all earlier buckets of its key, through a
-   broadcast of that table when a count shows it is small enough.
+3. each row adds the total of all earlier buckets of its key, in a join with that
+   table.
 
 Copies of a record (equal in the copy columns) sort next to each other, so they
 are recognised in the same window and counted once, without a separate shuffle.
@@ -18,9 +18,12 @@ are recognised in the same window and counted once, without a separate shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.config import ensure_checkpoint_dir
@@ -47,10 +50,31 @@ def stage(data: DataFrame) -> DataFrame:
     Both the per-row side and the per-bucket totals read them, so the input is
     scanned, parsed and shuffled once (Spark does not reliably reuse the shared
     shuffle of two branches of one plan), and the written rows survive the
-    loss of executors.
+    loss of executors. Inside ``staged_rows_removed`` they go once the result is written.
     """
     ensure_checkpoint_dir(data.sparkSession)
-    return data.checkpoint(eager=True)
+    staged = data.checkpoint(eager=True)
+    if _STAGED.get() is not None:
+        _STAGED.get().append(staged._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return staged
+
+
+# Folders staged by the jobs of the innermost ``staged_rows_removed`` block.
+_STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+
+@contextmanager
+def staged_rows_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the rows that jobs staged inside it. Write the
+    jobs' results within the block."""
+    token = _STAGED.set([])
+    try:
+        yield
+    finally:
+        for folder in _STAGED.get():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _STAGED.reset(token)
 
 
 def with_bucket(rows: DataFrame, keys: list[str], bucket: Column) -> DataFrame:

@@ -23,6 +23,8 @@ def hourly_counts(events: DataFrame, key: str, time_col: str, out: str = "count"
 
 
 DAY_SECONDS = 86400
+# Columns of a kept window table.
+WINDOW_COLUMNS = "site string, window_start timestamp, count bigint, window_day bigint"
 
 
 def window_day(ts: Column) -> Column:

@@ -193,7 +193,7 @@ def closures_by_last_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_pairs(view_rows: DataFrame, change_rows: DataFrame, tolerance_ms: int = NEAR_MS) -> DataFrame:
     """Pairs of a change with a string state and a view of the same user whose
     times (JSON timestamp, else 0) are at most ``tolerance_ms`` apart. Copies are
-    dropped inside the join's (user, time bucket) partitioning."""
+    dropped before the join."""
     ch = change_rows.where(F.col("state").isNotNull() & F.col("user").isNotNull()).select(
         F.col("partition").alias("change_partition"),
         F.col("offset").alias("change_offset"),
@@ -208,16 +208,7 @@ def near_pairs(view_rows: DataFrame, change_rows: DataFrame, tolerance_ms: int =
         "page",
         F.coalesce(F.col("time_ms"), F.lit(0)).alias("page_timestamp"),
     )
-    pairs = interval_join(
-        ch,
-        vw,
-        "user",
-        "state_timestamp",
-        "page_timestamp",
-        tolerance_ms,
-        left_copies=["change_partition", "change_offset"],
-        right_copies=["view_partition", "view_offset"],
-    )
+    pairs = interval_join(ch.distinct(), vw.distinct(), "user", "state_timestamp", "page_timestamp", tolerance_ms)
     return pairs.select(
         "change_partition",
         "change_offset",

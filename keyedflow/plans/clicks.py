@@ -27,9 +27,9 @@ from keyedflow.functions.fields import with_fields_once
 from keyedflow.functions.time import hour_start, iso_instant, time_bucket, utc_date
 from keyedflow.operators.routing import branch_label
 from keyedflow.operators.running import running_total
-from keyedflow.operators.windows import fetch_range, hourly_counts, with_window_day
+from keyedflow.operators.windows import WINDOW_COLUMNS, fetch_range, hourly_counts, with_window_day
 from keyedflow.plans import TIME_BUCKET_SECONDS
-from keyedflow.sources.sinks import keep_table, read_kept
+from keyedflow.sources.sinks import keep_table, read_kept, table_state
 from keyedflow.sources.topics import drop_copies, read_topic
 
 TOPIC = "click_events"
@@ -315,9 +315,9 @@ def clicks_per_hour_table(spark: SparkSession, data_dir: str, time_source: str =
 
 def clicks_per_hour(spark: SparkSession, data_dir: str, table: str = WINDOW_TABLE) -> DataFrame:
     """Hourly clicks per site, kept as the queryable window table ``table``."""
-    return keep_table(with_window_day(clicks_per_hour_table(spark, data_dir)), table, partition_by=["window_day"]).select(
-        "site", "window_start", "count"
-    )
+    source = table_state(spark, data_dir, TOPIC)  # before the read: later files make the lookup build again
+    rows = with_window_day(clicks_per_hour_table(spark, data_dir))
+    return keep_table(rows, table, partition_by=["window_day"], source=source).select("site", "window_start", "count")
 
 
 def clicks_per_hour_lookup(
@@ -329,9 +329,14 @@ def clicks_per_hour_lookup(
     table: str = WINDOW_TABLE,
 ) -> DataFrame:
     """One site's hourly counts with window start in [start, end], read from the
-    kept clicks-per-hour table (built from ``data_dir`` first)."""
-    clicks_per_hour(spark, data_dir, table)
-    return fetch_range(read_kept(spark, table), "site", site, start, end).select("window_start", "count")
+    kept clicks-per-hour table (built first if
+    it is missing or the topic has changed since)."""
+    source = table_state(spark, data_dir, TOPIC)
+    kept = read_kept(spark, table, source=source, schema=WINDOW_COLUMNS) if source else None
+    if kept is None:
+        clicks_per_hour(spark, data_dir, table)
+        kept = read_kept(spark, table, source=source, schema=WINDOW_COLUMNS)
+    return fetch_range(kept, "site", site, start, end).select("window_start", "count")
 
 
 def site_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

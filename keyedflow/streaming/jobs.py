@@ -23,7 +23,7 @@ from keyedflow.sources.feed import articles
 from keyedflow.sources.sinks import view_name
 from keyedflow.sources.topics import RECORD_ID
 from keyedflow.streaming import state as st
-from keyedflow.streaming.sinks import batch_log_writer, compact_when_due, current_table, run_available
+from keyedflow.streaming.sinks import batch_log_writer, compact_when_due, current_table, run, start
 from keyedflow.streaming.sources import drop_stream_copies, feed_stream, topic_stream
 
 # Lateness limit of windowed counts and stream joins.
@@ -39,7 +39,7 @@ def _kept(spark, rows: DataFrame, name: str, run_dir: str | None, keys: list[str
     folder = _run_dir(spark, name, run_dir)
     schema: StructType = rows.schema
     writer = rows.writeStream.outputMode(mode).foreachBatch(batch_log_writer(f"{folder}/{name}"))
-    run_available(writer, f"{folder}/_checkpoint")
+    run(writer, f"{folder}/_checkpoint")
     compact_when_due(spark, f"{folder}/{name}", schema, keys)
     table = current_table(spark, f"{folder}/{name}", schema, keys)
     table.createOrReplaceTempView(view_name(name))
@@ -52,7 +52,7 @@ def _appended(spark, rows: DataFrame, name: str, run_dir: str | None, partition_
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/{name}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    run_available(writer, f"{folder}/_checkpoint")
+    run(writer, f"{folder}/_checkpoint")
     return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
@@ -316,7 +316,7 @@ def account_state_upsert(spark: SparkSession, data_dir: str, run_dir: str | None
         ).select("user", "_w.*")
         write_log(winners, batch_id)
 
-    run_available(changes.writeStream.foreachBatch(merge_batch), f"{folder}/_checkpoint")
+    run(changes.writeStream.foreachBatch(merge_batch), f"{folder}/_checkpoint")
     compact_when_due(spark, log_path, schema, ["user"], order=["offset", "partition"])
     table = current_table(spark, log_path, schema, ["user"], order=["offset", "partition"])
     return table.where(~F.col("tombstone")).select("user", "state", "state_timestamp", "partition", "offset")
@@ -349,11 +349,14 @@ def ingest_click_events_stream(
     rejects = fields.where(~F.col("is_event")).select(
         "partition", "offset", "key", "raw_text", reason.alias("reason"), F.col("timestamp").alias("record_time")
     )
+    queries = []
     for rows, path, name, parts in [(table, table_path, "table", ["event_date"]), (rejects, quarantine_path, "quarantine", None)]:
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
         if parts:
             writer = writer.partitionBy(*parts)
-        run_available(writer, f"{folder}/_checkpoint-{name}")
+        queries.append(start(writer, f"{folder}/_checkpoint-{name}"))
+    for query in queries:
+        query.awaitTermination()
     return spark.read.parquet(table_path).drop("event_date")
 
 
@@ -373,11 +376,14 @@ def ingest_page_views_stream(
         "partition", "offset", "user", F.lit("value is null or not a JSON object").alias("reason"),
         F.col("timestamp").alias("record_time"),
     )
+    queries = []
     for out, path, name, parts in [(table, table_path, "table", ["event_date"]), (rejects, quarantine_path, "quarantine", None)]:
         writer = out.writeStream.outputMode("append").format("parquet").option("path", path)
         if parts:
             writer = writer.partitionBy(*parts)
-        run_available(writer, f"{folder}/_checkpoint-{name}")
+        queries.append(start(writer, f"{folder}/_checkpoint-{name}"))
+    for query in queries:
+        query.awaitTermination()
     return spark.read.parquet(table_path).drop("event_date")
 
 

@@ -21,10 +21,14 @@ BATCH = "batch_id"
 STATE_PARTITIONS = "keyedflow.streaming.statePartitions"
 
 
-def run_available(writer, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a stream writer that processes everything available, then stops;
-    waits for it. Restarting with the same checkpoint resumes after the last
-    committed batch.
+INTERVAL = "keyedflow.streaming.interval"
+
+
+def start(writer, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stream writer. It processes everything available and stops, or, if the
+    session's setting ``keyedflow.streaming.interval`` names a time such as
+    ``1 minute``, runs on and takes new records that often. Restarting with the same
+    checkpoint resumes after the last committed batch.
 
     A new checkpoint gets ``state_partitions`` shuffle and state partitions, by
     default the session's setting ``keyedflow.streaming.statePartitions``, else one
@@ -37,9 +41,16 @@ def run_available(writer, checkpoint: str, state_partitions: int | None = None)
     previous = spark.conf.get(key)
     spark.conf.set(key, str(state_partitions or spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism))
     try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        interval = spark.conf.get(INTERVAL, None)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         spark.conf.set(key, previous)
+
+
+def run(writer, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    """``start`` a stream writer and wait until it stops."""
+    query = start(writer, checkpoint, state_partitions)
     query.awaitTermination()
     return query
 
