@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.config import job_folder, table_path
+from keyedflow.llm.batches import kept
 from keyedflow.llm.near_copies import near_copy_groups
 from keyedflow.llm.packing import pack_documents
 from keyedflow.llm.passages import remove_repeated_passages
@@ -33,8 +34,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    return _of(docs, near_copy_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """One document of each group of near copies, the one with the smallest id.
+
+    Equal rows count as one. Other rows that share an id, or have none, cannot be told
+    apart here: all stay if one does."""
+    groups = near_copy_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = kept(groups.groupBy("doc_id").agg(F.count("*").alias("n")))
+    return _of(docs, first.where("n = 1")).union(_of(docs, first.where("n > 1")).distinct())
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -224,9 +224,12 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int, end_id: i
 
 
 def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 2048) -> DataFrame:
-    """Cut documents into pieces and pack these into sequences of ``capacity`` tokens."""
-    pieces = kept(token_pieces(docs, vocabulary_file, capacity))
-    return pack(pieces, ["doc_id", "piece"], "length", capacity)
+    """Cut documents into pieces and pack these into sequences of ``capacity`` tokens.
+
+    Every row is a document of its own, also where ``doc_id`` is null or repeated."""
+    pieces = token_pieces(docs, vocabulary_file, capacity)
+    numbered = kept(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    return pack(numbered, ["_row"], "length", capacity).drop("_row")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -69,6 +69,15 @@ def test_packing_documents(docs, rows, nothing, tokenizers_dir):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_packing_rows_without_ids_of_their_own(spark, tokenizers_dir):
+    docs = spark.createDataFrame([(None, "a b c"), (None, "d"), (5, "a b c"), (5, "a b c"), (5, "other text " * 90)], "doc_id long, text string")
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    found = packing.pack_documents(docs, path, capacity=64).collect()
+    lengths = [len(x) + 1 for x in library_ids(path, [r["text"] for r in docs.collect()])]
+    assert sum(r["length"] for r in found) == sum(lengths)
+    check_places(found, 64)
+
+
 def test_islands_improve_on_best_fit(spark):
     """Triples that fill a sequence exactly, which best fit alone does not find."""
     rng = np.random.default_rng(3)
