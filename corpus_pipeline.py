@@ -17,7 +17,7 @@ from keyedflow.llm.near_copies import near_copy_groups
 from keyedflow.llm.packing import pack_documents
 from keyedflow.llm.passages import remove_repeated_passages
 from keyedflow.llm.pseudonyms import pseudonymize
-from keyedflow.llm.quality import judge
+from keyedflow.llm.quality import passing
 
 SEQUENCE_TOKENS = 2048
 
@@ -30,7 +30,7 @@ def _of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _of(docs, judge(docs).where("kept"))
+    return passing(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyedflow.config import ensure_checkpoint_dir, prepare_session
+from keyedflow.config import ensure_checkpoint_dir, job_folder, prepare_session
 
 BATCH_ROWS = 5_000
 BATCH_BYTES = 16 * 1024 * 1024
@@ -28,5 +28,13 @@ def kept(data: DataFrame) -> DataFrame:
     return data.checkpoint(eager=True)
 
 
+def written(data: DataFrame) -> DataFrame:
+    """Like ``kept``, as a Parquet table. Use it for rows that hold texts: these are
+    compressed, and a later step reads only the columns it needs."""
+    path = job_folder(data.sparkSession, "tables", fresh=True)
+    data.write.parquet(path)
+    return data.sparkSession.read.schema(data.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

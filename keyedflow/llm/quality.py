@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.config import prepare_session, table_path
-from keyedflow.llm.batches import kept
+from keyedflow.llm.batches import kept, written
 from keyedflow.llm.words import once, words
 
 WINDOW_WORDS = 8
@@ -49,19 +49,20 @@ def _repeated_words(hashes: Column) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)
 
 
-def measures(docs: DataFrame) -> DataFrame:
+def measures(docs: DataFrame, *carried: str) -> DataFrame:
     """Counts that the rules use, one row for each row of ``docs``: ``doc_id``,
     ``lang``, ``source``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words`` and ``n_stutters`` (words equal to the one
-    before). Null texts have no words."""
+    before), after the ``carried`` columns. Null texts have no words."""
     text = F.coalesce("text", F.lit(""))
-    split = docs.select("doc_id", "lang", "source", text.alias("text"), F.explode(F.array(words(text))).alias("words"))
+    split = docs.select(*carried, "doc_id", "lang", "source", text.alias("text"), F.explode(F.array(words(text))).alias("words"))
     starts = F.sequence(F.lit(1), F.size("words") - WINDOW_WORDS + 1)
     windows = F.when(
         F.size("words") >= WINDOW_WORDS, F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, WINDOW_WORDS)))
     ).otherwise(F.array().cast("array<bigint>"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
     return split.select(
+        *carried,
         "doc_id",
         "lang",
         "source",
@@ -97,11 +98,22 @@ def judge(docs: DataFrame) -> DataFrame:
     peers' limit. Documents without a language or source are each other's peers.
     Limits come from documents that pass the fixed rules.
     """
+    return _judged(docs)
+
+
+def passing(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, each judged by itself, also where ids
+    are null or repeated. Texts stay in their rows and are not shuffled."""
+    whole = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "lang", "source", "text")
+    return _judged(whole, "_row").where("kept").select("_row.*")
+
+
+def _judged(docs: DataFrame, *carried: str) -> DataFrame:
     prepare_session(docs.sparkSession)
     n = F.col("n_words")
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n)
-    rows = kept(
-        measures(docs).withColumns(
+    rows = (written if carried else kept)(
+        measures(docs, *carried).withColumns(
             {"base_failed": failed, "symbols_per_word": F.try_divide("n_symbols", n), "stutter_share": F.try_divide("n_stutters", n)}
         )
     )
