@@ -90,10 +90,18 @@ def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = RADIU
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every 50th document, how many fingerprints of other texts lie within the
-    radius and the distance of the nearest; 0 and null where there is none."""
+    """For every 50th document, the documents whose fingerprints lie within the radius.
+
+    Documents with equal fingerprints form a class, named by its smallest doc_id.
+    The result has two kinds of rows with ``doc_id``, ``class_id`` and ``distance``.
+    Where ``distance`` is null, the document belongs to the class; every document has
+    one such row. Elsewhere the document was asked for, and the class lies at that
+    distance. Its own class is found, at distance 0, if it has other members.
+    """
     prints = kept(fingerprint(spark.read.parquet(table_path(data_dir, "documents")), ["doc_id"]))
-    asked = prints.where("doc_id % 50 = 0")
-    near = near_fingerprints(asked, prints).where("distance > 0")
-    counts = near.groupBy(F.col("query").alias("fingerprint")).agg(F.count("*").alias("n_near"), F.min("distance").alias("nearest"))
-    return asked.join(counts, "fingerprint", "left").select("doc_id", F.coalesce("n_near", F.lit(0)).alias("n_near"), "nearest")
+    classes = kept(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("_members")))
+    members = prints.join(classes, "fingerprint").select("doc_id", "class_id", F.lit(None).cast("int").alias("distance"))
+    asked = prints.where("doc_id % 50 = 0").withColumnRenamed("fingerprint", "query")
+    found = near_fingerprints(asked.select(F.col("query").alias("fingerprint")), classes).join(classes.withColumnRenamed("fingerprint", "found"), "found")
+    links = asked.join(found.where("distance > 0 or _members > 1"), "query")
+    return members.union(links.select("doc_id", "class_id", "distance"))

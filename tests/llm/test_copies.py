@@ -110,3 +110,20 @@ def test_search_within_radius(spark):
     queries = {r[0] for r in asked.collect()}
     expected = {(q, p, (q ^ p).bit_count()) for q in queries for p in prints if (q ^ p).bit_count() <= 3}
     assert {tuple(r) for r in fingerprints.near_fingerprints(asked, table).collect()} == expected
+
+
+def test_similar_documents_include_copies(spark, rows, tmp_path):
+    """Equal texts and texts that differ in case or spacing are found, a document itself is not."""
+    texts = {n: r[1] for n, r in enumerate(rows[15:])}
+    copied = texts[10]
+    texts |= {50: copied, 51: copied, 100: copied.upper().replace(" ", "  "), 150: "nothing like the other texts", 200: texts[1]}
+    spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = fingerprints.similar_documents(spark, str(tmp_path)).collect()
+    classes = {r["doc_id"]: r["class_id"] for r in found if r["distance"] is None}
+    assert classes.keys() == texts.keys() and len(found) == len(texts) + sum(r["distance"] is not None for r in found)
+    assert {d for d, c in classes.items() if c == 10} == {10, 50, 51, 100}
+    prints = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint(spark.read.parquet(f"{tmp_path}/documents.parquet"), ["doc_id"]).collect()}
+    apart = lambda a, b: ((prints[a] ^ prints[b]) % 2**64).bit_count()
+    expected = {(a, classes[b], apart(a, b)) for a in texts if a % 50 == 0 for b in texts if a != b and apart(a, b) <= 3}
+    assert {(50, 10, 0), (100, 10, 0), (200, 1, 0)} <= expected
+    assert sorted(tuple(r) for r in found if r["distance"] is not None) == sorted(expected)
