@@ -55,7 +55,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where the pieces of each document stand in the training sequences."""
+    """The token ids of each document's pieces and their places in the training sequences."""
     vocabulary_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(docs, vocabulary_file, SEQUENCE_TOKENS)
 

@@ -28,11 +28,12 @@ def kept(data: DataFrame) -> DataFrame:
     return data.checkpoint(eager=True)
 
 
-def written(data: DataFrame) -> DataFrame:
-    """Like ``kept``, as a Parquet table. Use it for rows that hold texts: these are
-    compressed, and a later step reads only the columns it needs."""
+def written(data: DataFrame, **options: str) -> DataFrame:
+    """Like ``kept``, as a Parquet table, written with ``options``. Use it for rows that
+    hold texts or token ids: these are compressed, and a later step reads only the
+    columns it needs."""
     path = job_folder(data.sparkSession, "tables", fresh=True)
-    data.write.parquet(path)
+    data.write.options(**options).parquet(path)
     return data.sparkSession.read.schema(data.schema).parquet(path)
 
 

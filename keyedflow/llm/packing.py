@@ -11,7 +11,6 @@ and evolve on.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.config import table_path
-from keyedflow.llm.batches import kept, small_batches
+from keyedflow.llm.batches import small_batches, written
 from keyedflow.llm.vocabularies import vocabulary
 
 BLOCK_PIECES = 8_192
@@ -188,18 +187,20 @@ def pack(pieces: DataFrame, keys: list[str], length: str, capacity: int, seed: i
         return own[[*keys, "sequence_id", "offset"]]
 
     places = dealt.groupBy("_block").applyInPandas(settle, ", ".join(f"`{k}` bigint" for k in [*keys, "sequence_id", "offset"]))
-    return pieces.join(places, keys)
+    # Looked up by hash, so that the other columns, which may be long, are not sorted.
+    return pieces.join(places.hint("shuffle_hash"), keys)
 
 
 def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int, end_id: int = END_ID) -> DataFrame:
     """Encode every document, end it with ``end_id`` and cut it into pieces.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``. Only
-    documents longer than ``capacity`` are cut: the last pieces are full and the
-    first takes the rest. A null text is empty and has the end id alone.
+    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, the piece's token
+    ids as little-endian 32-bit numbers. Only documents longer than ``capacity`` are
+    cut: the last pieces are full and the first takes the rest. A null text is empty
+    and has the end id alone.
     """
     small_batches(docs.sparkSession, BATCH_ROWS)
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(vocabulary_file)
@@ -211,13 +212,11 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int, end_id: i
                 whole = ids[a:b].tobytes() + end
                 size = len(whole) // 4
                 borders = [0, *range(size % capacity or capacity, size + 1, capacity)] if size > capacity else [0, size]
-                rows += [
-                    (doc_id, i, x, y - x, zlib.crc32(whole[4 * x : 4 * y])) for i, (x, y) in enumerate(zip(borders, borders[1:]))
-                ]
+                rows += [(doc_id, i, x, y - x, whole[4 * x : 4 * y]) for i, (x, y) in enumerate(zip(borders, borders[1:]))]
             columns = list(zip(*rows)) or [[]] * 5
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "piece", "start", "length", "ids_crc32"]
+                [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "piece", "start", "length", "ids"]
             )
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(cut, schema)
@@ -226,13 +225,17 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int, end_id: i
 def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 2048) -> DataFrame:
     """Cut documents into pieces and pack these into sequences of ``capacity`` tokens.
 
+    Returns the columns of ``token_pieces`` with ``sequence_id`` and ``offset``: the
+    ``ids`` of a sequence's pieces, joined by ``offset``, are the training sequence.
     Every row is a document of its own, also where ``doc_id`` is null or repeated."""
     pieces = token_pieces(docs, vocabulary_file, capacity)
-    numbered = kept(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    numbered = written(pieces.withColumn("_row", F.monotonically_increasing_id()), compression="zstd")
     return pack(numbered, ["_row"], "length", capacity).drop("_row")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document stands in the training sequences."""
+    """Where each piece of each document stands in the training sequences, with a
+    checksum of its token ids."""
     vocabulary_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(spark.read.parquet(table_path(data_dir, "documents")), vocabulary_file)
+    packed = pack_documents(spark.read.parquet(table_path(data_dir, "documents")), vocabulary_file)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -62,13 +62,22 @@ def test_packing_documents(docs, rows, nothing, tokenizers_dir):
     ids = {r[0]: np.array([*x, 0], np.uint32) for r, x in zip(rows, library_ids(path, [r[1] for r in rows]))}
     for r in found:
         part = ids[r["doc_id"]][r["start"] : r["start"] + r["length"]]
-        assert zlib.crc32(part.tobytes()) == r["ids_crc32"] and (r["piece"] == 0 or r["length"] == 64)
+        assert part.tobytes() == bytes(r["ids"]) and (r["piece"] == 0 or r["length"] == 64)
     total = sum(map(len, ids.values()))
     assert sum(r["length"] for r in found) == total
     assert check_places(found, 64) <= -(-total // 64) + 1
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_packed_checksums(spark, docs, tokenizers_dir, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = packing.packed_sequences(spark, str(tmp_path), tokenizers_dir)
+    assert found.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    pieces = packing.token_pieces(docs, os.path.join(tokenizers_dir, "byte_bpe_50k.json"), 2048).collect()
+    expected = {(r["doc_id"], r["piece"]): zlib.crc32(r["ids"]) for r in pieces}
+    assert {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in found.collect()} == expected
+
+
 def test_packing_rows_without_ids_of_their_own(spark, tokenizers_dir):
     docs = spark.createDataFrame([(None, "a b c"), (None, "d"), (5, "a b c"), (5, "a b c"), (5, "other text " * 90)], "doc_id long, text string")
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
