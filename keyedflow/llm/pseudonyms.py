@@ -21,8 +21,15 @@ ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}"
 DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
-CARD = r"\d(?:[ -]?\d){12,18}"
-ANY = rf"(?<![\w.+-])(?:{MAIL}|{PHONE}|(?:{ADDRESS}|{DATE}|{SOCIAL}|{CARD})(?![\w-]|\.\d))"
+#: Everything but card numbers, which ``_cards`` finds by their check digit.
+OTHERS = rf"(?<![\w.+-])(?:{MAIL}|{PHONE}|(?:{ADDRESS}|{DATE}|{SOCIAL})(?![\w-]|\.\d))"
+BEFORE_CARD, AFTER_CARD = r"(?<![\w.+])", r"(?!\w|\.\d)"
+#: The longest run of digits that can be a card number.
+LONGEST = r"\d(?:[ -]?\d){12,18}"
+#: Card numbers next to other digits: one group, or as many digits as the issuer uses in
+#: groups of three or more.
+_MORE = r"(?:(?:[ -](?=\d{3}))?\d)"
+GROUPED = rf"\d{{13,19}}(?!\d)|(?=\d{{3}})(?:(?:[4-6]\d|2[2-7]|35){_MORE}{{14}}|3[47]{_MORE}{{13}}|3[0689]{_MORE}{{12}})"
 #: Days from 1900 to 2099, as the product of two sizes for the two halves.
 FIRST_DAY, DAYS = "1900-01-01", (229, 319)
 
@@ -65,6 +72,17 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda a, b: a + b)
 
 
+def _cards(text: Column) -> Column:
+    """The distinct card numbers in ``text`` whose check digit is right.
+
+    Digits before or after a number, such as its expiry date, can make a longer run with
+    it. So every group of digits is tried as the beginning of a number, and the
+    longest runs come last."""
+    grouped = F.regexp_extract_all(text, F.lit(f"{BEFORE_CARD}(?=({GROUPED}){AFTER_CARD})"), F.lit(1))
+    longest = F.regexp_extract_all(text, F.lit(f"{BEFORE_CARD}{LONGEST}{AFTER_CARD}"), F.lit(0))
+    return F.filter(F.array_distinct(F.concat(grouped, longest)), lambda c: _luhn(_digits(c)) % 10 == 0)
+
+
 def _refilled(form: Column, digits: Column) -> Column:
     """``form`` with its digits replaced, in order, by ``digits``."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("next"))
@@ -78,7 +96,7 @@ def _refilled(form: Column, digits: Column) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one match of ``ANY``; the value itself if it is not valid."""
+    """The pseudonym of one match of ``OTHERS`` or card number; the value itself if it is not valid."""
     digits = _digits(value)
     mail = F.concat(F.lit("u"), F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("mail"), F.lower(value)), 256), 1, 12), F.lit("@mail.invalid"))
     octets = F.split(value, r"\.")
@@ -115,15 +133,22 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", replaced: str =
     they are. A column already called ``replaced`` is overwritten.
     """
     prepare_session(docs.sparkSession)
-    gaps, found = F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    names = F.transform(found, lambda v: F.struct(v.alias("value"), pseudonym(v, key).alias("name")))
 
-    def rebuilt(pairs: Column) -> Column:
-        whole = F.array_join(F.transform(F.arrays_zip(gaps.alias("gap"), pairs.alias("m")), lambda p: F.concat(p["gap"], F.coalesce(p["m"]["name"], F.lit("")))), "")
-        return F.struct(whole.alias("text"), F.size(F.filter(pairs, lambda m: m["name"] != m["value"])).alias("n"))
+    def replaced_in(pattern: Column) -> Column:
+        gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
+        names = F.transform(found, lambda v: F.struct(v.alias("value"), pseudonym(v, key).alias("name")))
+
+        def rebuilt(pairs: Column) -> Column:
+            whole = F.array_join(F.transform(F.arrays_zip(gaps.alias("gap"), pairs.alias("m")), lambda p: F.concat(p["gap"], F.coalesce(p["m"]["name"], F.lit("")))), "")
+            return F.struct(whole.alias("text"), F.size(F.filter(pairs, lambda m: m["name"] != m["value"])).alias("n"))
+
+        return once(names, rebuilt)
 
+    # The pattern of a text names its valid card numbers, so no other digits can hide them.
+    with_cards = lambda c: F.concat(F.lit(f"{OTHERS}|{BEFORE_CARD}(?:"), F.array_join(c, "|"), F.lit(f"){AFTER_CARD}"))
+    pattern = once(_cards(F.col(text)), lambda c: F.when(F.size(c) > 0, with_cards(c)).otherwise(F.lit(OTHERS)))
     unchanged = F.struct(F.col(text).alias("text"), F.lit(0).alias("n"))
-    result = F.when(F.regexp_like(text, F.lit(ANY)), once(names, rebuilt)).otherwise(unchanged)
+    result = F.when(F.regexp_like(text, F.lit(rf"{OTHERS}|{BEFORE_CARD}{LONGEST}")), once(pattern, replaced_in)).otherwise(unchanged)
     own = [c for c in docs.columns if c not in (text, replaced)]
     rows = docs.select(*own, F.explode(F.array(result)).alias("_result"))
     fields = {text: F.col("_result.text"), replaced: F.col("_result.n").cast("bigint")}

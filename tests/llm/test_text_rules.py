@@ -89,6 +89,24 @@ def test_pseudonyms_keep_format_and_links(spark, nothing):
     assert pseudonyms.pseudonymize(nothing, "key").count() == 0
 
 
+def test_card_numbers_beside_other_digits(spark):
+    """A card number made up for the test, with expiry date, security code and other numbers."""
+    card = "4539148803436467"
+    spaced = "4539 1488 0343 6467"
+    forms = [
+        f"{card} 12/27", f"{spaced} 123", f"12 {card}", f"4000 {spaced} 12 27", f"123456 {spaced}", f"{spaced.replace(' ', '-')}-123",
+        f"{spaced} 4916338506082832", f"{spaced} 1990 1991 1992 1993", f"{card}\n{card} 99",
+    ]
+    rows = spark.createDataFrame([*enumerate(forms)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in pseudonyms.pseudonymize(rows, "key").collect()}
+    hidden = found[0].split()[0]
+    assert luhn(hidden) and hidden != card
+    for i, form in enumerate(forms):
+        in_groups = lambda sep: sep.join(hidden[k : k + 4] for k in range(0, 16, 4))
+        expected = form.replace(card, hidden).replace(spaced, in_groups(" ")).replace(spaced.replace(" ", "-"), in_groups("-"))
+        assert found[i] == expected or i == 6 and found[i].startswith(in_groups(" ")) and "4916338506082832" not in found[i]
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
