@@ -18,11 +18,21 @@ from keyedflow.llm.words import once
 ROUNDS = 8
 MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}"
-DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+#: Country codes of phone numbers, and whole numbers of 8 to 15 digits. Those of +1 have 11.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+PHONE = r"\+(?:1(?:[ ./-]?[()]?[ .-]?\d){10}|[2-9](?:[ ./-]?[()]?[ .-]?\d){7,14})(?!\d)"
+#: Numbers without a country code: North American ones, and those that begin with 0.
+NATIONAL = (
+    r"(?:(?:1[ .-])?(?:\([2-9]\d\d\)[ ]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
+    r"|0[1-9](?:[ .-]?\d\d){4}|(?:\(0\d{2,4}\)[ ]?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{3,4})"
+)
+_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", r"(?:1[0-2]|0?[1-9])", r"(?:3[01]|[12]\d|0?[1-9])"
+YEAR_LAST = rf"(?:{_DAY}[-/.]{_MONTH}|{_MONTH}[-/.]{_DAY})[-/.]{_YEAR}"
+#: Also at the beginning of a timestamp.
+DATE = rf"(?:{'|'.join(rf'{_YEAR}{c}(?:0[1-9]|1[0-2]){c}(?:0[1-9]|[12]\d|3[01])' for c in ('-', '/', '[.]'))}|{YEAR_LAST})"
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
 #: Everything but card numbers, which ``_cards`` finds by their check digit.
-OTHERS = rf"(?<![\w.+-])(?:{MAIL}|{PHONE}|(?:{ADDRESS}|{DATE}|{SOCIAL})(?![\w-]|\.\d))"
+OTHERS = rf"(?<![\w.+-])(?:{MAIL}|{PHONE}|{DATE}(?=T\d\d:)|(?:{ADDRESS}|{DATE}|{SOCIAL}|{NATIONAL})(?![\w-]|\.\d))"
 BEFORE_CARD, AFTER_CARD = r"(?<![\w.+])", r"(?!\w|\.\d)"
 #: The longest run of digits that can be a card number.
 LONGEST = r"\d(?:[ -]?\d){12,18}"
@@ -95,6 +105,39 @@ def _refilled(form: Column, digits: Column) -> Column:
     return F.aggregate(F.split(form, ""), start, step, lambda d: d["out"])
 
 
+def _other_date(value: Column, key: str) -> Column:
+    """Another date in the form of ``value``; null if that is no date.
+
+    With the year last, the month comes first before a slash and the day before other
+    signs. If only the other order makes a date, its day is above 12. The new date's
+    day is so too, which keeps the two orders apart."""
+    first, second, third = (F.get(F.split(value, "[-/.]"), i) for i in range(3))
+    year_first, slash = F.char_length(first) == 4, value.contains("/")
+    month_first = F.when(slash, first.cast("int") <= 12).otherwise(second.cast("int") > 12)
+    parts = F.when(year_first, F.array(first, second, third)).when(month_first, F.array(third, first, second)).otherwise(F.array(third, second, first))
+    unusual = ~year_first & (slash != month_first)
+    start = F.lit(FIRST_DAY).cast("date")
+    date = lambda n: F.date_add(start, n.cast("int"))
+    moved = lambda n: permuted(n, *map(_number, DAYS), "date", key)
+    number = F.datediff(F.try_to_date(F.array_join(parts, "-")), start).cast("bigint")
+    again = lambda n, _: F.when(unusual & (F.dayofmonth(date(n)) <= 12), moved(n)).otherwise(n)
+    new = F.when(unusual, F.aggregate(F.sequence(F.lit(1), F.lit(64)), moved(number), again)).otherwise(moved(number))
+
+    def written(n: Column) -> Column:
+        # A part of one digit had no leading zero, so the new one has none.
+        part = lambda old, x: F.when(F.char_length(old) == 1, x.cast("string")).otherwise(F.lpad(x.cast("string"), 2, "0"))
+        year, month, day = F.year(date(n)).cast("string"), F.month(date(n)), F.dayofmonth(date(n))
+        signs = F.regexp_extract_all(value, F.lit("[-/.]"), F.lit(0))
+        in_order = (
+            F.when(year_first, F.array(year, part(second, month), part(third, day)))
+            .when(month_first, F.array(part(first, month), part(second, day), year))
+            .otherwise(F.array(part(first, day), part(second, month), year))
+        )
+        return once(in_order, lambda p: F.concat(p[0], signs[0], p[1], signs[1], p[2]))
+
+    return once(new, written)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``OTHERS`` or card number; the value itself if it is not valid."""
     digits = _digits(value)
@@ -105,9 +148,7 @@ def pseudonym(value: Column, key: str) -> Column:
         permuted(as_number, _number(1 << 16), _number(1 << 16), "address", key),
         lambda n: F.concat_ws(".", *[F.shiftright(n, s).bitwiseAND(F.lit(255)).cast("string") for s in (24, 16, 8, 0)]),
     )
-    day = F.datediff(F.try_to_date(value), F.lit(FIRST_DAY).cast("date")).cast("bigint")
-    date = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted(day, *map(_number, DAYS), "date", key).cast("int")).cast("string")
-    local = F.regexp_extract(value, r"^(\+\d{1,3})", 1)
+    local = F.regexp_extract(value, rf"^(?:{COUNTRY}|1(?=[ .-]))?", 0)
     number = F.substring(value, F.char_length(local) + 1, F.char_length(value))
     phone = F.concat(local, _refilled(number, _permuted_digits(_digits(number), "phone", key)))
     payload = F.substring(digits, F.lit(1), F.char_length(digits) - 1)
@@ -119,8 +160,9 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.contains("@"), mail)
         .when(value.startswith("+"), phone)
         .when(value.rlike(f"^{ADDRESS}$"), address)
-        .when(value.rlike(f"^{DATE}$"), F.coalesce(date, value))
+        .when(value.rlike(f"^{DATE}$"), F.coalesce(_other_date(value, key), value))
         .when(value.rlike(f"^{SOCIAL}$"), _refilled(value, _permuted_digits(digits, "social", key)))
+        .when(value.rlike(f"^{NATIONAL}$"), phone)
         .when(_luhn(digits) % 10 == 0, card)
         .otherwise(value)
     )

@@ -107,6 +107,25 @@ def test_card_numbers_beside_other_digits(spark):
         assert found[i] == expected or i == 6 and found[i].startswith(in_groups(" ")) and "4916338506082832" not in found[i]
 
 
+def test_forms_of_phone_numbers_and_dates(spark):
+    """Phone numbers and dates made up for the test, in the forms of several countries."""
+    forms = [
+        "(212) 555-0123", "212-555-0123", "+1 212 555 0123", "+33 6 12 34 56 78", "06 12 34 56 78", "+442079460958", "020 7946 0958",
+        "02/29/1984", "29.02.1984", "29/02/1984", "2/9/1984", "1984/02/29", "1984-02-29T10:00", "1984-02-29",
+    ]
+    rows = spark.createDataFrame([(i, f"At {x}, or so.") for i, x in enumerate(forms)] + [(99, "31.02.1984, 1.2.3, 10-12 and 212 555")], "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"][3:-8], r["n_replaced"]) for r in pseudonyms.pseudonymize(rows, "key").collect()}
+    for i, form in enumerate(forms):
+        hidden, n = found[i]
+        assert n == 1 and hidden != form, form
+        assert i == 10 or re.sub(r"\d", "0", hidden) == re.sub(r"\d", "0", form)
+    digits = lambda i: re.sub(r"\D", "", found[i][0])
+    assert digits(0) == digits(1) == digits(2)[1:] and found[3][0].startswith("+33 ") and found[12][0].endswith("T10:00")
+    year, month, day = found[13][0].split("-")
+    assert found[7][0] == f"{month}/{day}/{year}" and found[8][0] == f"{day}.{month}.{year}" and found[11][0] == f"{year}/{month}/{day}"
+    assert int(found[9][0][:2]) > 12 and found[12][0][:10] == found[13][0] and found[99][1] == 0
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
