@@ -3,8 +3,8 @@
 Two rules are fixed: a document has at least 20 words, and at most 30 % of its
 words lie in eight-word sequences that the text repeats. The others compare a
 document with its peers, the documents of the same language and source. Quantile
-sketches of each measure give a peer group's usual range, and what lies far above
-it is rejected. The sketches merge, so a source with few documents is judged by
+sketches of each measure give a peer group's median and the usual range below it, which
+hold while less than half of the group is junk, and what lies far above is rejected. The sketches merge, so a source with few documents is judged by
 the merged sketch of its language.
 """
 
@@ -22,11 +22,11 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: Documents a source needs in a language for thresholds of its own.
 MIN_PEERS = 100
-#: How far above the upper quartile a measure may lie, in interquartile ranges.
-FENCE = 3.0
+#: How far above the median a measure may lie, in distances from the lower quartile to it.
+FENCE = 7.0
 #: Measures and the margin added to their limit, which is all that is left where
 #: most documents have the same value.
-MARGINS = {"symbols_per_word": 0.1, "stutter_share": 0.1}
+MARGINS = {"symbols_per_word": 0.1, "stutter_share": 0.1, "dup_line_share": 0.35, "word_length": 4.0, "words_per_char": 0.1}
 SYMBOLS = r"[#*$%&|<>]"
 
 
@@ -52,7 +52,7 @@ def _repeated_words(hashes: Column) -> Column:
 def measures(docs: DataFrame, *carried: str) -> DataFrame:
     """Counts that the rules use, one row for each row of ``docs``: ``doc_id``,
     ``lang``, ``source``, ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words`` and ``n_stutters`` (words equal to the one
+    ``n_lines``, ``n_dup_lines``, ``n_repeat_words`` and ``n_stutters`` (words equal to the one
     before), after the ``carried`` columns. Null texts have no words."""
     text = F.coalesce("text", F.lit(""))
     split = docs.select(*carried, "doc_id", "lang", "source", text.alias("text"), F.explode(F.array(words(text))).alias("words"))
@@ -69,6 +69,7 @@ def measures(docs: DataFrame, *carried: str) -> DataFrame:
         F.size("words").cast("bigint").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
+        F.size(lines).cast("bigint").alias("n_lines"),
         once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
         once(windows, _repeated_words).cast("bigint").alias("n_repeat_words"),
         F.size(F.filter("words", lambda w, i: w == F.get("words", i - 1))).cast("bigint").alias("n_stutters"),
@@ -85,8 +86,8 @@ def _limits(rows: DataFrame) -> DataFrame:
 
     def limit(measure: str) -> Column:
         sketch = F.when(F.col("n") >= MIN_PEERS, F.col(measure)).otherwise(F.col(f"lang_{measure}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + FENCE * (high - low) + MARGINS[measure]).alias(f"{measure}_limit")
+        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+        return (middle + FENCE * (middle - low) + MARGINS[measure]).alias(f"{measure}_limit")
 
     return joined.select(F.col("l").alias("peer_lang"), F.col("source").alias("peer_source"), *[limit(m) for m in MARGINS])
 
@@ -114,13 +115,20 @@ def _judged(docs: DataFrame, *carried: str) -> DataFrame:
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n)
     rows = (written if carried else kept)(
         measures(docs, *carried).withColumns(
-            {"base_failed": failed, "symbols_per_word": F.try_divide("n_symbols", n), "stutter_share": F.try_divide("n_stutters", n)}
+            {
+                "base_failed": failed,
+                "symbols_per_word": F.try_divide("n_symbols", n),
+                "stutter_share": F.try_divide("n_stutters", n),
+                "dup_line_share": F.try_divide("n_dup_lines", "n_lines"),
+                "word_length": F.try_divide("word_chars", n),
+                "words_per_char": F.try_divide(n, F.col("word_chars")),
+            }
         )
     )
     limits = _limits(rows.where(~F.col("base_failed")))
     peers = F.col("lang").eqNullSafe(F.col("peer_lang")) & F.col("source").eqNullSafe(F.col("peer_source"))
-    within = [F.col(m) <= F.col(f"{m}_limit") for m in MARGINS]
-    judged = rows.join(limits, peers, "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(within[0] & within[1], F.lit(True)))
+    beyond = F.exists(F.array(*[F.col(m) > F.col(f"{m}_limit") for m in MARGINS]), lambda x: x)
+    judged = rows.join(limits, peers, "left").withColumn("kept", ~F.col("base_failed") & ~F.coalesce(beyond, F.lit(False)))
     return judged.drop("peer_lang", "peer_source", *[f"{m}_limit" for m in MARGINS])
 
 

@@ -34,6 +34,19 @@ def test_outliers_among_peers_are_rejected(spark):
     assert [r["doc_id"] for r in judged.where("not kept").collect()] == [200]
 
 
+def test_limits_hold_with_many_junk_documents(spark):
+    """Two fifths of a source have three symbols for each word; others repeat menu
+    lines between unique ones or have words of one letter."""
+    plain = lambda i: "\n".join(" ".join(f"w{i}x{k}y{n}" for k in range(6)) for n in range(10))
+    junk = lambda i: plain(i).replace(" ", " ### ")
+    menu = "\n".join(f"home\n{line}" for line in plain(900).split("\n"))
+    letters = " ".join("abcdefghijklmnopqrstuvwxyz")
+    texts = {i: junk(i) if i % 5 < 2 else plain(i) for i in range(300)} | {900: menu, 901: letters}
+    rows = [(i, t, "en", "web", 0) for i, t in texts.items()]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"))
+    assert {r["doc_id"] for r in judged.where("kept").collect()} == {i for i in range(300) if i % 5 >= 2}
+
+
 def test_secrets(spark, nothing):
     hexa, random_key = hashlib.sha1(b"1").hexdigest(), "xK9vQ2mZ7pL4wR8tY3nB6cJ1"
     texts = {
