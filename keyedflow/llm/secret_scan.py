@@ -2,7 +2,7 @@
 
 The patterns find assigned passwords and tokens, access keys and long hexadecimal
 strings. Two Markov models of character pairs find others: one describes random
-strings, the other ordinary long words and identifiers. A string that is far more
+strings, the other ordinary long words, paths and identifiers. A string that is far more
 likely under the first is reported. Both are trained on labelled samples; the job
 takes them from the collection itself, where the patterns label the random ones.
 """
@@ -24,6 +24,10 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 #: Strings that the models judge: long runs of the characters of encoded keys.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+#: Strings made of words and numbers, such as dated paths: samples of ordinary ones.
+ORDINARY = r"^[+/_=-]*(?:(?:[A-Za-z]+[0-9]{0,4}|[0-9]{1,8})(?:[+/_=-]+|$))+$"
+#: Identifiers that are random but no secrets.
+UUID = r"(?i)(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
 ALPHABET = 65
 MIN_ASSIGNED = 12
 #: Natural logarithm of how much likelier a reported string is as a random one.
@@ -60,8 +64,8 @@ def train(samples: DataFrame) -> DataFrame:
     the log-likelihood ratio of a second character after a first.
 
     Random strings come in many alphabets, so half of their model is an even chance
-    for every character. Pairs that ordinary strings lack fall back on how common
-    the second character is there. What the driver sees is at most one count for
+    for every character. Ordinary strings have a tenth of it, whatever the size of the
+    samples, and three tenths for how common the second character is. What the driver sees is at most one count for
     each pair of characters and label."""
     pairs = character_pairs(samples.where("is_random is not null"), "value", "is_random")
     counts = {(r["is_random"], r["pair"]): r["count"] for r in pairs.groupBy("is_random", "pair").count().collect()}
@@ -74,8 +78,8 @@ def train(samples: DataFrame) -> DataFrame:
         return 0.5 * counts.get((True, pair), 0) / max(1, after[True, pair[0]]) + 0.5 / ALPHABET
 
     def ordinary_share(pair: str) -> float:
-        overall = (common[pair[1]] + 1) / (common.total() + ALPHABET)
-        return (counts.get((False, pair), 0) + overall) / (after[False, pair[0]] + 1)
+        own = counts.get((False, pair), 0) / max(1, after[False, pair[0]])
+        return 0.6 * own + 0.3 * common[pair[1]] / max(1, common.total()) + 0.1 / ALPHABET
 
     characters = sorted({c for _, pair in counts for c in pair} | set("+/_=-") | {chr(c) for c in range(48, 123) if chr(c).isalnum()})
     rows = [(a + b, math.log(random_share(a + b) / ordinary_share(a + b))) for a in characters for b in characters]
@@ -95,12 +99,12 @@ def scan(docs: DataFrame) -> DataFrame:
     free = F.filter(
         "strings", lambda s: ~F.exists("spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     )
-    others = found.select("doc_id", F.inline(free))
+    others = found.select("doc_id", F.inline(free)).withColumn("value", F.regexp_replace("value", UUID, "-"))
     known = found.select(F.explode("spans.value").alias("value")).withColumn("is_random", F.lit(True))
     # The value of an assignment stands after its sign; the other kinds are values throughout.
     values = known.select(F.regexp_extract("value", r"([A-Za-z0-9+/_.-]+=*)$", 1).alias("value"), "is_random")
-    # Nearly all random strings of this length have a digit, most ordinary ones have none.
-    ordinary = others.where(~F.col("value").rlike("[0-9]")).select("value", F.lit(False))
+    # Nearly all random strings of this length have digits between their letters.
+    ordinary = others.where(F.col("value").rlike(ORDINARY)).select("value", F.lit(False))
     ratios = train(values.union(ordinary))
     scored = character_pairs(others.distinct(), "value", "doc_id", "start", "end").join(F.broadcast(ratios), "pair")
     secret = scored.groupBy("doc_id", "start", "end").agg(F.sum("ratio").alias("ratio")).where(F.col("ratio") >= MIN_RATIO)

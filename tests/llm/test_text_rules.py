@@ -67,6 +67,18 @@ def test_secrets(spark, nothing):
     assert secret_scan.scan(nothing).count() == 0
 
 
+def test_ordinary_strings_with_digits(spark):
+    """The same strings are judged alike in a small and a large table. The key is made up."""
+    key = "xK9vQ2mZ7pL4wR8tY3nB6cJ1"
+    plain = ["archive/2024/01/15/annual-report", "customer_name_2024", "550e8400-e29b-41d4-a716-446655440000", "invoice_2023-11-30_final"]
+    words = ["order", "customer", "invoice", "payment", "account", "delivery", "archive", "report"]
+    for n in (50, 5_000):
+        rows = [(i, f"the {words[i % 8]}_{words[i // 8 % 8]}_handler token={hashlib.md5(b'%d' % i).hexdigest()}") for i in range(n)]
+        rows += [(10_000 + i, x) for i, x in enumerate([*plain, key])]
+        found = secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).where("size(model_spans) > 0")
+        assert [r["doc_id"] for r in found.collect()] == [10_000 + len(plain)]
+
+
 def test_url_rules(spark, nothing):
     urls = {
         1: "https://A.Example.ORG/es/1?x#y", 2: "http://example.org/en/12", 3: "http://example.org/en/2", 4: "http://x.com/de/",
