@@ -96,6 +96,17 @@ def test_url_rules(spark, nothing):
     assert url_rules.judge_urls(nothing.selectExpr("doc_id page_id", "text url")).count() == 0
 
 
+def test_rare_unwanted_pages_among_many(spark):
+    """A single unwanted page is blocked, and so is a page that shares the words of 30 others."""
+    urls = {1: "http://one-casino.net/en/1", 2: "http://lucky.net/en/1", 3: "http://blue.net/win/1", 4: "http://blue.net/en/1", 5: "http://red.net/win/1"}
+    rows = [*urls.items()] + [(100 + i, f"http://lucky-casino.net/en/{i}") for i in range(30)]
+    rows += [(200 + i, f"http://blue-casino.net/win/{i}") for i in range(30)]
+    rows += [(1000 + i, f"http://{('blue', 'red')[i % 2]}.net/{('en', 'win')[i % 2]}/{i}") for i in range(70_000)]
+    found = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert [found[i] for i in urls] == ["block", "block", "block", "allow", "allow"]
+    assert all(found[i] == "block" for i in [*range(100, 130), *range(200, 230)]) and found[1000] == found[1001] == "allow"
+
+
 def luhn(digits: str) -> bool:
     values = [int(c) for c in reversed(digits)]
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
