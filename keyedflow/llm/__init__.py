@@ -1,7 +1,7 @@
 """Operators that prepare text collections for language-model training.
 
 Each module holds one operator over DataFrames and the job that applies it to the
-``documents`` or ``pages`` table of a data folder:
+``documents``, ``pages`` or ``conversations`` table of a data folder:
 
 ``fingerprints``   SimHash fingerprints and search within a Hamming radius
 ``byte_bpe``       byte-level BPE encoding and decoding of whole texts
@@ -12,6 +12,9 @@ Each module holds one operator over DataFrames and the job that applies it to th
 ``near_copies``    groups of near-identical documents
 ``quality``        quality rules with thresholds that follow the data
 ``url_rules``      allow/block verdicts for page addresses
+``resampling``     drawing documents that resemble a target collection
+``prefix_trie``    a trie of conversations with shared beginnings
+``toxicity``       a toxicity score learned from labelled documents
 ``pseudonyms``     format-preserving pseudonyms for personal data
 
 Texts are taken whole. A null text counts as an empty one.
