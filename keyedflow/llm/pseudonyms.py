@@ -16,7 +16,8 @@ from keyedflow.config import prepare_session, table_path
 from keyedflow.llm.words import once
 
 ROUNDS = 8
-MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: Its repeats give nothing back and begin at most once in a run, so long runs take one pass and no stack.
+MAIL = r"(?<!%)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: Country codes of phone numbers, and whole numbers of 8 to 15 digits. Those of +1 have 11.
 COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
