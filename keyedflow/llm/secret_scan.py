@@ -17,18 +17,21 @@ from pyspark.sql import functions as F
 
 from keyedflow.config import prepare_session, table_path
 from keyedflow.llm.batches import kept
-from keyedflow.llm.words import matches
+from keyedflow.llm.words import count_up_to, matches, once
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 #: Strings that the models judge: long runs of the characters of encoded keys.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
-#: Strings made of words and numbers, such as dated paths: samples of ordinary ones.
-ORDINARY = r"^[+/_=-]*(?:(?:[A-Za-z]+[0-9]{0,4}|[0-9]{1,8})(?:[+/_=-]+|$))+$"
+#: What strings made of words and numbers, such as dated paths, do not have. The others are
+#: samples of ordinary strings.
+UNUSUAL = r"[0-9][A-Za-z]|[A-Za-z][0-9]{5}|[0-9]{9}"
 #: Identifiers that are random but no secrets.
 UUID = r"(?i)(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
 ALPHABET = 65
+#: Characters of a string that are cut into pairs at a time.
+CUT = 1_000
 MIN_ASSIGNED = 12
 #: Natural logarithm of how much likelier a reported string is as a random one.
 MIN_RATIO = 10.0
@@ -53,10 +56,13 @@ def pattern_spans(text: Column) -> Column:
 
 
 def character_pairs(strings: DataFrame, value: str, *keep: str) -> DataFrame:
-    """One row for each two neighbouring characters of ``value``."""
-    starts = F.sequence(F.lit(1), F.greatest(F.char_length(value) - 1, F.lit(1)))
-    rows = strings.where(F.char_length(value) > 1).select(*keep, value, F.explode(starts).alias("_i"))
-    return rows.select(*keep, F.col(value).substr(F.col("_i"), F.lit(2)).alias("pair"))
+    """One row for each two neighbouring characters of ``value``, which are all ASCII. Strings
+    are cut first, so that a row never carries a long one."""
+    data = F.col(value).cast("binary")
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length(value) - 1, F.lit(1)), F.lit(CUT))
+    parts = F.transform(starts, lambda at: F.substring(data, at, F.lit(CUT + 1)).cast("string"))
+    cut = strings.where(F.octet_length(value) > 1).select(*keep, F.explode(parts).alias("_part"))
+    return cut.select(*keep, F.explode(F.regexp_extract_all("_part", F.lit("(?=(..))"), F.lit(1))).alias("pair"))
 
 
 def train(samples: DataFrame) -> DataFrame:
@@ -86,31 +92,41 @@ def train(samples: DataFrame) -> DataFrame:
     return samples.sparkSession.createDataFrame(rows, "pair string, ratio double")
 
 
+def _free(assigned: Column) -> Column:
+    """The ``strings`` that no assignment overlaps."""
+    ends = F.transform(assigned, lambda a: a["end"])
+
+    def untouched(ends: Column) -> Column:
+        first = lambda s: F.get(assigned, count_up_to(ends, s["start"]))
+        return F.filter("strings", lambda s: F.coalesce(first(s)["start"] >= s["end"], F.lit(True)))
+
+    return once(ends, untouched)
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``spans`` (what the patterns find) and ``model_spans`` (what only
     the models find: ``start``, ``end``) of every row.
 
-    Null and empty texts have none. Rows that share a ``doc_id`` keep their own
-    pattern spans and share their model spans.
+    Null and empty texts have none. Every row is scanned by itself, also where ids are null or repeated.
     """
     prepare_session(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    found = kept(docs.select("doc_id", pattern_spans(text).alias("spans"), matches(text, CANDIDATE).alias("strings")))
-    free = F.filter(
-        "strings", lambda s: ~F.exists("spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    )
-    others = found.select("doc_id", F.inline(free)).withColumn("value", F.regexp_replace("value", UUID, "-"))
+    row = F.monotonically_increasing_id().alias("row")
+    found = kept(docs.select(row, "doc_id", pattern_spans(text).alias("spans"), matches(text, CANDIDATE).alias("strings")))
+    # Access keys and hexadecimal strings lie within one candidate, assignments may reach over its ends.
+    others = found.select("row", F.inline(once(F.filter("spans", lambda s: s["kind"] == "assign"), _free))).where(~F.col("value").rlike(f"{ACCESS}|{HEX}"))
+    others = others.withColumn("value", F.regexp_replace("value", UUID, "-"))
     known = found.select(F.explode("spans.value").alias("value")).withColumn("is_random", F.lit(True))
     # The value of an assignment stands after its sign; the other kinds are values throughout.
     values = known.select(F.regexp_extract("value", r"([A-Za-z0-9+/_.-]+=*)$", 1).alias("value"), "is_random")
     # Nearly all random strings of this length have digits between their letters.
-    ordinary = others.where(F.col("value").rlike(ORDINARY)).select("value", F.lit(False))
+    ordinary = others.where(F.col("value").rlike("[A-Za-z0-9]") & ~F.col("value").rlike(UNUSUAL)).select("value", F.lit(False))
     ratios = train(values.union(ordinary))
-    scored = character_pairs(others.distinct(), "value", "doc_id", "start", "end").join(F.broadcast(ratios), "pair")
-    secret = scored.groupBy("doc_id", "start", "end").agg(F.sum("ratio").alias("ratio")).where(F.col("ratio") >= MIN_RATIO)
-    per_doc = secret.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("model_spans"))
+    scored = character_pairs(others, "value", "row", "start", "end").join(F.broadcast(ratios), "pair")
+    secret = scored.groupBy("row", "start", "end").agg(F.sum("ratio").alias("ratio")).where(F.col("ratio") >= MIN_RATIO)
+    per_row = secret.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("model_spans"))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return found.join(per_doc, "doc_id", "left").select("doc_id", "spans", F.coalesce("model_spans", none).alias("model_spans"))
+    return found.join(per_row, "row", "left").select("doc_id", "spans", F.coalesce("model_spans", none).alias("model_spans"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
