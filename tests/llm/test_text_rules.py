@@ -107,6 +107,26 @@ def test_rare_unwanted_pages_among_many(spark):
     assert all(found[i] == "block" for i in [*range(100, 130), *range(200, 230)]) and found[1000] == found[1001] == "allow"
 
 
+def test_many_shared_path_parts(spark):
+    """Blocked and allowed pages share a path of 40 parts, each page but for one of them. Only with
+    the word of another part does the path mean a blocked page."""
+    parts = [f"part{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40)]
+    path = lambda i: "/".join(p for k, p in enumerate(parts) if k != i % 50)
+    rows = [(i, f"http://a{i}-casino.net/{path(i)}/prize") for i in range(60)]
+    rows += [(100 + i, f"http://b{i}.net/{path(i)}/other") for i in range(60)] + [(200 + i, f"http://b{i}.net/prize") for i in range(60)]
+    rows += [(300, f"http://c.net/{path(41)}/prize"), (301, f"http://c.net/{path(41)}/other")]
+    found = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert {i for i, verdict in found.items() if verdict == "block"} == {*range(60), 300}
+
+
+def test_labelled_pages(spark):
+    """Labels from a table: they block their own pages and those like them."""
+    rows = [(i, f"http://lucky{i % 2}.net/win/{i}") for i in range(40)] + [(100 + i, f"http://calm.net/en/{i}") for i in range(40)]
+    labels = spark.createDataFrame([(i, i < 100) for i, _ in rows if i % 100 < 30] + [(105, True), (None, True), (106, None)], "page_id long, blocked boolean")
+    found = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), labels=labels).collect()}
+    assert {i for i, verdict in found.items() if verdict == "block"} == {*range(40), 105}
+
+
 def luhn(digits: str) -> bool:
     values = [int(c) for c in reversed(digits)]
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
