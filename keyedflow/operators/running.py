@@ -54,11 +54,16 @@ def stage(data: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(data.sparkSession)
     staged = data.checkpoint(eager=True)
-    if _STAGED.get() is not None:
-        _STAGED.get().append(staged._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    note_staged(staged._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
     return staged
 
 
+def note_staged(folder: str) -> None:
+    """Let the innermost ``staged_rows_removed`` block remove ``folder``, which a job has made."""
+    if _STAGED.get() is not None:
+        _STAGED.get().append(folder)
+
+
 # Folders staged by the jobs of the innermost ``staged_rows_removed`` block.
 _STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
