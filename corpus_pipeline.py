@@ -7,6 +7,7 @@ the next one reads, so a stage can be run again without those before it.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from keyedflow.llm.packing import pack_documents
 from keyedflow.llm.passages import remove_repeated_passages
 from keyedflow.llm.pseudonyms import pseudonymize
 from keyedflow.llm.quality import passing
+from keyedflow.operators.running import staged_rows_removed
 
 SEQUENCE_TOKENS = 2048
 
@@ -50,8 +52,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data. The key comes from the
-    environment variable PSEUDONYM_KEY."""
-    return _measured(pseudonymize(docs, os.environ.get("PSEUDONYM_KEY", "documents")), docs)
+    environment variable PSEUDONYM_KEY. Without it every run draws a key of its own and
+    keeps it nowhere, so that nobody can undo its pseudonyms or link them to another run's."""
+    return _measured(pseudonymize(docs, os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)), docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,11 +79,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``. The stages' tables stay below
-    the cluster's checkpoint folder, in a folder of their own for each run."""
+    the cluster's checkpoint folder, in a folder of their own for each run; what a stage
+    wrote on the way is removed."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     folder = job_folder(spark, "corpus", fresh=True)
     for name, stage in STAGES:
         path = f"{folder}/{name.replace(' ', '-')}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with staged_rows_removed(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
