@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyedflow.config import ensure_checkpoint_dir, job_folder, prepare_session
+from keyedflow.config import job_folder, prepare_session
+from keyedflow.operators.running import note_staged, stage
 
 BATCH_ROWS = 5_000
 BATCH_BYTES = 16 * 1024 * 1024
@@ -23,9 +24,9 @@ def kept(data: DataFrame) -> DataFrame:
     """The rows written once to the cluster's checkpoint folder.
 
     Later steps read them there: the work before is not repeated, and the loss
-    of an executor does not undo it."""
-    ensure_checkpoint_dir(data.sparkSession)
-    return data.checkpoint(eager=True)
+    of an executor does not undo it. Inside ``staged_rows_removed`` they go once the
+    result is written."""
+    return stage(data)
 
 
 def written(data: DataFrame, **options: str) -> DataFrame:
@@ -33,6 +34,7 @@ def written(data: DataFrame, **options: str) -> DataFrame:
     hold texts or token ids: these are compressed, and a later step reads only the
     columns it needs."""
     path = job_folder(data.sparkSession, "tables", fresh=True)
+    note_staged(path)
     data.write.options(**options).parquet(path)
     return data.sparkSession.read.schema(data.schema).parquet(path)
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import corpus_pipeline
 
+from keyedflow.config import checkpoint_root
+
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
@@ -50,3 +53,21 @@ def test_stages(spark):
     assert cut[3].split() == _prose(3, 100) and cut[1].split() == copy
     last = {r[0]: r[1] for r in found["personal data"]}
     assert "someone@example.com" not in last[4] and "@mail.invalid" in last[4] and last[3] == cut[3]
+
+
+def test_run(spark, tmp_path, tokenizers_dir):
+    """All stages, from a folder of documents to packed sequences. Only the stages' tables stay."""
+    files = lambda: {os.path.join(at, f) for at, _, names in os.walk(checkpoint_root(spark)) for f in names}
+    texts = [(i, " ".join(_prose(i, 60 + 40 * i))) for i in range(30)] + [(50, None), (51, "short")]
+    docs = spark.createDataFrame([(i, t, "en", "web", t and len(t)) for i, t in texts], COLUMNS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    before = files()
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    left = {f[len(checkpoint_root(spark)) :].split("/")[1] for f in files() - before}
+    assert left == {"corpus"}
+    assert {r["doc_id"] for r in packed} == set(range(30))
+    filled = {}
+    for r in sorted(packed, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == filled.get(r["sequence_id"], 0)
+        filled[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(filled.values()) <= corpus_pipeline.SEQUENCE_TOKENS and len(filled) <= sum(filled.values()) / 1_800 + 1
