@@ -10,7 +10,8 @@ repeats. All their words go, in every copy.
 
 Documents are dealt to buckets of bounded text size. What a bucket sends out is
 its sorted distinct 64-bit hashes, cut by value into ranges of which each goes to
-one task; the answer is one bit for each hash. A passage found in a third of all
+one task; the answer is one bit for each hash. There are as few ranges as the memory of a
+task allows, since a bucket writes to each of them. A passage found in a third of all
 documents therefore reaches a task once for each bucket, not once for each copy.
 """
 
@@ -33,6 +34,10 @@ from keyedflow.llm.words import words
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 BUCKET_BYTES = 16 * 1024 * 1024
+#: Buckets whose anchors, and whose windows around seeds, fit into one range of hashes.
+ANCHOR_BUCKETS, WINDOW_BUCKETS = 32, 4
+#: Ranges that a small collection is cut into, for the sake of parallel work.
+LEAST_RANGES = 64
 MULTIPLIER = 0x9E3779B97F4A7C15
 WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
@@ -85,6 +90,10 @@ def _near(at: np.ndarray, n_windows: int, reach: int) -> np.ndarray:
     return np.cumsum(change)[:n_windows] > 0
 
 
+def _ranges(n_buckets: int, buckets_each: int) -> int:
+    return max(min(n_buckets, LEAST_RANGES), -(-n_buckets // buckets_each))
+
+
 def _outgoing(bucket: int, hashes: list[np.ndarray], ranges: int) -> pa.Table:
     """A bucket's distinct hashes, cut into ranges by value."""
     values, counts = np.unique(np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), return_counts=True)
@@ -184,13 +193,13 @@ def remove_repeated_passages(
 
     def send_anchors(group: tuple, rows: pa.Table) -> pa.Table:
         _, anchors = prepared(rows)
-        return _outgoing(group[0].as_py(), [grams for _, grams in anchors], n_buckets)
+        return _outgoing(group[0].as_py(), [grams for _, grams in anchors], _ranges(n_buckets, ANCHOR_BUCKETS))
 
     def send_windows(group: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, anchors = prepared(rows)
         seeds = _repeated([grams for _, grams in anchors], answers, 1)
         around = [w[near] for w, near in extended(hashes, anchors, seeds) if w is not None]
-        return _outgoing(group[0].as_py(), around, n_buckets)
+        return _outgoing(group[0].as_py(), around, _ranges(n_buckets, WINDOW_BUCKETS))
 
     def remove(rows: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, anchors = prepared(rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -127,3 +128,30 @@ def test_similar_documents_include_copies(spark, rows, tmp_path):
     expected = {(a, classes[b], apart(a, b)) for a in texts if a % 50 == 0 for b in texts if a != b and apart(a, b) <= 3}
     assert {(50, 10, 0), (100, 10, 0), (200, 1, 0)} <= expected
     assert sorted(tuple(r) for r in found if r["distance"] is not None) == sorted(expected)
+
+
+def test_fewer_ranges_than_buckets(spark, docs, rows, monkeypatch):
+    """Many small buckets send their hashes to few ranges, with the same result."""
+    plain = {tuple(r) for r in passages.remove_repeated_passages(docs).select("doc_id", "text", "n_removed").collect()}
+    monkeypatch.setattr(passages, "LEAST_RANGES", 2)
+    cut = passages.remove_repeated_passages(docs, bucket_bytes=20_000)
+    assert {tuple(r) for r in cut.select("doc_id", "text", "n_removed").collect()} == plain and any(r[2] for r in plain)
+    assert passages._ranges(10_000, passages.ANCHOR_BUCKETS) == 313
+
+
+def test_fingerprints_by_hand(spark, docs, rows):
+    """Every pair of neighbouring words votes with the length of its first word."""
+
+    def expected(text: str | None) -> int:
+        words = [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+        votes = [0] * 64
+        for i, word in enumerate(words):
+            seed = xxhash.xxh64_intdigest(word.encode(), 42)
+            seed = xxhash.xxh64_intdigest(words[i + 1].encode(), seed) if i + 1 < len(words) else seed
+            for bit in range(64):
+                votes[bit] += len(word) * (1 if seed >> bit & 1 else -1)
+        value = sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
+        return value - (1 << 64) if value >> 63 else value
+
+    found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint(docs, ["doc_id"]).collect()}
+    assert found == {r[0]: expected(r[1]) for r in rows}

@@ -182,6 +182,30 @@ def test_forms_of_phone_numbers_and_dates(spark):
     assert int(found[9][0][:2]) > 12 and found[12][0][:10] == found[13][0] and found[99][1] == 0
 
 
+def test_pseudonyms_by_hand(spark):
+    """Phone numbers and network addresses, made up for the test, against the Feistel network in plain Python."""
+
+    def permuted(value: int, left: int, right: int, kind: str) -> int:
+        def mixed(half: int, round_: int, size: int) -> int:
+            text = f"key|{kind}|{left}|{right}|{round_}|{half}"
+            return int(hashlib.sha256(text.encode()).hexdigest()[:15], 16) % size
+
+        l, r = divmod(value, right)
+        for n in range(1, pseudonyms.ROUNDS + 1):
+            r = (r + mixed(l, n, right)) % right
+            l = (l + mixed(r, n + pseudonyms.ROUNDS, left)) % left
+        return l * right + r
+
+    phones = [f"+1 201555{n:04d}" for n in range(40)]
+    addresses = [(10 << 24) + 977 * n for n in range(40)]
+    dotted = lambda n: ".".join(str(n >> s & 255) for s in (24, 16, 8, 0))
+    rows = [(i, f"{p} {dotted(a)}") for i, (p, a) in enumerate(zip(phones, addresses))]
+    for row in pseudonyms.pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect():
+        digits, address = phones[row["doc_id"]][3:], addresses[row["doc_id"]]
+        phone = f"{permuted(int(digits), 10**5, 10**5, 'phone'):010d}"
+        assert row["text"] == f"+1 {phone} {dotted(permuted(address, 1 << 16, 1 << 16, 'address'))}"
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
