@@ -1,16 +1,18 @@
 """Running aggregates: one output row per input record (a changelog).
 
-A running count or sum per key is a prefix sum in a per-key order. A window
+A running count, sum or other reduction per key is a prefix scan in a per-key order. A window
 partitioned by the key alone would put every record of a hot key into one task,
 so the order is cut into buckets (ranges of the first order column) and the
 window is partitioned by (key, bucket):
 
-1. rows are shuffled once by (key, bucket) and sorted by the order; a running
-   sum inside the bucket is computed there, and the result is checkpointed;
-2. the bucket totals (one row per key and bucket, combined map-side) get a
-   running sum over the buckets of the key, which is a small table;
-3. each row adds the total of all earlier buckets of its key, in a join with that
-   table.
+1. rows are shuffled once by (key, bucket) and sorted by the order; the values inside
+   the bucket are reduced up to each row there, and the result is checkpointed;
+2. the buckets' results (one row per key and bucket) are reduced up to each bucket
+   of the key, which is a small table;
+3. each row joins its own result with that of all earlier buckets of its key, from
+   that table.
+
+Without a key there is one order for all rows, cut into buckets all the same.
 
 Copies of a record (equal in the copy columns) sort next to each other, so they
 are recognised in the same window and counted once, without a separate shuffle.
@@ -18,9 +20,10 @@ are recognised in the same window and counted once, without a separate shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -89,36 +92,98 @@ def with_bucket(rows: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
     return data.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, BUCKET]]))
 
 
-def running_total(
+def _same(result: Column) -> Column:
+    return result
+
+
+@dataclass(frozen=True)
+class Reducer:
+    """A way to reduce values that can be done in parts.
+
+    ``within`` aggregates values and ``across`` the results of parts, in their order; ``finish`` and
+    ``finish_across`` turn what these give into results. ``join`` puts two results
+    together, the earlier one first. Null results are those of no values and are never
+    joined. Set ``ordered`` if the order of values matters."""
+
+    within: Callable[[Column], Column]
+    across: Callable[[Column], Column]
+    join: Callable[[Column, Column], Column]
+    ordered: bool = False
+    finish: Callable[[Column], Column] = _same
+    finish_across: Callable[[Column], Column] = _same
+
+
+def _first(values: Column) -> Column:
+    return F.first(values, ignorenulls=True)
+
+
+TOTAL = Reducer(F.sum, F.sum, lambda a, b: a + b)
+GREATEST = Reducer(F.max, F.max, F.greatest)
+LEAST = Reducer(F.min, F.min, F.least)
+FIRST = Reducer(_first, _first, lambda a, b: a, ordered=True)
+LIST = Reducer(F.collect_list, F.collect_list, F.concat, ordered=True, finish_across=F.flatten)
+
+
+def reducing(join: Callable[[Column, Column], Column]) -> Reducer:
+    """A reducer from an associative function of two values, for reductions that Spark has
+    no aggregate for. Every row reduces the values of its bucket anew, so keep buckets small."""
+
+    def folded(values: Column) -> Column:
+        return F.aggregate(F.slice(values, F.lit(2), F.size(values)), F.get(values, 0), join)
+
+    return Reducer(F.collect_list, F.collect_list, join, ordered=True, finish=folded, finish_across=folded)
+
+
+def running(
     rows: DataFrame,
     keys: list[str],
     order: list[str],
     bucket: Column,
-    amount: Column | None = None,
-    out: str = "count",
+    results: dict[str, tuple[Reducer, Column]],
     copy_cols: list[str] | None = None,
 ) -> DataFrame:
-    """Add ``out``: the sum of ``amount`` (1 when None) over the rows of the same
-    key up to and including this row, in ``order``.
+    """Add a column for each of ``results``: its values over the rows of the same key up to
+    and including this row, in ``order``, reduced.
 
     ``bucket`` must not decrease along ``order`` within a key (for example the
     minute of a timestamp that leads the order, or a range of offsets).
     ``copy_cols`` name the columns equal for copies of a record; copies are
-    dropped. ``order`` must end with those columns so that it is total.
-    The sum is BIGINT.
+    dropped. ``order`` must end with those columns so that it is total. ``keys`` may be empty.
     """
-    amount = F.lit(1) if amount is None else amount
-    data = with_bucket(rows, keys, bucket).withColumn("_amount", amount.cast("bigint"))
+    data = with_bucket(rows, keys, bucket).withColumns({f"_value_{out}": value for out, (_, value) in results.items()})
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     if copy_cols:
         data = data.withColumn("_copy", repeats_previous(within, copy_cols)).where(~F.col("_copy")).drop("_copy")
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    data = stage(data.withColumn("_local", F.sum("_amount").over(running)))
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    data = stage(data.withColumns({f"_local_{out}": r.finish(r.within(F.col(f"_value_{out}")).over(so_far)) for out, (r, _) in results.items()}))
+
+    def of_bucket(out: str, reducer: Reducer) -> Column:
+        if reducer.ordered:  # the result at the bucket's last row
+            return F.max_by(f"_local_{out}", F.struct(*order))
+        return reducer.finish(reducer.within(F.col(f"_value_{out}")))
 
-    totals = data.groupBy(*keys, BUCKET).agg(F.sum("_amount").alias("_bucket_total"))
+    parts = data.groupBy(*keys, BUCKET).agg(*[of_bucket(out, r).alias(f"_part_{out}") for out, (r, _) in results.items()])
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *keys, BUCKET, F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_carry")
-    )
+    # Aggregates that give a value for no rows, such as lists, must not do so for the first bucket.
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(BUCKET)) == 1
+    before = {out: r.finish_across(r.across(F.col(f"_part_{out}")).over(earlier)) for out, (r, _) in results.items()}
+    carry = parts.select(*keys, BUCKET, *[F.when(~first, found).alias(f"_carry_{out}") for out, found in before.items()])
     joined = join_per_bucket(data, carry, keys)
-    return joined.withColumn(out, F.col("_local") + F.col("_carry")).drop(BUCKET, "_amount", "_local", "_carry")
+    for out, (reducer, _) in results.items():
+        before, own = F.col(f"_carry_{out}"), F.col(f"_local_{out}")
+        joined = joined.withColumn(out, F.when(before.isNull(), own).when(own.isNull(), before).otherwise(reducer.join(before, own)))
+    return joined.drop(BUCKET, *[f"_{part}_{out}" for out in results for part in ("value", "local", "carry")])
+
+
+def running_total(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    bucket: Column,
+    amount: Column | None = None,
+    out: str = "count",
+    copy_cols: list[str] | None = None,
+) -> DataFrame:
+    """Add ``out``: the running sum of ``amount`` (1 when None), as BIGINT. See ``running``."""
+    amount = F.lit(1) if amount is None else amount
+    return running(rows, keys, order, bucket, {out: (TOTAL, amount.cast("bigint"))}, copy_cols)

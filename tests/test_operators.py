@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.operators.asof import latest_before
 from keyedflow.operators.interval import interval_join
 from keyedflow.operators.routing import route
-from keyedflow.operators.running import running_total
+from keyedflow.operators.running import FIRST, GREATEST, LIST, reducing, running, running_total
 
 
 def test_running_total_hot_key_many_buckets(spark):
@@ -33,6 +35,26 @@ def test_running_total_hot_key_many_buckets(spark):
     assert actual == expected
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_any_reducer(spark, keys):
+    """Greatest, first, list and a product, per key and along one order of all rows."""
+    rnd = random.Random(8)
+    rows = [(f"k{rnd.randrange(3)}", i // 2, i, rnd.choice([None, *range(-4, 5)])) for i in range(400)]
+    df = spark.createDataFrame(rows + rows[5:8], "key string, t long, seq long, v long").repartition(5)
+    product = reducing(lambda a, b: (a * b) % 1009)
+    results = {"top": GREATEST, "first": FIRST, "all": LIST, "product": product}
+    got = running(df, keys, ["t", "seq"], F.floor(F.col("t") / 9), {n: (r, F.col("v")) for n, r in results.items()}, copy_cols=["seq"])
+    seen, expected = defaultdict(list), {}
+    for key, _, seq, v in rows:
+        own = seen[key if keys else None]
+        own += [] if v is None else [v]
+        result = own[0] if own else None
+        for x in own[1:]:
+            result = int(math.fmod(result * x, 1009))
+        expected[seq] = (max(own, default=None), own[0] if own else None, [*own], result)
+    assert {r["seq"]: (r["top"], r["first"], r["all"], r["product"]) for r in got.collect()} == expected and got.count() == len(rows)
+
+
 def test_latest_before_interleaved_with_deletes(spark):
     # (key, time, side, seq, is_table, value); side 0 is the table side
     rows = [
