@@ -489,17 +489,33 @@ def account_state_history(spark: SparkSession, data_dir: str, bucket_seconds: in
     )
 
 
-def user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
+def user_sessions(
+    spark: SparkSession, data_dir: str, gap_ms: int = 1_800_000, bucket_seconds: int = HISTORY_BUCKET_SECONDS
+) -> DataFrame:
     """Visits: a user's page views, each at most ``gap_ms`` after the one before,
-    with their number, times, entry page and exit page."""
+    with their number, times, entry page and exit page.
+
+    Visits are found within slices of time first, so that the views of one user spread over
+    many tasks. Those that touch across a border are then joined; a user has few of
+    them in a slice, since the gap lies between any two."""
     rows = views(spark, data_dir).where(F.col("user").isNotNull()).withColumn("time", epoch_millis(F.col("time_ms")))
     rows = drop_copies(rows.where(F.col("time").isNotNull()).select("partition", "offset", "user", "page", "time"))
-    place = F.struct("time", "partition", "offset")
-    visits = rows.groupBy("user", F.session_window("time", f"{gap_ms} milliseconds").alias("w")).agg(
-        F.min("time").alias("session_start"),
-        F.max("time").alias("session_end"),
-        F.count(F.lit(1)).alias("views"),
-        F.min_by("page", place).alias("entry_page"),
-        F.max_by("page", place).alias("exit_page"),
+    view = F.struct("time", "partition", "offset", "page")
+    window = F.session_window("time", f"{gap_ms} milliseconds").alias("w")
+    parts = rows.groupBy("user", time_bucket(F.col("time"), bucket_seconds).alias("slice"), window).agg(
+        F.min(view).alias("entry"), F.max(view).alias("exit"), F.count(F.lit(1)).alias("views")
+    )
+    in_order = Window.partitionBy("user").orderBy("entry")
+    pause = F.unix_millis("entry.time") - F.unix_millis(F.lag("exit.time").over(in_order))
+    numbered = parts.withColumn("begins", F.coalesce(pause > gap_ms, F.lit(True)).cast("int"))
+    visits = numbered.withColumn("visit", F.sum("begins").over(in_order)).groupBy("user", "visit").agg(
+        F.min("entry").alias("entry"), F.max("exit").alias("exit"), F.sum("views").alias("views")
+    )
+    return visits.select(
+        "user",
+        F.col("entry.time").alias("session_start"),
+        F.col("exit.time").alias("session_end"),
+        "views",
+        F.col("entry.page").alias("entry_page"),
+        F.col("exit.page").alias("exit_page"),
     )
-    return visits.drop("w")
