@@ -16,14 +16,14 @@ from keyedflow.config import job_folder
 from keyedflow.functions.binary import int32_be
 from keyedflow.functions.text import split_on_space
 from keyedflow.functions.time import epoch_millis, utc_date
-from keyedflow.plans.accounts import change_fields, view_fields
+from keyedflow.plans.accounts import change_fields, view_fields, view_lists_final
 from keyedflow.plans.articles import site_branch
 from keyedflow.plans.clicks import click_fields
 from keyedflow.sources.feed import articles
 from keyedflow.sources.sinks import view_name
 from keyedflow.sources.topics import RECORD_ID
-from keyedflow.streaming import state as st
-from keyedflow.streaming.sinks import batch_log_writer, compact_when_due, current_table, run, start
+from keyedflow.streaming.lookups import lookup_writer
+from keyedflow.streaming.sinks import current_table, read_batches, run, start, table_writer, write_batch
 from keyedflow.streaming.sources import drop_stream_copies, feed_stream, topic_stream
 
 # Lateness limit of windowed counts and stream joins.
@@ -34,25 +34,40 @@ def _run_dir(spark: SparkSession, name: str, run_dir: str | None) -> str:
     return run_dir or job_folder(spark, "streams", name, fresh=True)
 
 
-def _kept(spark, rows: DataFrame, name: str, run_dir: str | None, keys: list[str], mode: str = "update") -> DataFrame:
+def _start_kept(spark, rows: DataFrame, name: str, folder: str, keys: list[str], order: list[str] | None = None, final=None, mode="update"):
+    """Start ``rows`` into a kept table. Its view is there at once and follows every batch; ``final`` is
+    what it shows of the table. Returns the query and a function that reads the table."""
+    path, schema = f"{folder}/{name}", rows.schema
+    write = table_writer(path, keys, order)
+
+    def table() -> DataFrame:
+        found = current_table(spark, path, schema, keys, order)
+        return final(found) if final else found
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        table().createOrReplaceTempView(view_name(name))
+
+    table().createOrReplaceTempView(view_name(name))
+    return start(rows.writeStream.outputMode(mode).foreachBatch(update), f"{folder}/_checkpoint"), table
+
+
+def _kept(spark, rows: DataFrame, name: str, run_dir: str | None, keys: list[str]) -> DataFrame:
     """Run ``rows`` (a streaming aggregate) into a kept table and return it."""
-    folder = _run_dir(spark, name, run_dir)
-    schema: StructType = rows.schema
-    writer = rows.writeStream.outputMode(mode).foreachBatch(batch_log_writer(f"{folder}/{name}"))
-    run(writer, f"{folder}/_checkpoint")
-    compact_when_due(spark, f"{folder}/{name}", schema, keys)
-    table = current_table(spark, f"{folder}/{name}", schema, keys)
-    table.createOrReplaceTempView(view_name(name))
-    return table
+    query, table = _start_kept(spark, rows, name, _run_dir(spark, name, run_dir), keys)
+    query.awaitTermination()
+    return table()
+
+
+def _append_writer(rows: DataFrame, path: str, partition_by: list[str] | None = None):
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def _appended(spark, rows: DataFrame, name: str, run_dir: str | None, partition_by: list[str] | None = None) -> DataFrame:
     """Run ``rows`` into an exactly-once parquet folder and return its content."""
     folder = _run_dir(spark, name, run_dir)
-    writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/{name}")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    run(writer, f"{folder}/_checkpoint")
+    run(_append_writer(rows, f"{folder}/{name}", partition_by), f"{folder}/_checkpoint")
     return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
@@ -94,13 +109,16 @@ def total_price_per_site_stream(spark: SparkSession, data_dir: str, run_dir: str
     bad = records.where(F.octet_length("value") != 4).select(
         "partition", "offset", F.col("key").cast("string").alias("key"), "value", F.lit("value is not 4 bytes").alias("reason")
     )
-    _appended(spark, bad, "quarantine", folder + "/quarantine")
+    quarantine = start(_append_writer(bad, f"{folder}/quarantine/quarantine"), f"{folder}/quarantine/_checkpoint")
     totals = (
         records.where(F.octet_length("value") == 4)
         .groupBy(F.col("key").cast("string").alias("key"))
         .agg(F.sum(int32_be(F.col("value")).cast("bigint")).alias("total"))
     )
-    return _kept(spark, totals, "total-price-per-site", folder, ["key"])
+    query, table = _start_kept(spark, totals, "total-price-per-site", folder, ["key"])
+    query.awaitTermination()
+    quarantine.awaitTermination()
+    return table()
 
 
 # ---- click events --------------------------------------------------------------------------
@@ -171,50 +189,42 @@ def _changes_stream(spark, data_dir):
     return change_fields(rows).where(F.col("user").isNotNull() & (F.col("tombstone") | F.col("state").isNotNull()))
 
 
-def _merged(views: DataFrame, changes: DataFrame, view_side: int, closures_only: bool = False) -> DataFrame:
-    cols = ["user", "ts_us", "side", "partition", "offset", "page", "state", "tombstone"]
-    v = views.select(
-        "user",
-        F.unix_micros("timestamp").alias("ts_us"),
-        F.lit(view_side).alias("side"),
-        "partition",
-        "offset",
-        "page",
-        F.lit(None).cast("string").alias("state"),
-        F.lit(False).alias("tombstone"),
-    )
-    c = changes.where(F.col("state") == "closed") if closures_only else changes
-    c = c.select(
-        "user",
-        F.unix_micros("timestamp").alias("ts_us"),
-        F.lit(1 - view_side).alias("side"),
-        "partition",
-        "offset",
-        F.lit(None).cast("string").alias("page"),
-        "state",
-        "tombstone",
-    )
-    return v.select(*cols).unionByName(c.select(*cols))
+def _merged(table: DataFrame, lookup, events: DataFrame, *columns: str) -> DataFrame:
+    """Records of both topics by user, in the layout of ``lookup_writer``; those of the table come first at ties."""
+    place = ["user", "timestamp", "partition", "offset"]
+    of_table = table.select(*place, F.lit(0).alias("side"), F.lit(True).alias("is_table"), lookup.alias("lookup"))
+    of_events = events.select(*place, F.lit(1).alias("side"), F.lit(False).alias("is_table"), *columns)
+    return of_table.unionByName(of_events, allowMissingColumns=True)
+
+
+def _looked_up(spark, merged: DataFrame, name: str, run_dir: str | None, columns: list, schema: str) -> DataFrame:
+    """Run a lookup of events in a table that is kept across batches; returns the events that found something."""
+    folder = _run_dir(spark, name, run_dir)
+    path = f"{folder}/{name}"
+    run(merged.writeStream.foreachBatch(lookup_writer(path, f"{folder}/_latest", columns)), f"{folder}/_checkpoint")
+    return read_batches(spark, path, StructType.fromDDL(schema)).drop("batch_id")
 
 
 def enrich_with_state_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Tag page views with the account state current at arrival, both topics
     streaming; the latest state per user is kept across batches."""
-    merged = _merged(_views_stream(spark, data_dir), _changes_stream(spark, data_dir), view_side=1)
-    out = merged.groupBy("user").applyInPandasWithState(
-        st.enrich_views, st.ENRICH_OUTPUT, st.ENRICH_STATE, "append", "NoTimeout"
-    )
-    return _appended(spark, out, "user-events-with-accountstate", run_dir)
+    # A tombstone deletes the state: users without one find a null.
+    state = F.struct(F.when(~F.col("tombstone"), F.col("state")).alias("found"))
+    merged = _merged(_changes_stream(spark, data_dir), state, _views_stream(spark, data_dir), "page")
+    found = F.col("found")
+    columns = ["partition", "offset", "user", "page", found.alias("state"), F.concat_ws("-", "page", found).alias("value")]
+    schema = "partition int, offset long, user string, page string, state string, value string"
+    return _looked_up(spark, merged, "user-events-with-accountstate", run_dir, columns, schema)
 
 
 def last_page_before_close_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Emit the last viewed page at each account closure, both topics streaming;
     the last page per user is kept across batches."""
-    merged = _merged(_views_stream(spark, data_dir), _changes_stream(spark, data_dir), view_side=0, closures_only=True)
-    out = merged.groupBy("user").applyInPandasWithState(
-        st.last_page_at_close, st.CLOSE_OUTPUT, st.CLOSE_STATE, "append", "NoTimeout"
-    )
-    return _appended(spark, out, "account-cancellation-last-visited-page", run_dir)
+    closures = _changes_stream(spark, data_dir).where(F.col("state") == "closed")
+    merged = _merged(_views_stream(spark, data_dir), F.struct(F.col("page").alias("found")), closures)
+    columns = ["partition", "offset", "user", F.col("found").alias("page")]
+    schema = "partition int, offset long, user string, page string"
+    return _looked_up(spark, merged, "account-cancellation-last-visited-page", run_dir, columns, schema)
 
 
 def _pairs_stream(spark, data_dir, tolerance_ms: int, lateness: str):
@@ -278,48 +288,39 @@ def views_near_state_change_stream(
 def view_lists_near_state_change_stream(
     spark: SparkSession, data_dir: str, run_dir: str | None = None, tolerance_ms: int = 1000, lateness: str = LATENESS
 ) -> DataFrame:
-    """Keep per state-change page lists current in a kept table keyed by list key."""
-    pairs = _pairs_stream(spark, data_dir, tolerance_ms, lateness).withColumn(
-        "list_key", F.concat_ws("-", F.col("user"), F.col("state"), F.col("state_timestamp").cast("string"))
-    )
-    lists = pairs.select(
-        "list_key", "state", "state_timestamp", "page", "page_timestamp", "view_partition", "view_offset",
-        "change_partition", "change_offset", "change_time",
-    )
-    out = lists.groupBy("list_key").applyInPandasWithState(
-        st.grow_page_list, st.LIST_OUTPUT, st.LIST_STATE, "append", "EventTimeTimeout"
-    )
-    return _kept(spark, out, "account-state-coinciding-pageslist", run_dir, ["list_key"], mode="append")
+    """Keep per state-change page lists current in a table keyed by list key.
+
+    What is kept are the pairs: a batch adds its own, however long the lists are, and
+    the table puts the lists together when it is read."""
+    name = "account-state-coinciding-pageslist"
+    folder = _run_dir(spark, name, run_dir)
+    pairs = _pairs_stream(spark, data_dir, tolerance_ms, lateness).select(*PAIR_COLUMNS)
+    lists = lambda: view_lists_final(read_batches(spark, f"{folder}/{name}", pairs.schema))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{folder}/{name}", batch_id)
+        lists().createOrReplaceTempView(view_name(name))
+
+    lists().createOrReplaceTempView(view_name(name))
+    run(pairs.writeStream.foreachBatch(add), f"{folder}/_checkpoint")
+    return lists()
 
 
 def account_state_upsert(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Merge account changes into a current-state table batch after batch.
 
-    Each batch writes its per-user winners (highest offset) as its own log
-    partition; the table takes, per user, the record with the highest offset
-    over all batches, so an older record never overwrites a newer one whatever
-    order batches arrive in, and a replayed batch replaces its own partition.
-    A winning tombstone deletes the user.
+    Each batch adds its per-user winners (highest offset); the table takes, per user, the record with
+    the highest offset over all batches, so an older record never overwrites a newer one whatever
+    order batches arrive in. A winning tombstone deletes the user.
     """
-    folder = _run_dir(spark, "account-state", run_dir)
     changes = change_fields(topic_stream(spark, data_dir, "account_changes")).where(
         F.col("user").isNotNull() & (F.col("tombstone") | F.col("is_object"))
     ).select("user", "state", F.col("time_ms").alias("state_timestamp"), "partition", "offset", "tombstone")
-    schema = changes.schema
-    log_path = f"{folder}/account-state"
-    write_log = batch_log_writer(log_path)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        cols = [c for c in batch.columns if c != "user"]
-        winners = batch.groupBy("user").agg(
-            F.max_by(F.struct(*cols), F.struct(F.col("offset"), F.col("partition"))).alias("_w")
-        ).select("user", "_w.*")
-        write_log(winners, batch_id)
-
-    run(changes.writeStream.foreachBatch(merge_batch), f"{folder}/_checkpoint")
-    compact_when_due(spark, log_path, schema, ["user"], order=["offset", "partition"])
-    table = current_table(spark, log_path, schema, ["user"], order=["offset", "partition"])
-    return table.where(~F.col("tombstone")).select("user", "state", "state_timestamp", "partition", "offset")
+    present = lambda table: table.where(~F.col("tombstone")).drop("tombstone")
+    folder = _run_dir(spark, "account-state", run_dir)
+    query, table = _start_kept(spark, changes, "account-state", folder, ["user"], ["offset", "partition"], present, mode="append")
+    query.awaitTermination()
+    return table()
 
 
 # ---- landing topics as typed tables ------------------------------------------------------------

@@ -1,16 +1,15 @@
-"""Stream sinks: exactly-once file outputs and kept tables updated per batch.
-
-A kept table is written as a log partitioned by micro-batch id. A batch replayed
-after a failure is computed and written again, as a new attempt beside the first;
-readers take the newest complete attempt of each batch, so nothing counts twice
-and a half-written attempt counts not at all. Reading the table takes, per key, the row of the latest batch (or the row with the
-highest ordering value, for merges whose winner is decided by the data).
-Snapshots written by ``compact`` bound how much of the log a read scans.
+"""Stream sinks: exactly-once outputs and kept tables updated per batch.
+
+Both are ordinary Parquet tables partitioned by micro-batch. A batch overwrites its own
+partition alone, so that one replayed after a failure replaces what it wrote before and
+nothing counts twice. A kept table has, per key, the row of the latest batch, or the row with the
+highest ordering value for merges whose winner is decided by the data. Every
+WHOLE_EVERY batches the partition holds the whole table, so reads need no older ones.
 """
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
+WHOLE_EVERY = 100
 STATE_PARTITIONS = "keyedflow.streaming.statePartitions"
 
 
@@ -36,7 +36,7 @@ def start(writer, checkpoint: str, state_partitions: int | None = None) -> Strea
     the stream will need when it has grown. The session's number of shuffle
     partitions is restored once the query has started.
     """
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(state_partitions or spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism))
@@ -55,131 +55,49 @@ def run(writer, checkpoint: str, state_partitions: int | None = None) -> Streami
     return query
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-ATTEMPT = "attempt"
-
-
-def batch_log_writer(path: str):
-    """foreachBatch function writing each batch to ``batch_id=N``, every attempt to
-    a folder of its own."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={time.time_ns()}")
-
-    return write
-
-
-def _folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
-    """Numbered folders ``<path>/<prefix>=N`` by their number."""
-    if not _exists(spark, path):
-        return {}
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    found = [st.getPath() for st in hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)]
-    return {int(p.getName()[len(prefix) + 1 :]): p.toString() for p in found if p.getName().startswith(f"{prefix}=")}
-
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of a micro-batch as its partition of the table in ``path``."""
+    numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
-def committed_batches(spark: SparkSession, path: str, after: int | None = None) -> list[str]:
-    """Folder of the newest complete attempt of every batch (later than ``after``)."""
-    chosen = []
-    for batch_id, folder in sorted(_folders(spark, path, BATCH).items()):
-        if after is None or batch_id > after:
-            complete = [p for _, p in sorted(_folders(spark, folder, ATTEMPT).items()) if _exists(spark, f"{p}/_SUCCESS")]
-            chosen += complete[-1:]
-    return chosen
 
-
-def log_schema(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField(BATCH, LongType())])
-
-
-def read_log(spark: SparkSession, path: str, schema: StructType, after: int | None = None) -> DataFrame:
-    """All rows of a batch log (of batches later than ``after``), each with its
-    ``batch_id``; empty when no batch has been written yet."""
-    folders = committed_batches(spark, path, after)
-    columns = log_schema(schema)
-    if not folders:
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all batches in ``path``, each with its ``batch_id``. None before the first batch."""
+    columns = StructType([*schema.fields, StructField(BATCH, LongType())])
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], columns)
-    return spark.read.schema(columns).option("basePath", path).parquet(*folders).select(*columns.names)
+    return spark.read.schema(columns).parquet(path)
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """Batch id covered by the newest snapshot of a kept table, if any."""
-    root = f"{path}{SNAPSHOTS}"
-    if not _exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name[len("upto="):]))
-    return max(done) if done else None
-
-
-SNAPSHOTS = "-snapshots"
+def _latest(rows: DataFrame, keys: list[str], order: list[str] | None) -> DataFrame:
+    rest = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*(order or [BATCH]))).alias("_row")).select(*keys, "_row.*")
 
 
 def current_table(
-    spark: SparkSession, path: str, schema: StructType, keys: list[str], order: list[str] | None = None, with_batch: bool = False
+    spark: SparkSession, path: str, schema: StructType, keys: list[str], order: list[str] | None = None, before: int | None = None
 ) -> DataFrame:
-    """The kept table: per key, the row of the latest batch, or the row with the
-    greatest ``order`` when given (with its ``batch_id`` when ``with_batch``).
-
-    When the table has been compacted, the newest snapshot is read together with
-    only the log partitions written after it.
-    """
-    upto = _latest_snapshot(spark, path)
-    log = read_log(spark, path, schema, after=upto)
-    if upto is not None:
-        snapshot = spark.read.schema(log_schema(schema)).parquet(f"{path}{SNAPSHOTS}/upto={upto}")
-        log = snapshot.unionByName(log)
-    rest = [f.name for f in schema.fields if f.name not in keys]
-    kept = [*rest, BATCH] if with_batch else rest
-    rank = F.struct(*[F.col(c) for c in (order or [BATCH])])
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in kept]), rank).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in kept])
-
-
-def compact(spark: SparkSession, path: str, schema: StructType, keys: list[str], order: list[str] | None = None) -> int | None:
-    """Write the current content of a kept table as a snapshot covering every
-    batch written so far (``<path>-snapshots/upto=<last batch>``) and return that
-    batch id. Later reads start from the snapshot and skip older log partitions;
-    nothing is deleted. Run it between stream runs, not while one is writing.
-    """
-    last = read_log(spark, path, schema).agg(F.max(BATCH)).first()[0]
-    if last is None:
-        return None
-    target = f"{path}{SNAPSHOTS}/upto={last}"
-    if not _exists(spark, target):
-        table = current_table(spark, path, schema, keys, order, with_batch=True)
-        table.select(*[f.name for f in log_schema(schema).fields]).write.parquet(target)
-    return last
-
+    """The kept table in ``path``: per key, the row of the latest batch (earlier than ``before``), or
+    the row with the greatest ``order`` when given."""
+    rows = read_batches(spark, path, schema)
+    if before is not None:
+        rows = rows.where(F.col(BATCH) < before)
+    whole = rows.agg(F.max(BATCH) - F.max(BATCH) % WHOLE_EVERY).scalar()
+    return _latest(rows.where(F.col(BATCH) >= whole), keys, order).select(schema.names)
 
-# Batches after the newest snapshot that trigger a new one.
-COMPACT_EVERY = 100
 
+def table_writer(path: str, keys: list[str], order: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that updates a kept table with the rows of each batch."""
 
-def batches_since_snapshot(spark: SparkSession, path: str) -> int:
-    """Number of logged batches newer than the newest snapshot."""
-    return len(committed_batches(spark, path, _latest_snapshot(spark, path)))
-
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % WHOLE_EVERY == 0:
+            older = current_table(batch.sparkSession, path, batch.schema, keys, order, before=batch_id)
+            both = older.withColumn(BATCH, F.lit(0)).union(batch.withColumn(BATCH, F.lit(1)))
+            batch = _latest(both, keys, order).select(batch.columns)
+        write_batch(batch, path, batch_id)
 
-def compact_when_due(
-    spark: SparkSession, path: str, schema: StructType, keys: list[str], order: list[str] | None = None, every: int = COMPACT_EVERY
-) -> int | None:
-    """Compact the kept table once ``every`` batches have been logged since the
-    newest snapshot; returns the snapshot's batch id when one was written."""
-    if batches_since_snapshot(spark, path) >= every:
-        return compact(spark, path, schema, keys, order)
-    return None
+    return write
 
 
 def kafka_writer(df: DataFrame, servers: str, topic: str | None = None):
@@ -201,7 +119,7 @@ def fan_out_writer(outputs: dict[str, tuple]):
 
     ``outputs`` maps a folder to ``(filter Column or None, columns)``. The batch is
     cached while it is written, so every output shares one read of the source;
-    ``read_log`` reads an output.
+    ``read_batches`` reads an output.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -209,7 +127,7 @@ def fan_out_writer(outputs: dict[str, tuple]):
         try:
             for path, (cond, cols) in outputs.items():
                 rows = batch if cond is None else batch.where(cond)
-                batch_log_writer(path)(rows.select(*cols), batch_id)
+                write_batch(rows.select(*cols), path, batch_id)
         finally:
             batch.unpersist()
 

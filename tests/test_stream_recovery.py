@@ -28,18 +28,19 @@ def test_records_landed_out_of_time_order(spark, small_dir, tmp_path):
     assert_same(rows_of(counted), expected)
 
 
-@pytest.mark.parametrize("name", ["color-counts", "account-state"])
+@pytest.mark.parametrize("name", ["color-counts", "account-state", "user-events-with-accountstate"])
 def test_restart_after_a_crash(spark, small_dir, tmp_path, name):
     """The last batch's commit record and half of its output are missing."""
     job, final = {
         "color-counts": (jobs.count_by_value_stream, colors.count_by_value_final),
         "account-state": (jobs.account_state_upsert, accounts.latest_per_key),
+        "user-events-with-accountstate": (jobs.enrich_with_state_stream, accounts.enrich_with_state),
     }[name]
     run = str(tmp_path / "run")
     job(spark, small_dir, run_dir=run)
     last = max(glob.glob(f"{run}/_checkpoint/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
-    output = glob.glob(f"{run}/{name}/batch_id={os.path.basename(last)}/attempt=*")[0]
-    for path in [last, f"{os.path.dirname(last)}/.{os.path.basename(last)}.crc", f"{output}/_SUCCESS", glob.glob(f"{output}/part-*")[0]]:
+    output = glob.glob(f"{run}/{name}/batch_id={os.path.basename(last)}/part-*")[0]
+    for path in [last, f"{os.path.dirname(last)}/.{os.path.basename(last)}.crc", output]:
         if os.path.exists(path):
             os.remove(path)
     expected = final(spark, small_dir)

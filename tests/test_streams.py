@@ -5,14 +5,18 @@ from __future__ import annotations
 
 import json
 import os
+import subprocess
+import sys
+import threading
+import time
 
 import pytest
 from helpers import assert_same, rows_of
+from pyspark.sql.types import StructType
 from topics import write_topic
 
 from keyedflow.plans import accounts, articles, clicks, colors, prices, text
-from keyedflow.streaming import jobs
-from keyedflow.streaming.sinks import read_log
+from keyedflow.streaming import jobs, sinks, sources
 
 PAIRS = [
     (jobs.pass_through_stream, text.pass_through),
@@ -88,7 +92,7 @@ def test_site_outputs_stream_fans_out(spark, small_dir, tmp_path):
     articles.site_outputs_stream(spark, small_dir, out, run_dir=str(tmp_path / "run"))
     for name, expected in [("articles", articles.site_articles), ("titles", articles.site_titles)]:
         batch = expected(spark, small_dir)
-        written = read_log(spark, f"{out}/quarvel-{name}", batch.schema).drop("batch_id")
+        written = sinks.read_batches(spark, f"{out}/quarvel-{name}", batch.schema).drop("batch_id")
         assert batch.count()
         assert_same(rows_of(written), rows_of(batch))
 
@@ -156,36 +160,66 @@ def test_kept_table_of_an_empty_topic(spark, tmp_path):
     assert jobs.count_by_value_stream(spark, src, run_dir=str(tmp_path / "run")).count() == 0
 
 
-def test_compacted_kept_table(spark, tmp_path):
-    from keyedflow.streaming.sinks import compact, current_table
-
-    src, run = str(tmp_path / "src"), str(tmp_path / "run")
-    write_topic(spark, src, "color_picks", [(c, c, 0, i, i) for i, c in enumerate(["red", "blue", "red"])])
-    first = jobs.count_by_value_stream(spark, src, run_dir=run)
-    schema = first.schema
-    assert compact(spark, f"{run}/color-counts", schema, ["value"]) is not None
-    assert {r["value"]: r["count"] for r in current_table(spark, f"{run}/color-counts", schema, ["value"]).collect()} == {
-        "red": 2, "blue": 1
-    }
-    extra = str(tmp_path / "more")
-    write_topic(spark, extra, "color_picks", [("red", "red", 0, 3, 3), ("pink", "pink", 0, 4, 4)])
-    target = os.path.join(src, "color_picks.parquet")
-    for name in os.listdir(os.path.join(extra, "color_picks.parquet")):
-        if name.endswith(".parquet"):
-            os.link(os.path.join(extra, "color_picks.parquet", name), os.path.join(target, "more-" + name))
-    got = {r["value"]: r["count"] for r in jobs.count_by_value_stream(spark, src, run_dir=run).collect()}
-    assert got == {"red": 3, "blue": 1, "pink": 1}
-    assert os.path.isdir(f"{run}/color-counts-snapshots")
-
-
-def test_compaction_is_triggered_by_batch_count(spark, tmp_path):
-    from keyedflow.streaming.sinks import batches_since_snapshot, compact_when_due
-
-    src, run = str(tmp_path / "src"), str(tmp_path / "run")
-    write_topic(spark, src, "color_picks", [("red", "red", 0, 0, 0)])
-    table = jobs.count_by_value_stream(spark, src, run_dir=run)
-    path = f"{run}/color-counts"
-    assert batches_since_snapshot(spark, path) == 1
-    assert compact_when_due(spark, path, table.schema, ["value"], every=2) is None
-    assert compact_when_due(spark, path, table.schema, ["value"], every=1) == 0
-    assert batches_since_snapshot(spark, path) == 0
+def test_whole_table_in_one_batch(spark, tmp_path, monkeypatch):
+    """Every second batch holds the whole table, so that reads skip what is older."""
+    monkeypatch.setattr(sinks, "WHOLE_EVERY", 2)
+    path, schema = str(tmp_path / "table"), StructType.fromDDL("k string, n long")
+    write = sinks.table_writer(path, ["k"])
+    table = lambda: {r["k"]: r["n"] for r in sinks.current_table(spark, path, schema, ["k"]).collect()}
+    assert table() == {}
+    for batch_id, (k, n) in enumerate([("a", 1), ("b", 2), ("a", 3), ("c", 4)]):
+        write(spark.createDataFrame([(k, n)], schema), batch_id)
+    assert table() == {"a": 3, "b": 2, "c": 4}
+    for batch_id in (2, 3):  # replayed after a failure
+        write(spark.createDataFrame([("a", 3 + batch_id)], schema), batch_id)
+    assert table() == {"a": 6, "b": 2}
+    assert {r["n"] for r in sinks.read_batches(spark, path, schema).where("batch_id = 2").collect()} == {2, 5}
+
+
+def test_totals_follow_a_running_stream(spark, tmp_path):
+    """With an interval the job goes on, and its table changes with every batch."""
+    src, price = str(tmp_path / "src"), lambda n: n.to_bytes(4, "big", signed=True)
+    write_topic(spark, src, "price_records", [("a", price(5), 0, 0, 0), ("a", b"bad", 0, 1, 1)])
+    spark.conf.set(sinks.INTERVAL, "1 second")
+    job = threading.Thread(target=jobs.total_price_per_site_stream, args=(spark, src, str(tmp_path / "run")), daemon=True)
+
+    def reached(total: int) -> bool:
+        for _ in range(120):
+            time.sleep(0.5)
+            if spark.catalog.tableExists("total_price_per_site"):
+                if [r["total"] for r in spark.table("total_price_per_site").where("key = 'a'").collect()] == [total]:
+                    return True
+        return False
+
+    try:
+        job.start()
+        assert reached(5)
+        more = str(tmp_path / "more")
+        write_topic(spark, more, "price_records", [("a", price(7), 0, 2, 2)])
+        for name in os.listdir(f"{more}/price_records.parquet"):
+            if name.endswith(".parquet"):
+                os.link(f"{more}/price_records.parquet/{name}", f"{src}/price_records.parquet/more-{name}")
+        assert reached(12)
+    finally:
+        spark.conf.unset(sinks.INTERVAL)
+        for query in spark.streams.active:
+            query.stop()
+        job.join(60)
+    assert spark.read.parquet(f"{tmp_path}/run/quarantine/quarantine").count() == 1
+
+
+CONSOLE = """
+import sys
+from pyspark.sql import SparkSession
+from keyedflow.streaming import sinks, sources
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+lines = sources.topic_stream(spark, sys.argv[1], "text_lines").selectExpr("offset").where("offset is not null")
+sinks.run(sinks.console_writer(lines, rows=3), sys.argv[2])
+"""
+
+
+def test_console_output(small_dir, tmp_path):
+    """In a process of its own, whose output can be read."""
+    command = [sys.executable, "-c", CONSOLE, small_dir, str(tmp_path / "run")]
+    printed = subprocess.run(command, cwd=os.path.dirname(os.path.dirname(__file__)), capture_output=True, text=True, timeout=300).stdout
+    assert "Batch: 0" in printed and "|offset|" in printed and "only showing top 3 rows" in printed
