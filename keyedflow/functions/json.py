@@ -21,6 +21,9 @@ INT_MIN = -2147483648
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 # A strict integer written as text: optional sign and ASCII digits only.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+# A string of a JSON text, and a number outside of strings.
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+NUMBER = r"-?[0-9][0-9.eE+-]*"
 # The first non-blank character of a JSON object text.
 OBJECT_START = r"^[ \t\r\n]*\{"
 # Marks the end of a text that is parsed; no input can hold it.
@@ -79,15 +82,28 @@ def json_text(v: Column, path: str) -> Column:
     )
 
 
-def json_raw_text(v: Column, path: str) -> Column:
-    """JSON text of a field (strings quoted); null when the field is absent."""
-    return F.to_json(F.variant_get(v, path, "variant"))
-
-
 def _is_number(t: Column) -> Column:
     return (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
 
 
+def numbers_as_strings(text: Column) -> Column:
+    """A JSON text with its numbers in quotes. They are looked for between the strings only."""
+    between = F.transform(F.split(text, STRING, -1), lambda part: F.regexp_replace(part, NUMBER, '"$0"'))
+    strings = F.regexp_extract_all(text, F.lit(STRING), F.lit(0))
+    pairs = F.arrays_zip(between.alias("between"), strings.alias("string"))
+    return F.array_join(F.transform(pairs, lambda p: F.concat(p["between"], F.coalesce(p["string"], F.lit("")))), "")
+
+
+def json_raw_text(v: Column, path: str, text: Column) -> Column:
+    """JSON text of a field (strings quoted) of ``v``, parsed from ``text``; null when the field is absent.
+
+    A VARIANT holds the value of a number but not its spelling, such as 12.50. So where a
+    number is no plain integer, the text is parsed again with its numbers as strings."""
+    t = json_type(v, path)
+    spelled = F.try_variant_get(F.try_parse_json(numbers_as_strings(text)), path, "string")
+    return F.when(_is_number(t) & (t != "BIGINT"), spelled).otherwise(F.to_json(F.variant_get(v, path, "variant")))
+
+
 def _whole_part(number: Column) -> Column:
     """The digits before the point of a decimal number written as text, as a
     DECIMAL: truncated toward zero however many digits follow."""

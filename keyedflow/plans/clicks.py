@@ -85,7 +85,7 @@ def click_fields(records: DataFrame, wanted: list[str] | None = None) -> DataFra
         "url": lambda: json_string(j, "$.object.url"),
         "price": lambda: lenient_int(j, "$.object.price"),
         "strict_price": lambda: strict_int(j, "$.object.price"),
-        "price_text": lambda: json_raw_text(j, "$.object.price"),
+        "price_text": lambda: json_raw_text(j, "$.object.price", F.col("text")),
         "published": lambda: json_string(j, "$.published"),
         "event_time": lambda: iso_instant(json_string(j, "$.published")),
     }

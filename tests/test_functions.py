@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.functions.binary import int32_be, int32_be_bytes
+from keyedflow.functions import json
 from keyedflow.functions.json import json_string, json_text, lenient_int, parse_json, strict_int
 from keyedflow.functions.text import split_on_space, utf16_length
 from keyedflow.functions.time import hour_start, iso_instant
@@ -181,3 +182,12 @@ def test_drop_copies_needs_record_ids(spark):
     assert drop_copies(rows).count() == 2
     with pytest.raises(ValueError):
         drop_copies(rows.select("v"))
+
+
+def test_numbers_keep_their_spelling(spark):
+    """Also beside strings that look like numbers, names given twice, and very long strings."""
+    spelled = ["12.50", "1.0", "1e2", "-0.10", "1E400", "7", '"12.50"', "null", "true", "[1, 2]"]
+    texts = [f'{{"a": {{"n": 1.25, "s": "n\\": 3.10, {{"}}, "a": {{"s": "{"x" * (10 ** 5)}\\\\", "n" : {n} }}, "z":[0.50]}}' for n in spelled]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, '{"a": {}}'])], "i int, text string")
+    found = rows.withColumn("v", json.parse_json(F.col("text"))).select("i", json.json_raw_text(F.col("v"), "$.a.n", F.col("text")).alias("n"))
+    assert [r["n"] for r in found.orderBy("i").collect()] == [*spelled[:-1], "[1,2]", None]
