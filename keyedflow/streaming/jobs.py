@@ -16,14 +16,16 @@ from keyedflow.config import job_folder
 from keyedflow.functions.binary import int32_be
 from keyedflow.functions.text import split_on_space
 from keyedflow.functions.time import epoch_millis, utc_date
+from keyedflow.operators.windows import WINDOW_COLUMNS
 from keyedflow.plans.accounts import change_fields, view_fields, view_lists_final
 from keyedflow.plans.articles import site_branch
 from keyedflow.plans.clicks import click_fields
 from keyedflow.sources.feed import articles
 from keyedflow.sources.sinks import view_name
 from keyedflow.sources.topics import RECORD_ID
+from keyedflow.streaming.hourly import hourly_updater
 from keyedflow.streaming.lookups import lookup_writer
-from keyedflow.streaming.sinks import current_table, read_batches, run, start, table_writer, write_batch
+from keyedflow.streaming.sinks import current_table, read_batches, read_partitioned, run, start, table_writer, write_batch
 from keyedflow.streaming.sources import drop_stream_copies, feed_stream, topic_stream
 
 # Lateness limit of windowed counts and stream joins.
@@ -176,6 +178,32 @@ def branch_by_site_stream(spark: SparkSession, data_dir: str, run_dir: str | Non
     )
 
 
+# ---- hourly tables that follow new files ---------------------------------------------------------
+
+
+def _followed(spark, events: DataFrame, name: str, run_dir: str | None) -> DataFrame:
+    """Bring the hourly table of ``site`` up to date with the events that are new since the last run."""
+    folder = _run_dir(spark, name, run_dir)
+    run(events.writeStream.foreachBatch(hourly_updater(f"{folder}/{name}", f"{folder}/_events", "site")), f"{folder}/_checkpoint")
+    table = read_partitioned(spark, f"{folder}/{name}", StructType.fromDDL(WINDOW_COLUMNS))
+    table.createOrReplaceTempView(view_name(name))
+    return table.drop("window_day")
+
+
+def clicks_per_hour_incremental(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Hourly clicks per site, exact however late records arrive. A run with the ``run_dir`` of an earlier
+    one reads only new files and counts only the days that these touch."""
+    wanted = F.col("is_event") & F.col("site").isNotNull() & F.col("event_time").isNotNull()
+    rows = _click_stream(spark, data_dir, ["site", "event_time"]).where(wanted)
+    return _followed(spark, rows.select("partition", "offset", "site", "event_time"), "clicks-per-hour", run_dir)
+
+
+def articles_per_hour_incremental(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Hourly articles per site, kept up to date like ``clicks_per_hour_incremental``."""
+    rows = articles(feed_stream(spark, data_dir)).where(F.col("event_time").isNotNull())
+    return _followed(spark, rows.select("line_id", F.col("site_text").alias("site"), "event_time"), "articles-per-hour", run_dir)
+
+
 # ---- page views and account changes -------------------------------------------------------------------
 
 

@@ -55,15 +55,20 @@ def run(writer, checkpoint: str, state_partitions: int | None = None) -> Streami
     return query
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write the rows of a micro-batch as its partition of the table in ``path``."""
+def write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    """Write the rows of a micro-batch as its partition of the table in ``path``, or of each partition by
+    other columns."""
     numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, BATCH).parquet(path)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of all batches in ``path``, each with its ``batch_id``. None before the first batch."""
-    columns = StructType([*schema.fields, StructField(BATCH, LongType())])
+    return read_partitioned(spark, path, StructType([*schema.fields, StructField(BATCH, LongType())]))
+
+
+def read_partitioned(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """A table that streams write; empty before they first do."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], columns)

@@ -12,6 +12,7 @@ import time
 
 import pytest
 from helpers import assert_same, rows_of
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from topics import write_topic
 
@@ -27,6 +28,8 @@ PAIRS = [
     (jobs.articles_per_site_stream, articles.articles_per_site_final),
     (jobs.articles_per_hour_stream, articles.articles_per_hour_table),
     (jobs.branch_by_site_stream, articles.branch_by_site),
+    (jobs.clicks_per_hour_incremental, clicks.clicks_per_hour_table),
+    (jobs.articles_per_hour_incremental, articles.articles_per_hour_table),
     (jobs.enrich_with_state_stream, accounts.enrich_with_state),
     (jobs.last_page_before_close_stream, accounts.last_page_before_close),
     (jobs.account_state_upsert, accounts.latest_per_key),
@@ -115,8 +118,6 @@ def test_stream_ingest_equals_batch(spark, small_dir, tmp_path):
 def _land_in_two_parts(spark, data_dir, folder, later_folder, tables, cut):
     """Write each topic table's records before ``cut`` to ``folder`` and the rest
     to ``later_folder``."""
-    from pyspark.sql import functions as F
-
     for table in tables:
         rows = spark.read.parquet(os.path.join(data_dir, f"{table}.parquet"))
         rows.where(F.col("timestamp") < F.lit(cut)).coalesce(1).write.parquet(os.path.join(folder, f"{table}.parquet"))
@@ -176,6 +177,26 @@ def test_whole_table_in_one_batch(spark, tmp_path, monkeypatch):
     assert {r["n"] for r in sinks.read_batches(spark, path, schema).where("batch_id = 2").collect()} == {2, 5}
 
 
+def test_hourly_table_follows_new_files(spark, small_dir, tmp_path):
+    """A file with two days of events, copies among them, rewrites these days only."""
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    records = spark.read.parquet(f"{small_dir}/click_events.parquet")
+    text = F.col("value").cast("string")
+    late = text.contains('"2026-04-09T') | text.contains('"2026-04-10T')
+    records.where(~late | (F.col("offset") % 2 == 0)).coalesce(1).write.parquet(f"{src}/click_events.parquet")
+    days = lambda: {d: sorted(os.listdir(f"{run}/clicks-per-hour/{d}")) for d in os.listdir(f"{run}/clicks-per-hour") if "=" in d}
+    first = jobs.clicks_per_hour_incremental(spark, src, run_dir=run).count()
+    before = days()
+    records.where(late).coalesce(1).write.mode("append").parquet(f"{src}/click_events.parquet")
+    table = jobs.clicks_per_hour_incremental(spark, src, run_dir=run)
+    changed = {d for d, files in days().items() if files != before.get(d)}
+    assert 2 <= len(changed) <= 4 < len(before)  # days in UTC
+    batch = clicks.clicks_per_hour_table(spark, small_dir)
+    assert 0 < first < batch.count()
+    assert_same(rows_of(table.select(*batch.columns)), rows_of(batch))
+    assert spark.table("clicks_per_hour").count() == batch.count()
+
+
 def test_totals_follow_a_running_stream(spark, tmp_path):
     """With an interval the job goes on, and its table changes with every batch."""
     src, price = str(tmp_path / "src"), lambda n: n.to_bytes(4, "big", signed=True)
