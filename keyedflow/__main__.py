@@ -20,10 +20,10 @@ from pyspark.sql import SparkSession
 
 from keyedflow.operators.running import staged_rows_removed
 from keyedflow.outputs import publish
-from keyedflow.plans import accounts, articles, clicks, colors, lateness, names, prices, text
+from keyedflow.plans import accounts, articles, audience, clicks, colors, lateness, names, prices, text
 from keyedflow.streaming import jobs as stream_jobs
 
-MODULES = [text, names, colors, prices, clicks, accounts, articles, lateness, stream_jobs]
+MODULES = [text, names, colors, prices, clicks, accounts, articles, audience, lateness, stream_jobs]
 
 
 def available() -> dict:

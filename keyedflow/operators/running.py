@@ -141,20 +141,24 @@ def running(
     bucket: Column,
     results: dict[str, tuple[Reducer, Column]],
     copy_cols: list[str] | None = None,
+    before: bool = False,
 ) -> DataFrame:
     """Add a column for each of ``results``: its values over the rows of the same key up to
-    and including this row, in ``order``, reduced.
+    and including this row, in ``order``, reduced. With ``before`` this row is left out, which
+    reducers that depend on the order do not support.
 
     ``bucket`` must not decrease along ``order`` within a key (for example the
     minute of a timestamp that leads the order, or a range of offsets).
     ``copy_cols`` name the columns equal for copies of a record; copies are
     dropped. ``order`` must end with those columns so that it is total. ``keys`` may be empty.
     """
+    if before and any(reducer.ordered for reducer, _ in results.values()):
+        raise ValueError("before=True needs reducers that do not depend on the order")
     data = with_bucket(rows, keys, bucket).withColumns({f"_value_{out}": value for out, (_, value) in results.items()})
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     if copy_cols:
         data = data.withColumn("_copy", repeats_previous(within, copy_cols)).where(~F.col("_copy")).drop("_copy")
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = within.rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
     data = stage(data.withColumns({f"_local_{out}": r.finish(r.within(F.col(f"_value_{out}")).over(so_far)) for out, (r, _) in results.items()}))
 
     def of_bucket(out: str, reducer: Reducer) -> Column:
@@ -166,12 +170,12 @@ def running(
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     # Aggregates that give a value for no rows, such as lists, must not do so for the first bucket.
     first = F.row_number().over(Window.partitionBy(*keys).orderBy(BUCKET)) == 1
-    before = {out: r.finish_across(r.across(F.col(f"_part_{out}")).over(earlier)) for out, (r, _) in results.items()}
-    carry = parts.select(*keys, BUCKET, *[F.when(~first, found).alias(f"_carry_{out}") for out, found in before.items()])
+    carried = {out: r.finish_across(r.across(F.col(f"_part_{out}")).over(earlier)) for out, (r, _) in results.items()}
+    carry = parts.select(*keys, BUCKET, *[F.when(~first, found).alias(f"_carry_{out}") for out, found in carried.items()])
     joined = join_per_bucket(data, carry, keys)
     for out, (reducer, _) in results.items():
-        before, own = F.col(f"_carry_{out}"), F.col(f"_local_{out}")
-        joined = joined.withColumn(out, F.when(before.isNull(), own).when(own.isNull(), before).otherwise(reducer.join(before, own)))
+        carried, own = F.col(f"_carry_{out}"), F.col(f"_local_{out}")
+        joined = joined.withColumn(out, F.when(carried.isNull(), own).when(own.isNull(), carried).otherwise(reducer.join(carried, own)))
     return joined.drop(BUCKET, *[f"_{part}_{out}" for out in results for part in ("value", "local", "carry")])
 
 
@@ -187,3 +191,17 @@ def running_total(
     """Add ``out``: the running sum of ``amount`` (1 when None), as BIGINT. See ``running``."""
     amount = F.lit(1) if amount is None else amount
     return running(rows, keys, order, bucket, {out: (TOTAL, amount.cast("bigint"))}, copy_cols)
+
+
+def with_previous(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    bucket: Column,
+    columns: list[str],
+    out: str = "previous",
+    copy_cols: list[str] | None = None,
+) -> DataFrame:
+    """Add ``out``: the ``order`` and other ``columns`` of the row before this one of the same
+    key, as a struct; null for a key's first row. See ``running``."""
+    return running(rows, keys, order, bucket, {out: (GREATEST, F.struct(*order, *columns))}, copy_cols, before=True)

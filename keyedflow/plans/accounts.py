@@ -17,6 +17,7 @@ from keyedflow.functions.time import epoch_millis, hour_start, time_bucket, utc_
 from keyedflow.operators.asof import latest_before
 from keyedflow.operators.interval import interval_join
 from keyedflow.operators.latest import latest_per_key as latest_by_order
+from keyedflow.operators.running import with_previous
 from keyedflow.plans import TIME_BUCKET_SECONDS
 from keyedflow.sources.topics import drop_copies, read_topic
 
@@ -71,6 +72,12 @@ def views(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_fields(read_topic(spark, data_dir, VIEWS)).where(F.col("page").isNotNull())
 
 
+def timed_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views of a user at a time in the years 1 to 9999, by their JSON timestamp (copies still present)."""
+    rows = views(spark, data_dir).where(F.col("user").isNotNull()).withColumn("time", epoch_millis(F.col("time_ms")))
+    return rows.where(F.col("time").isNotNull()).select("partition", "offset", "user", "page", "time")
+
+
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes with a string state, and tombstones (copies still present)."""
     rows = change_fields(read_topic(spark, data_dir, CHANGES))
@@ -363,26 +370,26 @@ _FIELDS = """
 _INT_FIELD = """
   CASE WHEN json_type(obj, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(obj, '$.timestamp') AS BIGINT) END"""
 
-_VIEWS = f"""(SELECT "partition", "offset", ts, "user", obj IS NOT NULL AS is_object,
+VIEWS_SQL = f"""(SELECT "partition", "offset", ts, "user", obj IS NOT NULL AS is_object,
   {_FIELDS.format(name="page")} AS page, {_FIELDS.format(name="referrer")} AS referrer, {_INT_FIELD} AS time_ms
   FROM {_RECORDS.format(table="page_views")})"""
-_CHANGES = f"""(SELECT "partition", "offset", ts, "user", tombstone, obj IS NOT NULL AS is_object,
+CHANGES_SQL = f"""(SELECT "partition", "offset", ts, "user", tombstone, obj IS NOT NULL AS is_object,
   {_FIELDS.format(name="state")} AS state, {_INT_FIELD} AS time_ms
   FROM {_RECORDS.format(table="account_changes")})"""
 
 LATEST_PER_KEY_SQL = f"""
 SELECT "user", state, time_ms AS state_timestamp, "partition", "offset"
 FROM (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY "offset" DESC, "partition" DESC) AS rn
-      FROM {_CHANGES} WHERE "user" IS NOT NULL AND (tombstone OR is_object))
+      FROM {CHANGES_SQL} WHERE "user" IS NOT NULL AND (tombstone OR is_object))
 WHERE rn = 1 AND NOT tombstone
 """
 
 EVENT_TIME_MILLIS_SQL = f"""
 SELECT "partition", "offset", "user", CAST(make_timestamp(time_ms * 1000) AS TIMESTAMP) AS event_time
-FROM {_VIEWS} WHERE is_object
+FROM {VIEWS_SQL} WHERE is_object
 """
 
-MAP_KEY_VALUE_SQL = f"""SELECT "partition", "offset", page AS "key", "user" AS "value" FROM {_VIEWS} WHERE page IS NOT NULL"""
+MAP_KEY_VALUE_SQL = f"""SELECT "partition", "offset", page AS "key", "user" AS "value" FROM {VIEWS_SQL} WHERE page IS NOT NULL"""
 
 ENRICH_WITH_STATE_SQL = f"""
 SELECT "partition", "offset", "user", page, cur.state AS state, page || '-' || cur.state AS "value"
@@ -391,9 +398,9 @@ FROM (
            PARTITION BY "user" ORDER BY ts, side, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur
   FROM (
     SELECT "user", ts, 0 AS side, "partition", "offset", NULL AS page, {{'state': state, 'tombstone': tombstone}} AS lookup
-    FROM {_CHANGES} WHERE "user" IS NOT NULL AND (tombstone OR state IS NOT NULL)
+    FROM {CHANGES_SQL} WHERE "user" IS NOT NULL AND (tombstone OR state IS NOT NULL)
     UNION ALL
-    SELECT "user", ts, 1, "partition", "offset", page, NULL FROM {_VIEWS} WHERE "user" IS NOT NULL AND page IS NOT NULL
+    SELECT "user", ts, 1, "partition", "offset", page, NULL FROM {VIEWS_SQL} WHERE "user" IS NOT NULL AND page IS NOT NULL
   )
 )
 WHERE side = 1 AND cur IS NOT NULL AND NOT cur.tombstone
@@ -406,9 +413,9 @@ FROM (
            PARTITION BY "user" ORDER BY ts, side, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur
   FROM (
     SELECT "user", ts, 0 AS side, "partition", "offset", page AS lookup
-    FROM {_VIEWS} WHERE "user" IS NOT NULL AND page IS NOT NULL
+    FROM {VIEWS_SQL} WHERE "user" IS NOT NULL AND page IS NOT NULL
     UNION ALL
-    SELECT "user", ts, 1, "partition", "offset", NULL FROM {_CHANGES} WHERE "user" IS NOT NULL AND state = 'closed'
+    SELECT "user", ts, 1, "partition", "offset", NULL FROM {CHANGES_SQL} WHERE "user" IS NOT NULL AND state = 'closed'
   )
 )
 WHERE side = 1 AND cur IS NOT NULL
@@ -418,7 +425,7 @@ VIEWS_NEAR_STATE_CHANGE_SQL = f"""
 SELECT c."partition" AS change_partition, c."offset" AS change_offset, v."partition" AS view_partition,
        v."offset" AS view_offset, c."user", c.state, coalesce(c.time_ms, 0) AS state_timestamp, v.page,
        coalesce(v.time_ms, 0) AS page_timestamp
-FROM {_CHANGES} c JOIN {_VIEWS} v
+FROM {CHANGES_SQL} c JOIN {VIEWS_SQL} v
   ON c."user" = v."user" AND abs(coalesce(v.time_ms, 0) - coalesce(c.time_ms, 0)) <= 1000
 WHERE c.state IS NOT NULL AND v.page IS NOT NULL
 """
@@ -426,7 +433,7 @@ WHERE c.state IS NOT NULL AND v.page IS NOT NULL
 PAGE_VIEW_INGEST_SQL = f"""
 SELECT "partition", "offset", "user", page, referrer, CAST(make_timestamp(time_ms * 1000) AS TIMESTAMP) AS event_time,
        CAST(ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS record_time
-FROM {_VIEWS} WHERE is_object
+FROM {VIEWS_SQL} WHERE is_object
 """
 
 CLOSURES_BY_LAST_PAGE_SQL = f"""
@@ -443,9 +450,9 @@ FROM (
              PARTITION BY "user" ORDER BY ts, side, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur
     FROM (
       SELECT "user", ts, 0 AS side, "partition", "offset", NULL::BIGINT AS time_ms, {{'state': state, 'tombstone': tombstone}} AS lookup
-      FROM {_CHANGES} WHERE "user" IS NOT NULL AND (tombstone OR state IS NOT NULL)
+      FROM {CHANGES_SQL} WHERE "user" IS NOT NULL AND (tombstone OR state IS NOT NULL)
       UNION ALL
-      SELECT "user", ts, 1, "partition", "offset", time_ms, NULL FROM {_VIEWS} WHERE "user" IS NOT NULL AND page IS NOT NULL
+      SELECT "user", ts, 1, "partition", "offset", time_ms, NULL FROM {VIEWS_SQL} WHERE "user" IS NOT NULL AND page IS NOT NULL
     )
   ) v
   WHERE side = 1 AND cur IS NOT NULL AND NOT cur.tombstone AND time_ms IS NOT NULL
@@ -489,6 +496,48 @@ def account_state_history(spark: SparkSession, data_dir: str, bucket_seconds: in
     )
 
 
+def account_state_balance(spark: SparkSession, data_dir: str, bucket_seconds: int = HISTORY_BUCKET_SECONDS) -> DataFrame:
+    """Users that entered and left each account state on each UTC day, and how many it held before and after.
+
+    A change to the state a user is in already is no move; a tombstone leaves the user without one."""
+    state = F.when(~F.col("tombstone"), F.col("state")).alias("state")
+    rows = changes(spark, data_dir).where(F.col("user").isNotNull()).select("user", "timestamp", "partition", "offset", state)
+    order = ["timestamp", "partition", "offset"]
+    rows = with_previous(rows, ["user"], order, time_bucket(F.col("timestamp"), bucket_seconds), ["state"], copy_cols=order)
+    old, new = F.col("previous.state"), F.col("state")
+    ends = [
+        F.struct(place.alias("of_state"), F.lit(entered).alias("entered"), F.lit(1 - entered).alias("departed"))
+        for place, entered in [(new, 1), (old, 0)]
+    ]
+    moves = rows.where(~old.eqNullSafe(new)).select(utc_date(F.col("timestamp")).alias("day"), F.inline(F.array(*ends)))
+    days = moves.where(F.col("of_state").isNotNull()).groupBy(F.col("of_state").alias("state"), "day").agg(
+        F.sum("entered").alias("entered"), F.sum("departed").alias("departed")
+    )
+    closing = F.sum(F.col("entered") - F.col("departed")).over(Window.partitionBy("state").orderBy("day"))
+    days = days.withColumn("closing", closing)
+    opening = F.col("closing") - F.col("entered") + F.col("departed")
+    return days.select("state", "day", opening.alias("opening"), "entered", "departed", "closing")
+
+
+ACCOUNT_STATE_BALANCE_SQL = f"""
+WITH moves AS (
+  SELECT * FROM (
+    SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS "day", held,
+           lag(held) OVER (PARTITION BY "user" ORDER BY ts, "partition", "offset") AS before
+    FROM (SELECT *, CASE WHEN NOT tombstone THEN state END AS held FROM {CHANGES_SQL}
+          WHERE "user" IS NOT NULL AND (tombstone OR state IS NOT NULL)))
+  WHERE held IS DISTINCT FROM before
+), days AS (
+  SELECT state, "day", sum(entered)::BIGINT AS entered, sum(departed)::BIGINT AS departed
+  FROM (SELECT held AS state, "day", 1 AS entered, 0 AS departed FROM moves
+        UNION ALL SELECT before, "day", 0, 1 FROM moves)
+  WHERE state IS NOT NULL GROUP BY ALL
+)
+SELECT state, "day", closing - entered + departed AS opening, entered, departed, closing
+FROM (SELECT *, sum(entered - departed) OVER (PARTITION BY state ORDER BY "day")::BIGINT AS closing FROM days)
+"""
+
+
 def user_sessions(
     spark: SparkSession, data_dir: str, gap_ms: int = 1_800_000, bucket_seconds: int = HISTORY_BUCKET_SECONDS
 ) -> DataFrame:
@@ -498,8 +547,7 @@ def user_sessions(
     Visits are found within slices of time first, so that the views of one user spread over
     many tasks. Those that touch across a border are then joined; a user has few of
     them in a slice, since the gap lies between any two."""
-    rows = views(spark, data_dir).where(F.col("user").isNotNull()).withColumn("time", epoch_millis(F.col("time_ms")))
-    rows = drop_copies(rows.where(F.col("time").isNotNull()).select("partition", "offset", "user", "page", "time"))
+    rows = drop_copies(timed_views(spark, data_dir))
     view = F.struct("time", "partition", "offset", "page")
     window = F.session_window("time", f"{gap_ms} milliseconds").alias("w")
     parts = rows.groupBy("user", time_bucket(F.col("time"), bucket_seconds).alias("slice"), window).agg(
@@ -519,3 +567,5 @@ def user_sessions(
         F.col("entry.page").alias("entry_page"),
         F.col("exit.page").alias("exit_page"),
     )
+
+USERS_PER_STATE_SQL = f"""SELECT state, count(*) AS users FROM ({LATEST_PER_KEY_SQL}) WHERE state IS NOT NULL GROUP BY state"""

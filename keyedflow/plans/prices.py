@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.binary import int32_be
-from keyedflow.operators.running import running_total
+from keyedflow.operators.running import GREATEST, running, running_total
 from keyedflow.plans import POSITION_BUCKET
 from keyedflow.sources.topics import drop_copies, read_topic
 
@@ -64,6 +64,21 @@ def total_price_per_site_final(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("key").agg(F.sum(F.col("price").cast("bigint")).alias("total"))
 
 
+def price_highs(spark: SparkSession, data_dir: str, bucket: int = POSITION_BUCKET) -> DataFrame:
+    """Every price above all earlier ones of its site key, in offset order, with the highest of these."""
+    rows = running(
+        _priced(spark, data_dir),
+        keys=["key"],
+        order=["partition", "offset"],
+        bucket=F.floor(F.col("offset") / F.lit(bucket)),
+        results={"previous_high": (GREATEST, F.col("price"))},
+        copy_cols=["partition", "offset"],
+        before=True,
+    )
+    highs = rows.where(F.col("previous_high").isNull() | (F.col("price") > F.col("previous_high")))
+    return highs.select("partition", "offset", "key", "price", "previous_high")
+
+
 # Reference SQL (DuckDB, topic tables as views) stating what the jobs above return.
 _DECODED = """(SELECT DISTINCT "partition", "offset", decode("key") AS "key",
        CASE WHEN octet_length("value") = 4 THEN CAST(('0x' || hex("value"))::BIGINT
@@ -85,3 +100,11 @@ TOTAL_PRICE_PER_SITE_FINAL_SQL = f"""
 SELECT "key", sum(CAST(price AS BIGINT))::BIGINT AS total FROM {_DECODED}
 WHERE "key" IS NOT NULL AND status = 'ok' GROUP BY "key"
 """
+
+PRICE_HIGHS_SQL = f"""
+SELECT * FROM (
+  SELECT "partition", "offset", "key", price,
+         max(price) OVER (PARTITION BY "key" ORDER BY "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_high
+  FROM {_DECODED} WHERE "key" IS NOT NULL AND status = 'ok')
+WHERE previous_high IS NULL OR price > previous_high
+"""
