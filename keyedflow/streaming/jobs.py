@@ -334,23 +334,36 @@ def view_lists_near_state_change_stream(
     return lists()
 
 
-def account_state_upsert(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Merge account changes into a current-state table batch after batch.
+def _account_states(spark, data_dir: str, name: str, run_dir: str | None, final) -> DataFrame:
+    """Keep each user's latest account record (highest offset) in the table ``name``; ``final`` is what its view
+    shows of the users who have a state.
 
-    Each batch adds its per-user winners (highest offset); the table takes, per user, the record with
+    Each batch adds its per-user winners; the table takes, per user, the record with
     the highest offset over all batches, so an older record never overwrites a newer one whatever
     order batches arrive in. A winning tombstone deletes the user.
     """
     changes = change_fields(topic_stream(spark, data_dir, "account_changes")).where(
         F.col("user").isNotNull() & (F.col("tombstone") | F.col("is_object"))
     ).select("user", "state", F.col("time_ms").alias("state_timestamp"), "partition", "offset", "tombstone")
-    present = lambda table: table.where(~F.col("tombstone")).drop("tombstone")
-    folder = _run_dir(spark, "account-state", run_dir)
-    query, table = _start_kept(spark, changes, "account-state", folder, ["user"], ["offset", "partition"], present, mode="append")
+    present = lambda table: final(table.where(~F.col("tombstone")).drop("tombstone"))
+    folder = _run_dir(spark, name, run_dir)
+    query, table = _start_kept(spark, changes, name, folder, ["user"], ["offset", "partition"], present, mode="append")
     query.awaitTermination()
     return table()
 
 
+def account_state_upsert(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Merge account changes into a current-state table batch after batch."""
+    return _account_states(spark, data_dir, "account-state", run_dir, lambda users: users)
+
+
+def users_per_state_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Keep the number of users in each account state current. What is kept is every user's latest
+    record, so that a late or repeated one moves nobody twice; the view users_per_state counts them."""
+    count = lambda users: users.where(F.col("state").isNotNull()).groupBy("state").agg(F.count(F.lit(1)).alias("users"))
+    return _account_states(spark, data_dir, "users-per-state", run_dir, count)
+
+
 # ---- landing topics as typed tables ------------------------------------------------------------
 
 CLICK_TABLE_FIELDS = ["event_id", "site", "user", "object_type", "name", "url", "price_text", "published", "event_time"]

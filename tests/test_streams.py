@@ -74,6 +74,28 @@ def test_restart_resumes_without_double_counting(spark, tmp_path):
     assert got == {"red": 3, "blue": 1, "green": 1}
 
 
+def test_users_per_state_stream(spark, data_dir):
+    users = accounts.latest_per_key(spark, data_dir).where("state IS NOT NULL").groupBy("state").count()
+    assert_same(rows_of(jobs.users_per_state_stream(spark, data_dir)), rows_of(users))
+
+
+def test_users_move_between_states_once(spark, tmp_path):
+    """Later files hold a move, a deletion, a copy and a record older than the one that counts. All are made up."""
+    src, run = str(tmp_path / "topics"), str(tmp_path / "run")
+    record = lambda user, state, offset: (user, None if state is None else json.dumps({"state": state}), 0, offset, offset)
+    write_topic(spark, src, "account_changes", [record("1", "free", 0), record("2", "free", 1), record("3", "paying", 5), record("4", "free", 6)])
+    counts = lambda: {r["state"]: r["users"] for r in jobs.users_per_state_stream(spark, src, run_dir=run).collect()}
+    assert counts() == {"free": 3, "paying": 1}
+    extra = str(tmp_path / "more")
+    more = [record("1", "paying", 7), record("2", None, 8), record("3", "free", 2), record("4", "free", 6), record("5", "Free", 9)]
+    write_topic(spark, extra, "account_changes", more)
+    for name in os.listdir(os.path.join(extra, "account_changes.parquet")):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(extra, "account_changes.parquet", name), os.path.join(src, "account_changes.parquet", "more-" + name))
+    assert counts() == {"paying": 2, "free": 1, "Free": 1}
+    assert {r["state"]: r["users"] for r in spark.table("users_per_state").collect()} == counts()
+
+
 def test_encode_records_round_trip(spark, small_dir):
     encoded = clicks.encode_records(spark, small_dir).collect()
     decoded = {
