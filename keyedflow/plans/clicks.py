@@ -317,7 +317,8 @@ def clicks_per_hour(spark: SparkSession, data_dir: str, table: str = WINDOW_TABL
     """Hourly clicks per site, kept as the queryable window table ``table``."""
     source = table_state(spark, data_dir, TOPIC)  # before the read: later files make the lookup build again
     rows = with_window_day(clicks_per_hour_table(spark, data_dir))
-    return keep_table(rows, table, partition_by=["window_day"], source=source).select("site", "window_start", "count")
+    kept = keep_table(rows, table, partition_by=["window_day"], source=source, cluster_by="site")
+    return kept.select("site", "window_start", "count")
 
 
 def clicks_per_hour_lookup(

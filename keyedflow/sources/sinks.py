@@ -79,7 +79,12 @@ def table_state(spark: SparkSession, data_dir: str, table: str) -> str | None:
 
 
 def keep_table(
-    df: DataFrame, name: str, partition_by: list[str] | None = None, root: str | None = None, source: str | None = None
+    df: DataFrame,
+    name: str,
+    partition_by: list[str] | None = None,
+    root: str | None = None,
+    source: str | None = None,
+    cluster_by: str | None = None,
 ) -> DataFrame:
     """Save ``df`` as a new version of the kept table ``name`` and return it.
 
@@ -88,10 +93,18 @@ def keep_table(
     overwritten while someone reads them. ``source`` names the state of the input
     (see ``table_state``). The view ``name`` (with '_' for '-') shows the build to
     SQL in this session; other sessions call ``read_kept``.
+
+    ``cluster_by`` names the column that lookups ask for. Each partition is then written sorted by
+    it, with a Bloom filter, so that a lookup skips the row groups and pages of other values.
     """
     spark = df.sparkSession
     path = f"{root or kept_root(spark)}/{name}/build-{time.time_ns()}-{source or uuid.uuid4().hex[:16]}"
-    writer = df.write
+    rows = df
+    if cluster_by:
+        rows = df.hint("rebalance", *(partition_by or [cluster_by])).sortWithinPartitions(*(partition_by or []), cluster_by)
+    writer = rows.write
+    if cluster_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{cluster_by}", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

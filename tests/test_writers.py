@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from helpers import assert_same, rows_of
 
 from keyedflow.plans import accounts, articles, clicks, colors
-from keyedflow.sources.sinks import read_kept
+from keyedflow.sources.sinks import keep_table, read_kept
 
 
 def test_ingest_writers(spark, small_dir, tmp_path):
@@ -59,3 +60,17 @@ def test_existing_outputs_are_not_replaced(spark, small_dir, tmp_path):
     articles.ingest_articles(spark, small_dir, f"{t}/a", f"{t}/q")
     with pytest.raises(Exception):
         articles.ingest_articles(spark, small_dir, f"{t}/a", f"{t}/q2")
+
+
+def test_kept_tables_are_clustered_for_lookups(spark, tmp_path):
+    """Every file of a day is sorted by site, so one site's rows lie together."""
+    rows = spark.range(0, 60_000, numPartitions=7).selectExpr(
+        "concat('site-', pmod(id * 7919, 500)) AS site", "id AS count", "pmod(id, 3) AS window_day"
+    )
+    table = keep_table(rows, "clustered", ["window_day"], root=str(tmp_path), cluster_by="site")
+    assert_same(rows_of(table.select("site", "count", "window_day")), rows_of(rows))
+    files = [os.path.join(folder, f) for folder, _, names in os.walk(tmp_path) for f in names if f.endswith(".parquet")]
+    assert len(files) == 3
+    for path in files:
+        sites = pq.read_table(path, columns=["site"], partitioning=None)["site"].to_pylist()
+        assert len(set(sites)) > 100 and sites == sorted(sites)
