@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import subprocess
 import sys
 import threading
@@ -56,6 +57,16 @@ def test_stream_pairs_of_one_batch(spark, small_dir):
     assert_same(rows_of(jobs.views_near_state_change_stream(spark, small_dir).select(*batch.columns)), rows_of(batch))
 
 
+def test_stream_pairs_meet_by_user_and_time(spark, small_dir, tmp_path, capsys):
+    """A heavy user's records are compared within slices of time, and old ones leave the join's state."""
+    pairs = jobs._pairs_stream(spark, small_dir, 1000, "24 hours")
+    query = sinks.run(pairs.writeStream.format("noop"), str(tmp_path / "checkpoint"))
+    query.explain()
+    join = re.search(r"StreamingSymmetricHashJoin (\[.*?\]), (\[.*?\]), .*", capsys.readouterr().out)
+    assert all("user" in keys and "_bucket" in keys for keys in join.groups())
+    assert "left value predicate" in join[0] and "right value predicate" in join[0]
+
+
 def test_restart_resumes_without_double_counting(spark, tmp_path):
     src, run = str(tmp_path / "topics"), str(tmp_path / "run")
     first = [(c, c, 0, i, i) for i, c in enumerate(["red", "blue", "red"])]
