@@ -130,6 +130,13 @@ def test_similar_documents_include_copies(spark, rows, tmp_path):
     assert sorted(tuple(r) for r in found if r["distance"] is not None) == sorted(expected)
 
 
+def test_similar_documents_broadcast_nothing(spark, docs, tmp_path):
+    """All tables that are joined grow with the documents."""
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = fingerprints.similar_documents(spark, str(tmp_path))
+    assert found.collect() and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fewer_ranges_than_buckets(spark, docs, rows, monkeypatch):
     """Many small buckets send their hashes to few ranges, with the same result."""
     plain = {tuple(r) for r in passages.remove_repeated_passages(docs).select("doc_id", "text", "n_removed").collect()}
