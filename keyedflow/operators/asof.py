@@ -55,7 +55,8 @@ def latest_before(
     carry = last_in_bucket.select(*keys, BUCKET, F.last(F.col("_last"), ignorenulls=True).over(earlier).alias("_carry"))
 
     events = data.where(~F.col(is_table) & ~F.col("_copy"))
-    joined = join_per_bucket(events, carry, keys)
+    # With many keys this table grows like the rows, so it is shuffled with them, never broadcast.
+    joined = join_per_bucket(events, carry.hint("merge"), keys)
     return joined.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry"))).drop(
         BUCKET, "_within", "_carry", "_copy", table_col, is_table
     )

@@ -37,7 +37,7 @@ def lookup_writer(path: str, kept_path: str, columns: list, bucket_seconds: int
         batch.persist()
         try:
             kept = current_table(spark, kept_path, KEPT, ["user"], before=batch_id)
-            known = kept.join(batch.select("user").distinct(), "user", "left_semi")
+            known = kept.join(batch.select("user").distinct().hint("merge"), "user", "left_semi")
             known = known.select("*", F.lit(True).alias("is_table"), F.lit(False).alias("is_new"))
             merged = batch.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
             # Kept records come first, in a bucket of their own.
