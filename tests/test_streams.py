@@ -67,6 +67,16 @@ def test_stream_pairs_meet_by_user_and_time(spark, small_dir, tmp_path, capsys):
     assert "left value predicate" in join[0] and "right value predicate" in join[0]
 
 
+@pytest.mark.parametrize("job", [jobs.views_near_state_change_stream, jobs.view_lists_near_state_change_stream])
+def test_stream_joins_take_more_tasks_for_more_records(spark, small_dir, tmp_path, monkeypatch, job):
+    usual = rows_of(job(spark, small_dir))
+    size = sum(os.path.getsize(f"{small_dir}/{table}.parquet") for table in ("page_views", "account_changes"))
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(jobs, "JOIN_BYTES", size / cores / 1.5, raising=False)
+    assert_same(rows_of(job(spark, small_dir, run_dir=str(tmp_path))), usual)
+    assert {len(list(operator.glob("[0-9]*"))) for operator in (tmp_path / "_checkpoint/state").iterdir()} == {2 * cores}
+
+
 def test_restart_resumes_without_double_counting(spark, tmp_path):
     src, run = str(tmp_path / "topics"), str(tmp_path / "run")
     first = [(c, c, 0, i, i) for i, c in enumerate(["red", "blue", "red"])]
