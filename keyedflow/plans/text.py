@@ -66,7 +66,8 @@ def word_count(spark: SparkSession, data_dir: str, bucket_seconds: int = TIME_BU
     de-duplicating shuffle is needed.
     """
     lines = text_records(spark, data_dir).select("partition", "offset", "timestamp", "value")
-    occurrences = tokens(lines, lower=True)
+    # Without the line, which every one of its words would otherwise carry along.
+    occurrences = tokens(lines, lower=True).drop("value")
     counted = running_total(
         occurrences,
         keys=["word"],
