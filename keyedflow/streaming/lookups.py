enrich_with_state_stream: compute each micro-batch once

Symptom: enrich_with_state_stream used about twice the CPU that removing copies and parsing its records takes.
Evidence: two stages each read all 690,986 records from the shuffle that removes copies, and took 18 and 14 task seconds. The batch was cached, but the plan that joins it with the kept states used it twice, and Spark takes only the first use from the cache. Copy removal counted 1,472 state updates for 736 records.
Fix: the kept states of a batch's users are staged first, so that no plan has the batch twice. Each record is parsed and entered into the state once. last_page_before_close_stream uses the same lookup and gains likewise.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1054 -> 742 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.74 GB, longest task 39 -> 44 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4081 -> 2527 s, shuffle 4.35 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 4.52 GB, longest task 159 -> 158 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 952 -> 728 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.74 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from keyedflow.functions.time import time_bucket
 from keyedflow.operators.asof import latest_before
-from keyedflow.operators.running import staged_rows_removed
+from keyedflow.operators.running import stage, staged_rows_removed
 from keyedflow.plans import TIME_BUCKET_SECONDS
 from keyedflow.streaming.sinks import current_table, table_writer, write_batch
 
@@ -39,10 +39,12 @@ def lookup_writer(path: str, kept_path: str, columns: list, bucket_seconds: int
             kept = current_table(spark, kept_path, KEPT, ["user"], before=batch_id)
             known = kept.join(batch.select("user").distinct().hint("merge"), "user", "left_semi")
             known = known.select("*", F.lit(True).alias("is_table"), F.lit(False).alias("is_new"))
-            merged = batch.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
             # Kept records come first, in a bucket of their own.
             bucket = F.when(F.col("is_new"), time_bucket(F.col("timestamp"), bucket_seconds)).otherwise(-(1 << 62))
             with staged_rows_removed(spark):
+                # Staged, so that no plan has the batch twice: Spark takes only the first from the cache
+                # and computes the second anew, from copy removal on.
+                merged = batch.withColumn("is_new", F.lit(True)).unionByName(stage(known), allowMissingColumns=True)
                 looked = latest_before(merged, ["user"], ["is_new", *ARRIVAL], bucket, "lookup", "is_table")
                 found = looked.withColumn("found", F.col("current.found")).where(F.col("found").isNotNull())
                 write_batch(found.select(*columns), path, batch_id)

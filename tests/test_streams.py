@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 from topics import write_topic
 
 from keyedflow.plans import accounts, articles, clicks, colors, prices, text
+from keyedflow.sources.topics import read_topic
 from keyedflow.streaming import jobs, sinks, sources
+from keyedflow.streaming.lookups import lookup_writer
 
 PAIRS = [
     (jobs.pass_through_stream, text.pass_through),
@@ -44,6 +46,34 @@ def test_stream_equals_batch(spark, data_dir, stream_job, batch_job):
     assert_same(rows_of(stream), rows_of(batch))
 
 
+def test_lookups_compute_a_batch_once(spark, small_dir, tmp_path):
+    """Copy removal counts a record each time that it is computed."""
+    changes, views = jobs._changes_stream(spark, small_dir), jobs._views_stream(spark, small_dir)
+    merged = jobs._merged(changes, F.struct(F.col("state").alias("found")), views, "page")
+    writer = merged.writeStream.foreachBatch(lookup_writer(f"{tmp_path}/found", f"{tmp_path}/latest", ["partition", "offset", "found"]))
+    query = sinks.run(writer, f"{tmp_path}/checkpoint")
+    counted = sum(operator["numRowsUpdated"] for progress in query.recentProgress for operator in progress["stateOperators"])
+    records = [read_topic(spark, small_dir, table).select("partition", "offset") for table in ("page_views", "account_changes")]
+    assert counted == sum(ids.distinct().count() for ids in records)
+
+
+def test_lookups_find_what_earlier_batches_kept(spark, tmp_path):
+    """The second batch has a copy, records without a user or a value, and views of users last seen in the first. All are made up."""
+    src, more, run = (str(tmp_path / name) for name in ("topics", "more", "run"))
+    record = lambda kind, user, value, offset: (user, value and json.dumps({kind: value}), 0, offset, offset)
+    states = [record("state", "1", "free", 0), record("state", "2", "paying", 1), record("state", None, "free", 2)]
+    write_topic(spark, src, "account_changes", states)
+    write_topic(spark, src, "page_views", [record("page", "1", "a", 3)])
+    assert [r["value"] for r in jobs.enrich_with_state_stream(spark, src, run_dir=run).collect()] == ["a-free"]
+    write_topic(spark, more, "account_changes", [record("state", "2", None, 5), states[0]])
+    views = [("1", "b"), ("2", "c"), ("2", "d"), (None, "e"), ("1", None), ("3", "f")]
+    write_topic(spark, more, "page_views", [record("page", "1", "a", 3), *[record("page", *view, 4 + 2 * i) for i, view in enumerate(views)]])
+    for table in ("account_changes", "page_views"):
+        spark.read.parquet(f"{more}/{table}.parquet").write.mode("append").parquet(f"{src}/{table}.parquet")
+    found = jobs.enrich_with_state_stream(spark, src, run_dir=run).orderBy("offset").collect()
+    assert [r["value"] for r in found] == ["a-free", "b-free"]
+
+
 def test_clicks_per_hour_stream_of_one_batch(spark, small_dir):
     """Nothing is late within the first batch."""
     batch = clicks.clicks_per_hour_table(spark, small_dir)
