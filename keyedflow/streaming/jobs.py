page_view_ingest_stream: remove copies of rejected views only, for the quarantine

Symptom: page_view_ingest_stream used much more CPU than landing the views takes, and kept every record's id in state twice.
Evidence: the quarantine's stream shuffled all 548,835 records and entered their ids into its state before it looked for the about 1,600 that are no JSON objects. That stage took 11 task seconds.
Fix: the quarantine finds the rejected records first and removes copies among these alone. Its state grows with rejected records, not with the topic. Run folders of earlier versions can be resumed (tried with one).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 640 -> 552 s, shuffle 0.44 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2694 -> 1840 s, shuffle 2.65 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.32 GB, longest task 131 -> 132 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 655 -> 522 s, shuffle 0.44 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -423,12 +423,13 @@ def ingest_page_views_stream(
     table partitioned by event date, other records quarantined with a reason.
     Returns the view table."""
     folder = _run_dir(spark, "view-ingest", run_dir)
-    rows = view_fields(drop_stream_copies(topic_stream(spark, data_dir, "page_views")))
-    table = rows.where(F.col("is_object")).select(
+    topic = topic_stream(spark, data_dir, "page_views")
+    table = view_fields(drop_stream_copies(topic)).where(F.col("is_object")).select(
         "partition", "offset", "user", "page", "referrer", epoch_millis(F.col("time_ms")).alias("event_time"),
         F.col("timestamp").alias("record_time"),
     ).withColumn("event_date", utc_date(F.col("event_time")))
-    rejects = rows.where(~F.col("is_object")).select(
+    # Copies are equal, so the few rejected records are found first. Only their ids are kept in state.
+    rejects = drop_stream_copies(view_fields(topic).where(~F.col("is_object"))).select(
         "partition", "offset", "user", F.lit("value is null or not a JSON object").alias("reason"),
         F.col("timestamp").alias("record_time"),
     )

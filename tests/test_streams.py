@@ -188,6 +188,26 @@ def test_stream_ingest_equals_batch(spark, small_dir, tmp_path):
     assert_same(rows_of(views.select(*vbatch.columns)), rows_of(vbatch))
 
 
+def test_view_quarantine_keeps_ids_of_rejected_views_only(spark, tmp_path, monkeypatch):
+    """Views with and without a user, values that are missing, corrupted or no object, and copies of some. All are made up."""
+    values = ['{"page": "a", "timestamp": 1}', '{"page": 2}', None, '{"page": ', "[1]", b"\xff", "{}"]
+    records = [("u" if i % 2 else None, value, 0, i, i) for i, value in enumerate(values)]
+    write_topic(spark, str(tmp_path), "page_views", [*records, records[0], records[2], records[3]])
+    queries = []
+
+    def started(*args):
+        queries.append(sinks.start(*args))
+        return queries[-1]
+
+    monkeypatch.setattr(jobs, "start", started)
+    views = jobs.page_view_ingest_stream(spark, str(tmp_path), run_dir=f"{tmp_path}/run")
+    assert sorted((r["offset"], r["user"], r["page"]) for r in views.collect()) == [(0, None, "a"), (1, "u", None), (6, None, None)]
+    rejects = spark.read.parquet(f"{tmp_path}/run/rejects").collect()
+    assert sorted((r["offset"], r["user"]) for r in rejects) == [(2, None), (3, "u"), (4, None), (5, "u")]
+    kept = [sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress) for query in queries]
+    assert kept == [len(records), len(rejects)]
+
+
 def _land_in_two_parts(spark, data_dir, folder, later_folder, tables, cut):
     """Write each topic table's records before ``cut`` to ``folder`` and the rest
     to ``later_folder``."""
