page_view_ingest_stream: do not count the rows in state

Symptom: page_view_ingest_stream spent most of its CPU in the state that recognises copies.
Evidence: the store looked every record up twice, 1,129 reads for 567 records; the second read only keeps a count of all rows in state.
Fix: streams that this library sets up with RocksDB state no longer keep that count. Their progress reports numRowsTotal as 0, numRowsUpdated is as before. Checkpoints of earlier versions can be resumed (tried with one).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 640 -> 552 s, shuffle 0.44 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2694 -> 1840 s, shuffle 2.65 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.32 GB, longest task 131 -> 132 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 655 -> 522 s, shuffle 0.44 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -39,6 +39,9 @@ def prepare_streams(spark: SparkSession) -> SparkSession:
     if spark.conf.get(key, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
         spark.conf.set(key, ROCKSDB_STATE_STORE)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        # Counting the rows in state would look every key up once more as it is written. Without it a
+        # stream's progress reports numRowsTotal as 0; what a batch changes is still counted.
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
     return spark
 
 

@@ -46,6 +46,13 @@ def test_stream_equals_batch(spark, data_dir, stream_job, batch_job):
     assert_same(rows_of(stream), rows_of(batch))
 
 
+def test_copy_removal_looks_each_record_up_once(spark, small_dir, tmp_path):
+    rows = sources.drop_stream_copies(sources.topic_stream(spark, small_dir, "page_views"))
+    query = sinks.run(rows.writeStream.format("noop"), f"{tmp_path}/checkpoint")
+    found = [progress["stateOperators"][0]["customMetrics"]["rocksdbGetCount"] for progress in query.recentProgress]
+    assert sum(found) == read_topic(spark, small_dir, "page_views").count()
+
+
 def test_lookups_compute_a_batch_once(spark, small_dir, tmp_path):
     """Copy removal counts a record each time that it is computed."""
     changes, views = jobs._changes_stream(spark, small_dir), jobs._views_stream(spark, small_dir)
