@@ -74,6 +74,7 @@ def word_count(spark: SparkSession, data_dir: str, bucket_seconds: int = TIME_BU
         order=["timestamp", "partition", "offset", "pos"],
         bucket=time_bucket(F.col("timestamp"), bucket_seconds),
         copy_cols=["partition", "offset", "pos"],
+        many_keys=True,
     )
     return counted.select("partition", "offset", "pos", "word", "count")
 
